@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -40,9 +41,12 @@ def month_start(value) -> dt.datetime:
 
 
 def add_months(value, months: int) -> dt.datetime:
+    """Same day ``months`` later (clamped to the month's last day), time kept."""
     d = to_datetime(value)
     index = d.year * 12 + d.month - 1 + months
-    return d.replace(year=index // 12, month=index % 12 + 1, day=1)
+    year, month = index // 12, index % 12 + 1
+    last_day = calendar.monthrange(year, month)[1]
+    return d.replace(year=year, month=month, day=min(d.day, last_day))
 
 
 def month_bounds(value) -> tuple[dt.datetime, dt.datetime]:

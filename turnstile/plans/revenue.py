@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, days_between, month_bounds, months_crossed, pay_period, to_date, ts_lit
+from turnstile.functions.dates import add_months, days_between, month_bounds, month_start, pay_period, to_date, ts_lit
 from turnstile.functions.money import ZERO, money, money_sum, nz
 from turnstile.operators.relational import filter_selection, top_n_per_group
 from turnstile.sources.tables import Tables
@@ -132,7 +132,7 @@ def revenue_fact(t: Tables, start, end) -> DataFrame:
 def revenue_summary(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
     """Revenue fact of the seven months up to ``as_of`` (the open month and six before)."""
     t = Tables.of(spark, path, tables)
-    start = add_months(as_of, -6)
+    start = month_start(add_months(as_of, -6))
     return revenue_fact(t, start, as_of)
 
 
