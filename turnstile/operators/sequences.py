@@ -110,3 +110,23 @@ def debounce(rows: DataFrame, key: str, ts_col: str, id_col: str, minutes: int)
         F.col("_k.i").alias(id_col),
         *[F.col(f"_k.{c}").alias(c) for c in value_cols if c != key],
     )
+
+
+def latest_before(events: DataFrame, probes: DataFrame, key: str, ts_col: str, probe_ts: str, out_col: str) -> DataFrame:
+    """For each probe row, the latest ``events.ts_col`` of its key strictly before ``probe_ts``.
+
+    An as-of join written as one union and a running ``last(ignorenulls)``
+    window per key: rows are ordered by time with probes ahead of events at the
+    same instant, so an event never matches a probe at its own time and no
+    pairs of rows are formed.
+    """
+    probe_cols = probes.columns
+    ev = events.select(F.col(key), F.col(ts_col).alias("_t"), F.lit(1).alias("_kind"), F.col(ts_col).alias("_ev"))
+    pr = probes.select(
+        F.col(key), F.col(probe_ts).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(events.schema[ts_col].dataType).alias("_ev"),
+        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
+    )
+    both = pr.unionByName(ev, allowMissingColumns=True)
+    w = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn(out_col, F.last("_ev", ignorenulls=True).over(w)).where(F.col("_kind") == 0)
+    return found.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols], F.col(out_col))
