@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(19,4)"
-ZERO = F.lit(0).cast(MONEY_TYPE)
+def zero() -> Column:
+    """Money zero."""
+    return F.lit(0).cast(MONEY_TYPE)
 
 
 def money(col: Column) -> Column:
@@ -16,12 +18,12 @@ def money(col: Column) -> Column:
 
 def nz(col: Column) -> Column:
     """Money with NULL read as zero."""
-    return F.coalesce(col, ZERO)
+    return F.coalesce(col, zero())
 
 
 def money_sum(col: Column) -> Column:
     """Sum of money, zero for an empty or all-NULL group."""
-    return money(F.coalesce(F.sum(col), ZERO))
+    return money(F.coalesce(F.sum(col), zero()))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.money import ZERO
+from turnstile.functions.money import zero
 
 
 def allocate_newest_first(
@@ -37,7 +37,7 @@ def allocate_newest_first(
     w = Window.partitionBy(*keys).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.coalesce(F.sum(charge_col).over(before), ZERO)
+    prev = F.coalesce(F.sum(charge_col).over(before), zero())
     ranked = joined.withColumn("_prev", prev).withColumn("_peak", F.max("_prev").over(upto))
     allocated = ranked.where(F.col("_peak") < F.col("balance")).withColumn(
         "allocated", F.least(F.col(charge_col), F.col("balance") - F.col("_prev"))
@@ -49,7 +49,7 @@ def allocate_newest_first(
         .select(
             *keys,
             F.when(F.col("balance") < 0, F.col("balance"))
-            .otherwise(F.col("balance") - F.coalesce(F.col("_taken"), ZERO))
+            .otherwise(F.col("balance") - F.coalesce(F.col("_taken"), zero()))
             .alias("allocated"),
         )
         .where(F.col("allocated") != 0)
@@ -70,10 +70,10 @@ def capped_running_collection(
     difference of two running sums: no cursor, one window.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    pos = F.greatest(F.col(amount_col), ZERO)
+    pos = F.greatest(F.col(amount_col), zero())
     upto = F.sum(pos).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = F.coalesce(F.sum(pos).over(w.rowsBetween(Window.unboundedPreceding, -1)), ZERO)
-    cap = F.greatest(F.col(cap_col), ZERO)
+    before = F.coalesce(F.sum(pos).over(w.rowsBetween(Window.unboundedPreceding, -1)), zero())
+    cap = F.greatest(F.col(cap_col), zero())
     return F.least(cap, upto) - F.least(cap, before)
 
 

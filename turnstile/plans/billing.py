@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import age_years, date_lit, month_bounds, to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum, nz
+from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import active_at
 from turnstile.sources.tables import Tables
 
@@ -240,7 +240,7 @@ def draft_recovery(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *,
     )
     accounts = (
         declined.join(paid, "membership_id", "left")
-        .withColumn("_recovered", F.coalesce(F.col("paid"), ZERO) >= F.col("declined_amount"))
+        .withColumn("_recovered", F.coalesce(F.col("paid"), zero()) >= F.col("declined_amount"))
         .join(home, "membership_id", "left")
         .groupBy("club_id")
         .agg(
@@ -261,7 +261,7 @@ def draft_recovery(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *,
     return drafted.join(accounts, "club_id", "left").select(
         "club_id", "drafted", "drafted_amount", "declined", "declined_amount",
         F.coalesce(F.col("recovered"), F.lit(0)).cast("bigint").alias("recovered"),
-        F.coalesce(F.col("unrecovered_amount"), ZERO).alias("unrecovered_amount"),
+        F.coalesce(F.col("unrecovered_amount"), zero()).alias("unrecovered_amount"),
     )
 
 

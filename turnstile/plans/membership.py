@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import add_months, age_years, date_lit, month_bounds, months_crossed, to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum
+from turnstile.functions.money import zero, money, money_sum
 from turnstile.operators.relational import active_at
 from turnstile.sources.tables import Tables
 
@@ -95,18 +95,18 @@ def daily_sales_summary(spark: SparkSession, path: str, as_of=AS_OF, *, tables=N
         )
     )
     fee_amount = fees.groupBy("club_id").agg(money_sum(F.col("amount")).alias("fee_amount"))
-    zero = F.lit(0).cast("bigint")
+    none = F.lit(0).cast("bigint")
     return (
         accounts.join(expirations, "club_id", "full")
         .join(fee_amount, "club_id", "full")
         .select(
             "club_id",
-            F.coalesce("new_accounts", zero).alias("new_accounts"),
-            F.coalesce("new_yesterday", zero).alias("new_yesterday"),
-            F.coalesce("fee_amount", ZERO).alias("fee_amount"),
-            F.coalesce("no_fee_joins", zero).alias("no_fee_joins"),
-            F.coalesce("expirations", zero).alias("expirations"),
-            F.coalesce("expired_yesterday", zero).alias("expired_yesterday"),
+            F.coalesce("new_accounts", none).alias("new_accounts"),
+            F.coalesce("new_yesterday", none).alias("new_yesterday"),
+            F.coalesce("fee_amount", zero()).alias("fee_amount"),
+            F.coalesce("no_fee_joins", none).alias("no_fee_joins"),
+            F.coalesce("expirations", none).alias("expirations"),
+            F.coalesce("expired_yesterday", none).alias("expired_yesterday"),
         )
     )
 
@@ -213,7 +213,7 @@ def enrollment_fees(spark: SparkSession, path: str, start=START, end=END, *, tab
         )
     )
     online = (F.col("_first.tran_club_id") == codes.ONLINE_STORE_CLUB) | (F.col("_first.employee_id") == codes.EMPLOYEE_ONLINE)
-    fee = money(F.coalesce(F.col("fee"), ZERO))
+    fee = money(F.coalesce(F.col("fee"), zero()))
     return accounts.join(sold, "membership_id", "left").select(
         "membership_id", "club_id", "created_ts", fee.alias("fee"), (fee == 0).alias("zero_fee"),
         F.when(F.col("_first").isNull(), F.lit(None).cast("string")).when(online, "online").otherwise("club").alias("channel"),
@@ -355,7 +355,7 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
             F.col("_d.draft_ts").alias("last_draft_ts"), F.col("_d.status_id").alias("last_draft_status"),
             F.col("_d.dues_amount").alias("last_draft_dues"),
             F.coalesce(F.col("open_subscriptions"), F.lit(0)).alias("open_subscriptions"),
-            F.coalesce(F.col("subscription_price"), ZERO).alias("subscription_price"),
+            F.coalesce(F.col("subscription_price"), zero()).alias("subscription_price"),
             "programmes",
         )
     )

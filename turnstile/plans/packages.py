@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import add_months, days_between, month_bounds, to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum, ratio
+from turnstile.functions.money import zero, money, money_sum, ratio
 from turnstile.operators.relational import active_at
 from turnstile.operators.sequences import latest_before
 from turnstile.sources.tables import Tables
@@ -57,11 +57,11 @@ def package_activity(spark: SparkSession, path: str, start=START, end=END, *, ta
         "club_id", "department_id", F.trunc(F.to_date("post_ts"), "month").alias("month"),
         (F.col("quantity") * F.col("sessions_per_unit")).cast("bigint").alias("sold_sessions"),
         F.col("amount").alias("sold_amount"), F.lit(0).cast("bigint").alias("delivered"),
-        F.lit(0).cast("decimal(19,1)").alias("weighted_delivered"), ZERO.alias("delivered_value"),
+        F.lit(0).cast("decimal(19,1)").alias("weighted_delivered"), zero().alias("delivered_value"),
     )
     delivered = _period(sessions_with_products(t), "delivered_ts", start, end).select(
         "club_id", "department_id", F.trunc(F.to_date("delivered_ts"), "month").alias("month"),
-        F.lit(0).cast("bigint").alias("sold_sessions"), ZERO.alias("sold_amount"), F.lit(1).cast("bigint").alias("delivered"),
+        F.lit(0).cast("bigint").alias("sold_sessions"), zero().alias("sold_amount"), F.lit(1).cast("bigint").alias("delivered"),
         _session_weight().alias("weighted_delivered"), F.col("session_price").alias("delivered_value"),
     )
     return sold.unionByName(delivered).groupBy("club_id", "department_id", "month").agg(
@@ -141,7 +141,7 @@ def old_new_business(spark: SparkSession, path: str, month=MONTH, lookback: int
     in_month = F.col("post_ts") >= ts_lit(s)
     buyers = sales.where(in_month).groupBy("club_id", "member_id").agg(F.sum("amount").alias("amount"))
     history = sales.where(~in_month).groupBy("member_id").agg(F.sum("amount").alias("_before"))
-    kind = F.when(F.coalesce(F.col("_before"), ZERO) != 0, "old").otherwise("new")
+    kind = F.when(F.coalesce(F.col("_before"), zero()) != 0, "old").otherwise("new")
     return (
         buyers.join(history, "member_id", "left")
         .groupBy("club_id", kind.alias("kind"))
@@ -175,10 +175,10 @@ def session_statistics(spark: SparkSession, path: str, month=MONTH, *, tables=No
     t = Tables.of(spark, path, tables)
     s, e = month_bounds(month)
     sales = package_sales(t, (codes.SALE, codes.REFUND), s, e).select(
-        "club_id", F.col("amount").alias("sales"), F.lit(0).cast("decimal(19,1)").alias("weighted"), ZERO.alias("value")
+        "club_id", F.col("amount").alias("sales"), F.lit(0).cast("decimal(19,1)").alias("weighted"), zero().alias("value")
     )
     delivered = _period(sessions_with_products(t), "delivered_ts", s, e).select(
-        "club_id", ZERO.alias("sales"), _session_weight().alias("weighted"), F.col("session_price").alias("value")
+        "club_id", zero().alias("sales"), _session_weight().alias("weighted"), F.col("session_price").alias("value")
     )
     out = sales.unionByName(delivered).groupBy("club_id").agg(
         money_sum(F.col("sales")).alias("sales"),

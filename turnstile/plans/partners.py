@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import add_months, days_between, month_bounds, to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum
+from turnstile.functions.money import zero, money, money_sum
 from turnstile.operators.relational import active_at
 from turnstile.operators.sequences import debounce
 from turnstile.sources.tables import Tables
@@ -200,9 +200,9 @@ def corporate_usage(spark: SparkSession, path: str, start=START, end=END, *, tab
             "company_id",
             F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
             F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
-            F.coalesce("dues", ZERO).alias("dues"),
-            F.coalesce("junior_dues", ZERO).alias("junior_dues"),
-            F.coalesce("tax", ZERO).alias("tax"),
+            F.coalesce("dues", zero()).alias("dues"),
+            F.coalesce("junior_dues", zero()).alias("junior_dues"),
+            F.coalesce("tax", zero()).alias("tax"),
         )
     )
 
@@ -285,5 +285,5 @@ def copay_report(spark: SparkSession, path: str, start=START, end=END, *, tables
     )
     return programmes.join(paid, "member_id", "left").select(
         "member_id", "enrolled_ts", "programmes", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
-        F.coalesce("copay", ZERO).alias("copay"),
+        F.coalesce("copay", zero()).alias("copay"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import add_months, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum, nz
+from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import filter_selection
 from turnstile.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def drawer_over_short(spark: SparkSession, path: str, *, tables=None) -> DataFra
         .when(F.col("payment_type_id") == codes.TENDER_CHECK, "check")
         .when(F.col("payment_type_id").isin(list(codes.CARD_TENDERS)), "card")
     )
-    cash_change = F.when(F.col("payment_type_id") == codes.TENDER_CASH, nz(F.col("change_amount"))).otherwise(ZERO)
+    cash_change = F.when(F.col("payment_type_id") == codes.TENDER_CASH, nz(F.col("change_amount"))).otherwise(zero())
     expected = (
         t.live_tran.where(F.col("payment_type_id").isNotNull())
         .select("drawer_activity_id", tender.alias("tender"), (taken - cash_change).alias("_x"))
@@ -73,8 +73,8 @@ def drawer_over_short(spark: SparkSession, path: str, *, tables=None) -> DataFra
         ).alias("c"),
     ).select("drawer_activity_id", "club_id", "c.tender", "c.counted")
     return counted.join(expected, ["drawer_activity_id", "tender"], "left").select(
-        "drawer_activity_id", "club_id", "tender", money(F.coalesce(F.col("expected"), ZERO)).alias("expected"),
-        "counted", money(F.col("counted") - F.coalesce(F.col("expected"), ZERO)).alias("over_short"),
+        "drawer_activity_id", "club_id", "tender", money(F.coalesce(F.col("expected"), zero())).alias("expected"),
+        "counted", money(F.col("counted") - F.coalesce(F.col("expected"), zero())).alias("over_short"),
     )
 
 
@@ -104,10 +104,10 @@ def gift_card_activity(spark: SparkSession, path: str, start=START, end=END, *,
     issued = (
         trans.select("tran_id", "club_id", "post_date")
         .join(t.tran_item.select("tran_id", "product_id", "amount").join(cards, "product_id", "left_semi"), "tran_id")
-        .select("club_id", "post_date", F.col("amount").alias("issued"), ZERO.alias("redeemed"))
+        .select("club_id", "post_date", F.col("amount").alias("issued"), zero().alias("redeemed"))
     )
     redeemed = trans.where(F.col("payment_type_id") == codes.TENDER_GIFT_CARD).select(
-        "club_id", "post_date", ZERO.alias("issued"), F.col("amount").alias("redeemed")
+        "club_id", "post_date", zero().alias("issued"), F.col("amount").alias("redeemed")
     )
     return (
         issued.unionByName(redeemed)
@@ -154,7 +154,7 @@ def card_batch_status(spark: SparkSession, path: str, start=START, end=END, as_o
         F.max("post_ts").alias("last_tran_ts"),
         F.count(F.when(live, 1)).alias("transactions"),
         money_sum(F.when(sale, F.col("amount"))).alias("sales"),
-        money(-F.coalesce(F.sum(F.when(paid, F.col("amount"))), ZERO)).alias("payments"),
+        money(-F.coalesce(F.sum(F.when(paid, F.col("amount"))), zero())).alias("payments"),
         money_sum(F.when(back, F.col("amount"))).alias("refunds"),
     )
     net = F.col("sales") + F.col("payments") + F.col("refunds")

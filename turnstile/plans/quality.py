@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money
+from turnstile.functions.money import zero, money
 from turnstile.sources.tables import Tables
 
 AS_OF = "2026-06-01"
@@ -41,7 +41,7 @@ def reconcile_balances(membership: DataFrame, tran: DataFrame, opening: DataFram
         .select(
             "membership_id",
             money(F.col("stored")).alias("stored"),
-            money(F.coalesce(F.col("opening"), ZERO) + F.coalesce(F.col("_moved"), ZERO)).alias("computed"),
+            money(F.coalesce(F.col("opening"), zero()) + F.coalesce(F.col("_moved"), zero())).alias("computed"),
         )
         .withColumn("difference", money(F.col("stored") - F.col("computed")))
         .where(F.col("difference") != 0)
@@ -98,7 +98,7 @@ def feed_violations(t: Tables) -> DataFrame:
     mismatch = with_items.where(
         F.col("tran_voided_id").isNull()
         & (F.col("tran_type_id") == codes.SALE)
-        & ~F.col("amount").eqNullSafe(F.coalesce(F.col("_items"), ZERO))
+        & ~F.col("amount").eqNullSafe(F.coalesce(F.col("_items"), zero()))
     ).select("tran_id", F.lit("amount_mismatch").alias("rule"))
     no_items = with_items.where(F.col("tran_type_id").isin(codes.CHARGE, codes.SALE) & F.col("_n").isNull()).select(
         "tran_id", F.lit("no_items").alias("rule")

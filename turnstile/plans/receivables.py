@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import days_between, month_bounds, to_datetime, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum
+from turnstile.functions.money import zero, money, money_sum
 from turnstile.operators.sequences import allocate_newest_first, capped_running_collection
 from turnstile.sources.tables import Tables
 
@@ -244,8 +244,8 @@ def collections_by_category(spark: SparkSession, path: str, month=MONTH, as_of=A
         "membership_id",
         "category",
         money(F.col("opening")).alias("opening"),
-        money(F.coalesce(F.col("current"), ZERO)).alias("current"),
-        money(F.greatest(F.col("opening") - F.coalesce(F.col("current"), ZERO), ZERO)).alias("collected"),
+        money(F.coalesce(F.col("current"), zero())).alias("current"),
+        money(F.greatest(F.col("opening") - F.coalesce(F.col("current"), zero()), zero())).alias("collected"),
     )
 
 
@@ -260,7 +260,7 @@ def call_list_detail(t: Tables, as_of) -> DataFrame:
         .groupBy("membership_id")
         .agg(
             money_sum(F.when(F.col("tran_type_id") == codes.CHARGE, F.col("amount"))).alias("assessed"),
-            money(-F.coalesce(F.sum(F.when(F.col("tran_type_id") == codes.PAYMENT, F.col("amount"))), ZERO)).alias("paid"),
+            money(-F.coalesce(F.sum(F.when(F.col("tran_type_id") == codes.PAYMENT, F.col("amount"))), zero())).alias("paid"),
             money_sum(F.when(F.col("tran_type_id") == codes.ADJUSTMENT, F.col("amount"))).alias("adjusted"),
         )
     )
@@ -274,9 +274,9 @@ def call_list_detail(t: Tables, as_of) -> DataFrame:
             "membership_id",
             "club_id",
             money(F.col("balance")).alias("balance"),
-            F.coalesce(F.col("assessed"), ZERO).alias("assessed"),
-            F.coalesce(F.col("paid"), ZERO).alias("paid"),
-            F.coalesce(F.col("adjusted"), ZERO).alias("adjusted"),
+            F.coalesce(F.col("assessed"), zero()).alias("assessed"),
+            F.coalesce(F.col("paid"), zero()).alias("paid"),
+            F.coalesce(F.col("adjusted"), zero()).alias("adjusted"),
             F.col("_last.return_code_id").alias("last_return_code"),
         )
     )
@@ -381,7 +381,7 @@ def nonpayment_changes(spark: SparkSession, path: str, *, tables=None) -> DataFr
         .groupBy("membership_id")
         .agg(
             F.count(F.when(F.col("tran_type_id") == codes.PAYMENT, 1)).alias("payments"),
-            money(-F.coalesce(F.sum(F.when(F.col("tran_type_id") == codes.PAYMENT, F.col("amount"))), ZERO)).alias("paid"),
+            money(-F.coalesce(F.sum(F.when(F.col("tran_type_id") == codes.PAYMENT, F.col("amount"))), zero())).alias("paid"),
             F.count(F.when(F.col("tran_type_id") == codes.ADJUSTMENT, 1)).alias("adjustments"),
             money_sum(F.when(F.col("tran_type_id") == codes.ADJUSTMENT, F.col("amount"))).alias("adjusted"),
         )
@@ -391,9 +391,9 @@ def nonpayment_changes(spark: SparkSession, path: str, *, tables=None) -> DataFr
         "club_id",
         "expiration_ts",
         F.coalesce(F.col("payments"), F.lit(0)).cast("bigint").alias("payments"),
-        F.coalesce(F.col("paid"), ZERO).alias("paid"),
+        F.coalesce(F.col("paid"), zero()).alias("paid"),
         F.coalesce(F.col("adjustments"), F.lit(0)).cast("bigint").alias("adjustments"),
-        F.coalesce(F.col("adjusted"), ZERO).alias("adjusted"),
+        F.coalesce(F.col("adjusted"), zero()).alias("adjusted"),
         (F.col("status_id") != codes.STATUS_TERMINATED).alias("reinstated"),
         (F.col("eft_payment_type_id").isNotNull() & (F.col("modified_utc_ts") > F.col("expiration_ts"))).alias(
             "draft_details_changed"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import add_months, days_between, month_bounds, month_start, pay_period, to_date, ts_lit
-from turnstile.functions.money import ZERO, money, money_sum, nz
+from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import filter_selection, top_n_per_group
 from turnstile.sources.tables import Tables
 
@@ -169,7 +169,7 @@ def gl_posting_lines(t: Tables, month) -> DataFrame:
         F.struct(F.lit("gross").alias("line_type"), (F.col("amount") + discount).alias("amount"), F.col("tax").alias("tax")),
         F.when(
             discount != 0,
-            F.struct(F.lit("discount").alias("line_type"), (-discount).alias("amount"), ZERO.alias("tax")),
+            F.struct(F.lit("discount").alias("line_type"), (-discount).alias("amount"), zero().alias("tax")),
         ),
     )
     return (
@@ -193,8 +193,8 @@ def gl_posting_detail(spark: SparkSession, path: str, month=MONTH, *, tables=Non
 
 def _debit_credit(net: Column) -> list[Column]:
     return [
-        money(F.when(net < 0, -net).otherwise(ZERO)).alias("debit"),
-        money(F.when(net > 0, net).otherwise(ZERO)).alias("credit"),
+        money(F.when(net < 0, -net).otherwise(zero())).alias("debit"),
+        money(F.when(net > 0, net).otherwise(zero())).alias("credit"),
     ]
 
 
@@ -389,7 +389,7 @@ def payroll_revenue(spark: SparkSession, path: str, start=START, end=END, *, tab
         .select(
             F.array_min("commission_employee_ids").alias("employee_id"), "department_id",
             pay_period(F.to_date("post_ts")).alias("pay_period"), F.col("amount").alias("sales"),
-            ZERO.alias("service"),
+            zero().alias("service"),
         )
         .where(F.col("employee_id").isNotNull())
     )
@@ -398,7 +398,7 @@ def payroll_revenue(spark: SparkSession, path: str, start=START, end=END, *, tab
         _period(t.package_session, "delivered_ts", start, end)
         .join(package_dept, "package_item_id", "left")
         .select("employee_id", "department_id", pay_period(F.to_date("delivered_ts")).alias("pay_period"),
-                ZERO.alias("sales"), F.col("session_price").alias("service"))
+                zero().alias("sales"), F.col("session_price").alias("service"))
     )
     facts = sales.unionByName(service).groupBy("employee_id", "department_id", "pay_period").agg(
         F.sum("sales").alias("sales"), F.sum("service").alias("service")
@@ -423,7 +423,7 @@ def payroll_revenue(spark: SparkSession, path: str, start=START, end=END, *, tab
 
 
 def money_sum_or_zero(col: str) -> Column:
-    return money(F.coalesce(F.col(col), ZERO)).alias(col)
+    return money(F.coalesce(F.col(col), zero())).alias(col)
 
 
 def price_list(spark: SparkSession, path: str, *, tables=None) -> DataFrame:
