@@ -111,7 +111,7 @@ def daily_sales_summary(spark: SparkSession, path: str, as_of=AS_OF, *, tables=N
     )
 
 
-def cash_reductions(spark: SparkSession, path: str, month="2025-01-01", *, tables=None) -> DataFrame:
+def cash_reductions(spark: SparkSession, path: str, month="2026-05-01", *, tables=None) -> DataFrame:
     """Enrolment-fee and add-on sales of accounts that cancelled within 30 days of joining."""
     t = Tables.of(spark, path, tables)
     s, e = month_bounds(month)
