@@ -18,7 +18,7 @@ START = "2025-01-01"
 END = "2026-07-01"
 MONTH = "2026-05-01"
 MONTH_END = "2026-06-30T23:59:59"
-YEAR = 2025
+YEAR = 2024
 QUALIFYING_VISITS = 8
 VISITS_COUNTED_PER_DAY = 2
 
