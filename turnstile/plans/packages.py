@@ -65,7 +65,7 @@ def package_activity(spark: SparkSession, path: str, start=START, end=END, *, ta
         _session_weight().alias("weighted_delivered"), F.col("session_price").alias("delivered_value"),
     )
     return sold.unionByName(delivered).groupBy("club_id", "department_id", "month").agg(
-        F.sum("sold_sessions").cast("bigint").alias("sold_sessions"),
+        F.coalesce(F.sum("sold_sessions"), F.lit(0)).cast("bigint").alias("sold_sessions"),
         money_sum(F.col("sold_amount")).alias("sold_amount"),
         F.sum("delivered").cast("bigint").alias("delivered"),
         F.sum("weighted_delivered").cast("decimal(19,1)").alias("weighted_delivered"),

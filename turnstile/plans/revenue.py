@@ -52,7 +52,7 @@ def refund_charged_club(t: Tables) -> DataFrame:
         | (F.col("refund_club_id") == codes.CORPORATE_CLUB)
     )
     charged = (
-        F.when(to_home & F.col("home_club_id").isNotNull(), F.col("home_club_id"))
+        F.when(to_home, F.col("home_club_id"))
         .when(F.col("original_club_id").isNotNull(), F.col("original_club_id"))
         .otherwise(F.col("refund_club_id"))
     )
@@ -84,8 +84,11 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
     """Non-void items of the given transaction types with their posting club.
 
     Club 13 posts to the account's home club, the online store (9999) to the
-    item's club, a refund to the club charged for it, anything else to the
-    transaction's club.
+    item's club (or itself when the item names none). A refund posts to the
+    club of its lowest-numbered original sale, or to the home club when its
+    reason is a refund to the home club or that sale was made at club 13; a
+    refund whose originals are absent stays at its own club. Anything else
+    posts to the transaction's club.
     """
     trans = t.live_tran.where(F.col("tran_type_id").isin(list(types)))
     if start is not None:
@@ -99,19 +102,27 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
         "discount", "commission_employee_ids",
     )
     home = t.membership.select("membership_id", F.col("club_id").alias("home_club_id"))
-    refunds = refund_charged_club(t).select("tran_id", "charged_club_id")
+    originals = refund_originals(t).select("tran_id", "original_tran_id", "original_club_id")
+    refund_club = (
+        F.when(F.col("original_tran_id").isNull(), F.col("tran_club_id"))
+        .when(
+            (F.col("reason_id") == codes.REASON_REFUND_TO_HOME_CLUB) | (F.col("original_club_id") == codes.CORPORATE_CLUB),
+            F.col("home_club_id"),
+        )
+        .otherwise(F.col("original_club_id"))
+    )
     posting = (
         F.when(F.col("tran_club_id") == codes.CORPORATE_CLUB, F.col("home_club_id"))
         .when(F.col("tran_club_id") == codes.ONLINE_STORE_CLUB, F.coalesce(F.col("item_club_id"), F.lit(codes.ONLINE_STORE_CLUB)))
-        .when(F.col("tran_type_id") == codes.REFUND, F.coalesce(F.col("charged_club_id"), F.col("tran_club_id")))
+        .when(F.col("tran_type_id") == codes.REFUND, refund_club)
         .otherwise(F.col("tran_club_id"))
     )
     return (
         trans.join(items, "tran_id")
         .join(home, "membership_id", "left")
-        .join(refunds, "tran_id", "left")
+        .join(originals, "tran_id", "left")
         .withColumn("posting_club_id", posting)
-        .drop("charged_club_id")
+        .drop("original_tran_id", "original_club_id")
     )
 
 
