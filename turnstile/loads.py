@@ -105,21 +105,21 @@ def commission_sales_delta(
     previous run) and everything posted in the trailing 40 days are rebuilt;
     previous rows of those transactions are replaced, so items voided later
     disappear. Other previous rows are kept as they are. With no previous rows
-    this is a full build. When no cursor is given it is derived from the
-    previous rows' transactions.
+    this is a full build.
+
+    The new cursor is the newest modification read, but never later than a
+    day before ``as_of``: sales posted at or after ``as_of`` are not read in
+    this run, and their modification time (UTC, at least their local post
+    time less the zone offset) is then still after the cursor next time.
     """
     t = Tables.of(spark, path, tables)
     hi = to_datetime(as_of)
     recent = hi - dt.timedelta(days=COMMISSION_REBUILD_DAYS)
     tran = t.tran.where(F.col("post_ts") < ts_lit(hi))
+    if previous is not None and cursor is None:
+        raise ValueError("an incremental run needs the cursor returned by the previous run")
     if previous is None:
         previous = spark.createDataFrame([], commission_schema())
-    if cursor is None and previous is not None:
-        cursor = (
-            previous.select("tran_id").distinct().join(t.tran.select("tran_id", "modified_utc_ts"), "tran_id")
-            .agg(F.max("modified_utc_ts")).first()[0]
-        )
-    if cursor is None:
         touched = tran
     else:
         touched = tran.where((F.col("modified_utc_ts") > ts_lit(cursor)) | (F.col("post_ts") >= ts_lit(recent)))
@@ -128,7 +128,8 @@ def commission_sales_delta(
     kept = previous.join(touched.select("tran_id"), "tran_id", "left_anti")
     result = kept.select(*COMMISSION_COLUMNS).unionByName(rebuilt.select(*COMMISSION_COLUMNS))
     newest = touched.agg(F.max("modified_utc_ts")).first()[0]
-    new_cursor = max([c for c in (cursor, newest) if c is not None], default=None)
+    seen = max([to_datetime(c) for c in (cursor, newest) if c is not None], default=None)
+    new_cursor = None if seen is None else min(seen, hi - dt.timedelta(days=1))
     return result, new_cursor
 
 
