@@ -87,6 +87,9 @@ SCHEMAS: dict[str, T.StructType] = {
 FIXED_SIZE = {"club", "product"}
 # Upper bound on the rows of a fixed-size dimension before broadcasting is refused.
 BROADCAST_ROW_LIMIT = 200_000
+# Size checks already made in this process, per session, folder and table, so
+# that a run of many reports over one folder counts each dimension once.
+_CHECKED_DIMS: dict[tuple[int, str, str], bool] = {}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -101,6 +104,7 @@ class Tables:
         self.spark = spark
         self.path = path
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._dim_ok: dict[str, bool] = {}
 
     @classmethod
@@ -131,7 +135,15 @@ class Tables:
             raise ValueError(f"{name} grows with the data and is not broadcast")
         df = self.get(name)
         if name not in self._dim_ok:
-            self._dim_ok[name] = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            from_folder = name not in self._given and self.path is not None
+            key = (id(self.spark), self.path, name)
+            if from_folder and key in _CHECKED_DIMS:
+                fits = _CHECKED_DIMS[key]
+            else:
+                fits = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+                if from_folder:
+                    _CHECKED_DIMS[key] = fits
+            self._dim_ok[name] = fits
         return F.broadcast(df) if self._dim_ok[name] else df
 
     @property
