@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import loads
-from turnstile.plans import billing, membership, packages, partners, pos, quality, receivables, revenue, usage
+from turnstile.plans import billing, membership, packages, partners, pos, quality, receivables, revenue, risk, usage
 from turnstile.streaming import checkin_stream
 
 
@@ -82,10 +82,12 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "cancellations": membership.cancellations,
         "membership_tenure": membership.membership_tenure,
         "eligibility_audit": membership.eligibility_audit,
+        "plan_transitions": membership.plan_transitions,
         "enrollment_fees": membership.enrollment_fees,
         "todays_business": membership.todays_business,
         "email_domain_coverage": membership.email_domain_coverage,
         "account_messages": membership.account_messages,
+        "interest_profile": membership.interest_profile,
         "fulfilment": membership.fulfilment,
         "purge_candidates": membership.purge_candidates,
         "subscription_mailing_list": membership.subscription_mailing_list,
@@ -132,4 +134,5 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "integrity_checks": quality.integrity_checks,
         "transaction_feed_check": quality.transaction_feed_check,
         "current_employee_record": quality.current_employee_record,
+        "churn_risk": risk.churn_risk,
     }

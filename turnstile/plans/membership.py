@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
@@ -420,3 +420,92 @@ def account_messages(spark: SparkSession, path: str, start=START, end=END, *, ta
         F.countDistinct("membership_id").alias("accounts")
     )
 
+
+
+def plan_transitions(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
+    """Plan upgrades, downgrades and reactivations read from each account's monthly dues history.
+
+    The tables hold no change log, so the history of an account's plan is read
+    from its automated monthly dues charges: a month whose dues exceed the
+    previous charged month's is an upgrade, a lower one a downgrade, and dues
+    resuming after at least one uncharged month a reactivation. One window per
+    account orders its months, so the work is spread by account.
+    """
+    t = Tables.of(spark, path, tables)
+    dues = (
+        t.live_tran.where(
+            (F.col("tran_type_id") == codes.CHARGE)
+            & F.col("reason_id").isin(list(codes.DUES_REASONS))
+            & (F.col("employee_id") == codes.EMPLOYEE_AUTOMATED)
+        )
+        .select("tran_id", "membership_id", F.trunc(F.to_date("post_ts"), "month").alias("month"))
+        .join(t.tran_item.select("tran_id", "amount"), "tran_id")
+        .groupBy("membership_id", "month")
+        .agg(F.sum("amount").alias("dues"))
+    )
+    w = Window.partitionBy("membership_id").orderBy("month")
+    history = dues.select(
+        "membership_id", "month", "dues", F.lag("month").over(w).alias("previous_month"), F.lag("dues").over(w).alias("previous_dues")
+    )
+    gap = F.months_between(F.col("month"), F.col("previous_month"))
+    kind = (
+        F.when(F.col("previous_month").isNull(), F.lit(None))
+        .when(gap > 1, "reactivation")
+        .when(F.col("dues") > F.col("previous_dues"), "upgrade")
+        .when(F.col("dues") < F.col("previous_dues"), "downgrade")
+    )
+    home = t.membership.select("membership_id", "club_id", "type_id")
+    return (
+        history.withColumn("transition", kind)
+        .where(F.col("transition").isNotNull())
+        .where((F.col("month") >= F.trunc(date_lit(start), "month")) & (F.col("month") < date_lit(end)))
+        .join(home, "membership_id", "left")
+        .select(
+            "membership_id", "club_id", "type_id", "month", "transition", "previous_month",
+            money(F.col("previous_dues")).alias("previous_dues"), money(F.col("dues")).alias("dues"),
+        )
+    )
+
+
+def interest_profile(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
+    """Members interested in each programme per home club, and the share of active adults with an interest.
+
+    The tables hold no interest survey, so a member's interests are the
+    programmes (departments of package products) they bought in the period.
+    Per home club and programme: interested members; per club (programme NULL):
+    active adults, adults with any interest and their share.
+    """
+    t = Tables.of(spark, path, tables)
+    programmes = t.dim("product").where(F.col("is_package")).select("product_id", "department")
+    interests = (
+        _period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end)
+        .where(F.col("member_id").isNotNull())
+        .select("tran_id", "member_id")
+        .join(t.tran_item.select("tran_id", "product_id"), "tran_id")
+        .join(programmes, "product_id")
+        .select("member_id", F.col("department").alias("interest"))
+        .distinct()
+    )
+    live = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id", "club_id")
+    adults = (
+        t.member.where(F.col("active") & F.col("member_type_id").isin(list(codes.ADULT_TYPES)))
+        .select("member_id", "membership_id")
+        .join(live, "membership_id")
+    )
+    per_interest = (
+        interests.join(adults, "member_id")
+        .groupBy("club_id", "interest")
+        .agg(F.countDistinct("member_id").alias("members"))
+        .select("club_id", "interest", "members", F.lit(None).cast("bigint").alias("adults"), F.lit(None).cast("double").alias("share"))
+    )
+    profiled = interests.select("member_id").distinct().withColumn("_has", F.lit(1))
+    per_club = (
+        adults.join(profiled, "member_id", "left")
+        .groupBy("club_id")
+        .agg(F.count("*").alias("adults"), F.count("_has").alias("members"))
+        .select(
+            "club_id", F.lit(None).cast("string").alias("interest"), "members", "adults",
+            F.when(F.col("adults") > 0, F.col("members") / F.col("adults")).alias("share"),
+        )
+    )
+    return per_interest.unionByName(per_club)
