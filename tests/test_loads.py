@@ -150,3 +150,24 @@ def test_reimbursement_export_numbers_after_the_maximum(spark, medium_dir, scrat
     assert ids == list(range(1, len(ids) + 1))
     may = partners.reimbursement_qualification_report(spark, medium_dir, "2026-05-01").count()
     assert spark.read.option("header", True).option("sep", "|").csv(file_path).count() == may
+
+
+def test_side_outputs_add_up(spark, medium_dir, scratch):
+    detail, totals = loads.collections_call_list_load(spark, medium_dir, scratch)
+    d, s = spark.read.parquet(detail), spark.read.parquet(totals)
+    assert d.count() == s.agg(F.sum("accounts")).first()[0]
+    assert d.agg(F.sum("balance")).first()[0] == s.agg(F.sum("balance")).first()[0]
+    mailing, counts = loads.subscription_mailing_list_load(spark, medium_dir, scratch)
+    assert spark.read.parquet(mailing).count() == spark.read.parquet(counts).agg(F.sum("members")).first()[0]
+    ticks, average = loads.occupancy_load(spark, medium_dir, scratch, "2026-06-15", "2026-06-15T18:00:00")
+    assert spark.read.parquet(average).count() == spark.read.parquet(ticks).select("club_id").distinct().count()
+
+
+def test_feed_check_fails_above_the_threshold(spark, odd_dir, scratch):
+    import pytest
+
+    out, share = loads.transaction_feed_check_load(spark, odd_dir, scratch, max_violation_share=1.0)
+    assert spark.read.parquet(out).count() >= 0 and 0.0 <= share <= 1.0
+    if share > 0:
+        with pytest.raises(loads.FeedRejected):
+            loads.transaction_feed_check_load(spark, odd_dir, scratch, max_violation_share=share / 2)

@@ -445,3 +445,57 @@ def checkin_ingest(
         .start()
     )
     query.awaitTermination()
+
+
+# --------------------------------------------------------------------------- reports with side outputs
+
+
+def collections_call_list_load(spark: SparkSession, path: str, root: str, as_of=receivables.AS_OF, *, tables=None) -> tuple[str, str]:
+    """Publish the call list and its per-club totals (accounts and balance); return both paths."""
+    detail = receivables.collections_call_list(spark, path, as_of, tables=tables)
+    detail_path = write_snapshot(detail, root, f"call_list-{to_date(as_of):%Y%m%d}")
+    totals = receivables.call_list_club_totals(spark.read.parquet(detail_path))
+    return detail_path, write_snapshot(totals, root, f"call_list_club_totals-{to_date(as_of):%Y%m%d}")
+
+
+def subscription_mailing_list_load(spark: SparkSession, path: str, root: str, as_of=membership.AS_OF, *, tables=None) -> tuple[str, str]:
+    """Publish the mailing list and its per-club counts; return both paths."""
+    mailing = membership.subscription_mailing_list(spark, path, as_of, tables=tables)
+    list_path = write_snapshot(mailing, root, f"mailing_list-{to_date(as_of):%Y%m%d}")
+    counts = membership.mailing_list_club_counts(spark.read.parquet(list_path))
+    return list_path, write_snapshot(counts, root, f"mailing_list_club_counts-{to_date(as_of):%Y%m%d}")
+
+
+def occupancy_load(spark: SparkSession, path: str, root: str, day, now, step: int = 15, *, tables=None) -> tuple[str, str]:
+    """Publish a day's occupancy ticks and the daily average per club; return both paths."""
+    from turnstile.plans import usage
+
+    ticks = usage.occupancy(spark, path, day, now, step, tables=tables)
+    ticks_path = write_snapshot(ticks, root, f"occupancy-{to_date(day):%Y%m%d}")
+    average = usage.occupancy_daily_average(spark.read.parquet(ticks_path))
+    return ticks_path, write_snapshot(average, root, f"occupancy_average-{to_date(day):%Y%m%d}")
+
+
+class FeedRejected(RuntimeError):
+    """The transaction feed breaks its rules more often than allowed."""
+
+
+def transaction_feed_check_load(
+    spark: SparkSession, path: str, root: str, max_violation_share: float = 0.01, *, tables=None
+) -> tuple[str, float]:
+    """Write every violation to a quarantine snapshot; fail when too many transactions break a rule.
+
+    Returns the quarantine path and the share of transactions with at least
+    one violation. Raises ``FeedRejected`` (after writing the quarantine, so
+    it can be inspected) when that share exceeds ``max_violation_share``.
+    """
+    from turnstile.plans import quality
+
+    t = Tables.of(spark, path, tables)
+    out = write_snapshot(quality.feed_violations(t), root, "transaction_feed_quarantine")
+    bad = spark.read.parquet(out).select("tran_id").distinct().count()
+    total = t.tran.count()
+    share = bad / total if total else 0.0
+    if share > max_violation_share:
+        raise FeedRejected(f"{bad} of {total} transactions break feed rules ({share:.2%} > {max_violation_share:.2%})")
+    return out, share

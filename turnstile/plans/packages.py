@@ -116,20 +116,29 @@ def packages_without_renewal(spark: SparkSession, path: str, as_of=AS_OF, *, tab
 def invalid_sessions(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
     """Delivered sessions with no check-in by the member that day, with the latest earlier visit.
 
-    Both steps are keyed by member: the day test is an anti-join on
-    (member, date) and the latest earlier visit an as-of lookup over the
-    member's check-ins, so no range join or pairing of rows is needed.
+    Check-ins of members who had sessions are first reduced to one row per
+    member and day holding the day's last check-in (an aggregate with a
+    map-side step, so a member with very many swipes is combined before the
+    shuffle). A session is invalid when its (member, day) has no such row.
+    Because an invalid session's day has no check-in, its latest earlier visit
+    is the last check-in of the latest earlier day: an as-of lookup over the
+    member's days, whose number is bounded by the calendar, not by the swipes.
     """
     t = Tables.of(spark, path, tables)
     sessions = _period(t.package_session, "delivered_ts", start, end).select(
         "session_id", "member_id", "club_id", "employee_id", "delivered_ts", F.to_date("delivered_ts").alias("_day")
     )
-    days = t.checkin.select("member_id", F.to_date("checkin_ts").alias("_day")).distinct()
-    invalid = sessions.join(days, ["member_id", "_day"], "left_anti")
+    members = sessions.select("member_id").distinct()
+    days = (
+        t.checkin.where(F.col("checkin_ts") < ts_lit(end))
+        .select("member_id", "checkin_ts")
+        .join(members, "member_id", "left_semi")
+        .groupBy("member_id", F.to_date("checkin_ts").alias("_day"))
+        .agg(F.max("checkin_ts").alias("day_last"))
+    )
+    invalid = sessions.join(days.select("member_id", "_day"), ["member_id", "_day"], "left_anti")
     probes = invalid.select("session_id", "member_id", "club_id", "employee_id", "delivered_ts")
-    members = probes.select("member_id").distinct()
-    visits = t.checkin.select("member_id", "checkin_ts").join(members, "member_id", "left_semi")
-    return latest_before(visits, probes, "member_id", "checkin_ts", "delivered_ts", "last_visit")
+    return latest_before(days.select("member_id", "day_last"), probes, "member_id", "day_last", "delivered_ts", "last_visit")
 
 
 def old_new_business(spark: SparkSession, path: str, month=MONTH, lookback: int = 6, *, tables=None) -> DataFrame:
