@@ -189,3 +189,24 @@ def test_date_rules(spark):
         pay_period(F.to_date(F.col("a"))).alias("p2"),
     ).first()
     assert (row["age"], row["months"], row["p1"], row["p2"]) == (17, 1, "2026061", "2025122")
+
+
+def test_debounce_bursts_over_midnight_and_long_days(spark):
+    # Made-up swipes: a burst every four minutes from 23:50 across midnight,
+    # and a day-long chain, both of which must fold as one burst.
+    rows, cid = [], 0
+    start = dt.datetime(2026, 3, 1, 23, 50)
+    for k in range(10):
+        cid += 1
+        rows.append((cid, 1, start + dt.timedelta(minutes=4 * k)))
+    start = dt.datetime(2026, 3, 5, 0, 1)
+    for k in range(500):
+        cid += 1
+        rows.append((cid, 2, start + dt.timedelta(minutes=3 * k)))
+    df = spark.createDataFrame(rows, "checkin_id long, member_id long, checkin_ts timestamp_ntz")
+    got = {}
+    for r in debounce(df, "member_id", "checkin_ts", "checkin_id", 5).collect():
+        got.setdefault(r["member_id"], []).append(r["checkin_ts"])
+    for member in (1, 2):
+        times = sorted(t for _, m, t in rows if m == member)
+        assert sorted(got[member]) == _debounce_loop(times, 5)

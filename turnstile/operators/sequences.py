@@ -80,20 +80,38 @@ def capped_running_collection(
 def debounce(rows: DataFrame, key: str, ts_col: str, id_col: str, minutes: int) -> DataFrame:
     """Keep a row only when it is more than ``minutes`` after the last kept row of its key.
 
-    The rule depends on the last *kept* row, so ``lag`` alone is wrong. Rows are
-    first cut into runs wherever the gap to the previous row exceeds
-    ``minutes``; the first row of a run is always kept. Inside a run (a burst of
-    swipes, a handful of rows) the rows are folded in order with ``aggregate``.
+    The rule depends on the last *kept* row, so ``lag`` alone is wrong. Rows
+    are cut into bursts wherever the gap to the previous row exceeds
+    ``minutes``; the first row of a burst is always kept, and each burst (a
+    handful of swipes) is folded in order with ``aggregate``.
+
+    No step puts all rows of one key into one task. The previous row is found
+    within the key's day, or for a day's first row from the previous day's
+    last row (an aggregate). A row's burst is named by the burst's first row:
+    the latest start up to it that day, or, for a burst running over midnight,
+    the latest start of earlier days, carried over the key's days (one row per
+    day, so bounded by the calendar rather than by the rows).
     """
-    w = Window.partitionBy(key).orderBy(ts_col, id_col)
     limit = F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    prev = F.lag(ts_col).over(w)
-    starts = F.when(prev.isNull() | (F.col(ts_col) > prev + limit), 1).otherwise(0)
-    runs = rows.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(w))
-    value_cols = [c for c in rows.columns if c not in (ts_col, id_col)]
+    dated = rows.withColumn("_day", F.to_date(ts_col))
+    day_last = dated.groupBy(key, "_day").agg(F.max(ts_col).alias("_prev_day_last"))
+    prev_day = day_last.select(key, F.date_add("_day", 1).alias("_day"), "_prev_day_last")
+    in_day = Window.partitionBy(key, "_day").orderBy(ts_col, id_col)
+    prev = F.coalesce(F.lag(ts_col).over(in_day), F.col("_prev_day_last"))
+    flagged = dated.join(prev_day, [key, "_day"], "left").withColumn(
+        "_start", prev.isNull() | (F.col(ts_col) > prev + limit)
+    )
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_today", F.max(F.when(F.col("_start"), F.col(ts_col))).over(upto))
+    day_starts = flagged.groupBy(key, "_day").agg(F.max(F.when(F.col("_start"), F.col(ts_col))).alias("_s"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = day_starts.select(key, "_day", F.max("_s").over(earlier).alias("_carried"))
+    runs = flagged.join(carried, [key, "_day"], "left").withColumn("_run", F.coalesce("_today", "_carried"))
+    value_cols = [c for c in rows.columns if c not in (ts_col, id_col, key)]
     packed = runs.groupBy(key, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"),
-                                             *[F.col(c) for c in value_cols if c != key]))).alias("_rows")
+        F.array_sort(
+            F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"), *[F.col(c) for c in value_cols]))
+        ).alias("_rows")
     )
     fold = F.expr(
         f"""aggregate(_rows,
@@ -108,7 +126,7 @@ def debounce(rows: DataFrame, key: str, ts_col: str, id_col: str, minutes: int)
         F.col(key),
         F.col("_k.t").alias(ts_col),
         F.col("_k.i").alias(id_col),
-        *[F.col(f"_k.{c}").alias(c) for c in value_cols if c != key],
+        *[F.col(f"_k.{c}").alias(c) for c in value_cols],
     )
 
 
