@@ -16,16 +16,24 @@ from turnstile.functions.money import zero
 
 
 def allocate_newest_first(
-    balances: DataFrame, charges: DataFrame, keys: Sequence[str], order: Sequence[Column], charge_col: str = "charge"
+    balances: DataFrame, charges: DataFrame, keys: Sequence[str], order: Sequence[Column], charge_col: str = "charge",
+    ts_col: str = "post_ts",
 ) -> DataFrame:
     """Allocate each group's balance to its charges in ``order`` (newest first).
 
     ``balances`` has ``keys`` + ``balance``; ``charges`` has ``keys`` + the
-    charge columns. With ``prev`` the sum of the charges ahead of a row, a row
-    is allocated while the running maximum of ``prev`` stays below the balance
-    and gets ``least(charge, balance - prev)``. The maximum matters because a
-    negative charge can lower ``prev`` again, while the sequential allocation
-    never resumes once the balance is used up.
+    charge columns, including ``ts_col``, by whose time ``order`` must sort
+    first (descending). With ``prev`` the sum of the charges ahead of a row, a
+    row is allocated while the running maximum of ``prev`` stays below the
+    balance and gets ``least(charge, balance - prev)``. The maximum matters
+    because a negative charge can lower ``prev`` again, while the sequential
+    allocation never resumes once the balance is used up.
+
+    The running figures are split by day, so no task holds more than one
+    group's charges of one day: each day's total and its largest in-day prefix
+    are aggregated first, a window over the group's days (one row per day)
+    carries the sum and peak of all newer days, and the row-level window runs
+    inside each group and day.
 
     Returns the allocated charge rows with ``allocated`` plus one row per group
     with ``is_remainder`` true holding what no charge explains (the whole
@@ -33,12 +41,24 @@ def allocate_newest_first(
     """
     keys = list(keys)
     positive = balances.where(F.col("balance") > 0)
-    joined = positive.join(charges, keys, "inner")
-    w = Window.partitionBy(*keys).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.coalesce(F.sum(charge_col).over(before), zero())
-    ranked = joined.withColumn("_prev", prev).withColumn("_peak", F.max("_prev").over(upto))
+    joined = positive.join(charges, keys, "inner").withColumn("_day", F.to_date(ts_col))
+    day_keys = [*keys, "_day"]
+    in_day = Window.partitionBy(*day_keys).orderBy(*order)
+    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = joined.withColumn("_in", F.coalesce(F.sum(charge_col).over(before), zero()))
+    days = rows.groupBy(*day_keys).agg(F.sum(charge_col).alias("_day_sum"), F.max("_in").alias("_day_peak"))
+    newer = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(
+        *day_keys,
+        F.coalesce(F.sum("_day_sum").over(newer), zero()).alias("_base"),
+        F.max(F.col("_day_peak") + F.coalesce(F.sum("_day_sum").over(newer), zero())).over(newer).alias("_peak_before"),
+    )
+    ranked = rows.join(carried, day_keys).withColumn("_prev", F.col("_base") + F.col("_in"))
+    peak_today = F.max(F.col("_prev")).over(upto)
+    ranked = ranked.withColumn(
+        "_peak", F.when(F.col("_peak_before").isNull(), peak_today).otherwise(F.greatest(F.col("_peak_before"), peak_today))
+    )
     allocated = ranked.where(F.col("_peak") < F.col("balance")).withColumn(
         "allocated", F.least(F.col(charge_col), F.col("balance") - F.col("_prev"))
     )
@@ -55,7 +75,9 @@ def allocate_newest_first(
         .where(F.col("allocated") != 0)
         .withColumn("is_remainder", F.lit(True))
     )
-    items = allocated.drop("_prev", "_peak", "balance").withColumn("is_remainder", F.lit(False))
+    items = allocated.drop("_prev", "_peak", "_peak_before", "_base", "_in", "_day", "balance").withColumn(
+        "is_remainder", F.lit(False)
+    )
     return items.unionByName(remainder, allowMissingColumns=True)
 
 

@@ -299,18 +299,21 @@ def purchases_with_visits(spark: SparkSession, path: str, week=WEEK, *, tables=N
     )
 
 
-def approx_club_reach(spark: SparkSession, path: str, start=START, end=END, rsd: float = 0.01, *, tables=None) -> DataFrame:
-    """Approximate distinct visitors per club and month with HyperLogLog++.
-
-    With ``rsd = 0.01`` the standard error is 1%, so estimates stay within 5%
-    far beyond three standard errors; small counts are all but exact. Replays
-    carry the same member and cannot change a distinct count.
+def approx_club_reach(spark: SparkSession, path: str, start=START, end=END, lg_config_k: int = 14, *, tables=None) -> DataFrame:
+    """Approximate distinct visitors per club and month with a DataSketches HLL sketch.
+
+    With ``lg_config_k = 14`` (16,384 buckets) the relative standard error is
+    about 0.8%, so estimates stay within 5% by a wide margin; small sets are
+    kept as lists of 26-bit coupons and are all but exact. Sketches are built
+    with a map-side partial step and merge across partitions, so the flagship
+    club never needs its members in one place. Replays carry the same member
+    and cannot change a distinct count.
     """
     t = Tables.of(spark, path, tables)
     return (
         _period(t.checkin, "checkin_ts", start, end)
         .groupBy("club_id", F.trunc(F.to_date("checkin_ts"), "month").alias("month"))
-        .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("visitors_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("double").alias("visitors_estimate"))
     )
 
 
