@@ -92,6 +92,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "purge_candidates": membership.purge_candidates,
         "subscription_mailing_list": membership.subscription_mailing_list,
         "leads_and_joins": membership.leads_and_joins,
+        "new_member_audience": membership.new_member_audience,
         # Facility usage
         "usage_summary": usage.usage_summary,
         "usage_quarter_hours": usage.usage_quarter_hours,
@@ -107,6 +108,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "purchases_with_visits": usage.purchases_with_visits,
         "approx_club_reach": usage.approx_club_reach,
         "visit_percentiles": usage.visit_percentiles,
+        "child_checkins": usage.child_checkins,
         "checkin_ingest": loads.checkin_ingest_query,
         "checkin_stream_club_day": checkin_stream.checkin_stream_club_day,
         # Packages

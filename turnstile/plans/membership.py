@@ -234,16 +234,27 @@ def todays_business(spark: SparkSession, path: str, business_date=BUSINESS_DATE,
     )
 
 
-def usable_email_domain() -> F.Column:
-    """Domain of a trimmed, lower-cased email with one '@', text on both sides and a '.' after it."""
+def _email_parts() -> tuple[F.Column, F.Column, F.Column]:
     e = F.lower(F.trim(F.col("email")))
     parts = F.split(e, "@", -1)
     domain = F.try_element_at(parts, F.lit(2))
     local = F.try_element_at(parts, F.lit(1))
     usable = (F.size(parts) == 2) & (F.length(local) > 0) & (F.length(domain) > 0) & domain.contains(".")
+    return e, domain, usable
+
+
+def usable_email_domain() -> F.Column:
+    """Domain of a trimmed, lower-cased email with one '@', text on both sides and a '.' after it."""
+    _, domain, usable = _email_parts()
     return F.when(usable, domain)
 
 
+def usable_email() -> F.Column:
+    """The trimmed, lower-cased email when it is usable (see ``usable_email_domain``), else NULL."""
+    e, _, usable = _email_parts()
+    return F.when(usable, e)
+
+
 def email_domain_coverage(spark: SparkSession, path: str, *, tables=None) -> DataFrame:
     """Active members with a usable email per home club and domain; NULL domain counts the rest."""
     t = Tables.of(spark, path, tables)
@@ -509,3 +520,28 @@ def interest_profile(spark: SparkSession, path: str, start=START, end=END, *, ta
         )
     )
     return per_interest.unionByName(per_club)
+
+
+def new_member_audience(spark: SparkSession, path: str, since="2026-01-01", until=END, *, tables=None) -> DataFrame:
+    """Accounts created in ``[since, until)`` whose primary member can be mailed, with the sign-up channel.
+
+    The primary member (lowest member id of type 1) must have a usable email
+    and not have opted out of mail. The channel is that of the account's first
+    enrolment-fee sale within seven days of creation: online (online store or
+    online employee), club, or NULL when there was none. Run it with the
+    previous run's ``until`` as ``since`` to mail each new account once.
+    """
+    t = Tables.of(spark, path, tables)
+    accounts = enrollment_fees(spark, path, since, until, tables=t).select("membership_id", "club_id", "created_ts", "channel")
+    primary = (
+        t.member.where(F.col("member_type_id") == codes.PRIMARY)
+        .groupBy("membership_id")
+        .agg(F.min(F.struct("member_id", "email", "do_not_mail")).alias("_p"))
+        .select("membership_id", "_p.member_id", "_p.email", "_p.do_not_mail")
+    )
+    return (
+        accounts.join(primary, "membership_id")
+        .where(~F.coalesce(F.col("do_not_mail"), F.lit(False)))
+        .select("membership_id", "club_id", "created_ts", "member_id", usable_email().alias("email"), "channel")
+        .where(F.col("email").isNotNull())
+    )

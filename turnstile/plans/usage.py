@@ -355,3 +355,28 @@ def guest_usage(spark: SparkSession, path: str, start=START, end=END, allowance:
     return away.groupBy("type_id", level.alias("allowance_pct")).agg(
         F.count("*").alias("accounts"), F.sum("away_visits").cast("bigint").alias("away_visits")
     )
+
+
+def child_checkins(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
+    """Child-centre check-ins per club by the child's exact age and gender, with distinct children and accounts.
+
+    Age is whole years at the check-in date (birthday rule), NULL when the
+    birth date is unknown; gender is cleaned to M, F or U. Replayed rows count
+    once.
+    """
+    t = Tables.of(spark, path, tables)
+    kids = t.member.select("member_id", "membership_id", "dob", "gender")
+    stays = _period(t.checkin.where(F.col("area") == "child_center"), "checkin_ts", start, end).select(
+        "checkin_id", "club_id", "member_id", "checkin_ts"
+    )
+    return (
+        stays.join(kids, "member_id", "left")
+        .groupBy(
+            "club_id", age_years(F.col("dob"), F.col("checkin_ts")).alias("age"), clean_gender().alias("gender")
+        )
+        .agg(
+            F.countDistinct("checkin_id").alias("checkins"),
+            F.countDistinct("member_id").alias("children"),
+            F.countDistinct("membership_id").alias("accounts"),
+        )
+    )
