@@ -171,3 +171,51 @@ def test_feed_check_fails_above_the_threshold(spark, odd_dir, scratch):
     if share > 0:
         with pytest.raises(loads.FeedRejected):
             loads.transaction_feed_check_load(spark, odd_dir, scratch, max_violation_share=share / 2)
+
+
+def _same(a, b):
+    cols = sorted(b.columns)
+    return _rows(a.select(*cols)) == _rows(b.select(*cols))
+
+
+def test_published_snapshots_read_back_equal_to_their_reports(spark, medium_dir, scratch):
+    from turnstile.plans import billing, membership, revenue
+
+    path = loads.delinquency_snapshot_load(spark, medium_dir, scratch, "2026-05-31T23:59:59")
+    assert _same(spark.read.parquet(path).drop("month_end"), loads.delinquency_snapshot_load_query(spark, medium_dir))
+    path = loads.daily_sales_summary_load(spark, medium_dir, scratch)
+    assert _same(spark.read.parquet(path), membership.daily_sales_summary(spark, medium_dir))
+    path = loads.program_participation_load(spark, medium_dir, scratch)
+    assert _same(spark.read.parquet(path), partners.program_participation_report(spark, medium_dir))
+    path, count = loads.gl_posting_detail_load(spark, medium_dir, scratch)
+    assert count == revenue.gl_posting_detail(spark, medium_dir).count()
+
+
+def test_delimited_extracts_are_ordered_with_a_header(spark, medium_dir, scratch):
+    from turnstile.plans import billing, revenue
+
+    path = loads.gl_journal_export(spark, medium_dir, scratch)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    assert text.columns == ["gl_club_id", "gl_account", "currency", "debit", "credit"]
+    assert text.count() == revenue.gl_journal(spark, medium_dir).count()
+    path = loads.draft_summary_export(spark, medium_dir, scratch)
+    lines = []
+    for name in sorted(os.listdir(path)):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name)) as fh:
+                lines.extend(fh.read().splitlines()[1:])
+    keys = [(row.split(",")[0], int(row.split(",")[1]), int(row.split(",")[2])) for row in lines]
+    assert keys == sorted(keys) and len(keys) == billing.draft_summary(spark, medium_dir).count()
+
+
+def test_membership_sync_load_writes_a_new_snapshot(spark, medium_dir, scratch):
+    t = Tables(spark, medium_dir)
+    cursor = dt.datetime(2026, 3, 1)
+    first = os.path.join(scratch, "sync0")
+    t.membership.where(F.col("modified_utc_ts") < F.lit(cursor)).select(
+        "membership_id", "club_id", "status_id", "modified_utc_ts", F.lit(False).alias("needs_geocode")
+    ).write.parquet(first)
+    path, next_cursor = loads.membership_change_sync_load(spark, medium_dir, scratch, first, cursor)
+    assert path != first and next_cursor < dt.datetime(2027, 1, 1)
+    again, _ = loads.membership_change_sync_load(spark, medium_dir, scratch, path, next_cursor)
+    assert spark.read.parquet(again).count() == spark.read.parquet(path).count()
