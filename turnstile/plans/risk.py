@@ -21,6 +21,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +130,7 @@ def _windowed(daily: DataFrame, snaps, windows: dict[str, int], value: str) -> D
 def churn_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     return Pipeline(stages=[assembler, scaler, model])
 
 
@@ -142,7 +143,11 @@ def held_out_auc(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) ->
     t = Tables.of(spark, path, tables)
     data = training_set(t, as_of)
     held = (F.abs(F.xxhash64("membership_id")) % 5) == 0
-    model = churn_pipeline().fit(data.where(~held))
+    train = data.where(~held).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = churn_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(data.where(held))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
@@ -150,7 +155,11 @@ def held_out_auc(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) ->
 def churn_risk(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
     """Open accounts at ``as_of`` with their probability of terminating within 90 days and a risk band."""
     t = Tables.of(spark, path, tables)
-    model = churn_pipeline().fit(training_set(t, as_of))
+    train = training_set(t, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = churn_pipeline().fit(train)
+    finally:
+        train.unpersist()
     at = to_datetime(as_of)
     current = account_features(t, [at])
     open_now = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id")
