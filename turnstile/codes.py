@@ -1,4 +1,4 @@
-"""Business codes used by the source system, kept in one place."""
+"""Business codes of the club chain's tables (transaction types, reasons, statuses, tenders), kept in one place."""
 
 # Transaction types.
 CHARGE = 1

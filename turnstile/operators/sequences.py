@@ -1,6 +1,6 @@
 """Order-dependent operators rewritten as window and array expressions.
 
-The source system ran these as cursors, one row at a time. Here each becomes a
+Each of these depends on the order of a key's rows. Each is written as a
 window over a bounded group (an account's or a member's rows), so the work is
 spread over the cluster by key and stays inside the JVM.
 """
