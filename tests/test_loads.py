@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from turnstile import loads
+from turnstile.functions.dates import ts_lit
 from turnstile.plans import partners, receivables
 from turnstile.sources.tables import Tables
 from turnstile.streaming import checkin_stream
@@ -45,14 +46,14 @@ def test_commission_incremental_equals_full_rebuild_after_late_voids(spark, medi
     # Void some early sales after the first run, as a late edit in the feed would.
     late = dt.datetime(2026, 5, 20)
     victims = (
-        t.tran.where((F.col("tran_type_id") == 3) & (F.col("post_ts") < F.lit(dt.datetime(2026, 1, 1))))
+        t.tran.where((F.col("tran_type_id") == 3) & (F.col("post_ts") < ts_lit(dt.datetime(2026, 1, 1))))
         .select("tran_id").orderBy("tran_id").limit(25)
     )
     victim_ids = [r[0] for r in victims.collect()]
     edited = t.tran.withColumn(
         "tran_voided_id", F.when(F.col("tran_id").isin(victim_ids), F.col("tran_id")).otherwise(F.col("tran_voided_id"))
     ).withColumn(
-        "modified_utc_ts", F.when(F.col("tran_id").isin(victim_ids), F.lit(late)).otherwise(F.col("modified_utc_ts"))
+        "modified_utc_ts", F.when(F.col("tran_id").isin(victim_ids), ts_lit(late)).otherwise(F.col("modified_utc_ts"))
     )
     frames = {"tran": edited}
     incremental, new_cursor = loads.commission_sales_delta(
@@ -67,7 +68,7 @@ def test_commission_incremental_equals_full_rebuild_after_late_voids(spark, medi
 def test_membership_sync_follows_the_source(spark, medium_dir):
     t = Tables(spark, medium_dir)
     cursor = dt.datetime(2026, 3, 1)
-    snapshot = t.membership.where(F.col("modified_utc_ts") < F.lit(cursor)).select(
+    snapshot = t.membership.where(F.col("modified_utc_ts") < ts_lit(cursor)).select(
         "membership_id", "club_id", "status_id", "modified_utc_ts", F.lit(False).alias("needs_geocode")
     )
     rows, next_cursor = loads.membership_change_sync(t.membership, snapshot, cursor)
@@ -212,7 +213,7 @@ def test_membership_sync_load_writes_a_new_snapshot(spark, medium_dir, scratch):
     t = Tables(spark, medium_dir)
     cursor = dt.datetime(2026, 3, 1)
     first = os.path.join(scratch, "sync0")
-    t.membership.where(F.col("modified_utc_ts") < F.lit(cursor)).select(
+    t.membership.where(F.col("modified_utc_ts") < ts_lit(cursor)).select(
         "membership_id", "club_id", "status_id", "modified_utc_ts", F.lit(False).alias("needs_geocode")
     ).write.parquet(first)
     path, next_cursor = loads.membership_change_sync_load(spark, medium_dir, scratch, first, cursor)

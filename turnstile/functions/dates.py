@@ -27,8 +27,12 @@ def to_date(value) -> dt.date:
 
 
 def ts_lit(value) -> Column:
-    """A ``timestamp_ntz`` literal (club wall-clock time)."""
-    return F.lit(to_datetime(value)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal (club wall-clock time).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(to_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value) -> Column:
