@@ -36,17 +36,42 @@ def visits(t: Tables, start, end) -> DataFrame:
 
 
 def usage_summary(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
-    """Visits and distinct visitors at club, region and company level in one result."""
+    """Visits and distinct visitors at club, region and company level in one result.
+
+    Check-ins are reduced once to one row per club and member with the
+    member's distinct visits there (the only shuffle of the check-in table; a
+    check-in and its replays belong to one club). Every level is then an
+    aggregate of that much smaller table: visits add up, visitors are distinct
+    members of the level, so a member seen at two clubs of a region counts once
+    for the region.
+    """
     t = Tables.of(spark, path, tables)
     region = t.dim("club").select("club_id", "region_id")
-    rows = _period(t.checkin, "checkin_ts", start, end).select("checkin_id", "club_id", "member_id").join(region, "club_id", "left")
-    rolled = rows.rollup("region_id", "club_id").agg(
-        F.countDistinct("checkin_id").alias("visits"),
-        F.countDistinct("member_id").alias("visitors"),
-        F.grouping_id().alias("_g"),
+    per_member = (
+        _period(t.checkin, "checkin_ts", start, end)
+        .groupBy("club_id", "member_id")
+        .agg(F.countDistinct("checkin_id").alias("visits"))
+        .join(region, "club_id", "left")
+    )
+    clubs = per_member.groupBy("region_id", "club_id").agg(
+        F.sum("visits").alias("visits"), F.count("*").alias("visitors")
+    ).select(F.lit("club").alias("level"), "region_id", "club_id", "visits", "visitors")
+    regions = (
+        per_member.groupBy("region_id", "member_id").agg(F.sum("visits").alias("visits"))
+        .groupBy("region_id").agg(F.sum("visits").alias("visits"), F.count("*").alias("visitors"))
+        .select(F.lit("region").alias("level"), "region_id", F.lit(None).cast("bigint").alias("club_id"), "visits", "visitors")
+    )
+    company = (
+        per_member.groupBy("member_id").agg(F.sum("visits").alias("visits"))
+        .agg(F.coalesce(F.sum("visits"), F.lit(0)).alias("visits"), F.count("*").alias("visitors"))
+        .select(
+            F.lit("company").alias("level"), F.lit(None).cast("bigint").alias("region_id"),
+            F.lit(None).cast("bigint").alias("club_id"), "visits", "visitors",
+        )
+    )
+    return clubs.unionByName(regions).unionByName(company).select(
+        "level", "region_id", "club_id", F.col("visits").cast("bigint").alias("visits"), "visitors"
     )
-    level = F.when(F.col("_g") == 0, "club").when(F.col("_g") == 1, "region").otherwise("company")
-    return rolled.select(level.alias("level"), "region_id", "club_id", "visits", "visitors")
 
 
 def usage_quarter_hours(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
