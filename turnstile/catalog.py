@@ -93,6 +93,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "subscription_mailing_list": membership.subscription_mailing_list,
         "leads_and_joins": membership.leads_and_joins,
         "new_member_audience": membership.new_member_audience,
+        "membership_composition": membership.membership_composition,
+        "advisor_sales": membership.advisor_sales,
         # Facility usage
         "usage_summary": usage.usage_summary,
         "usage_quarter_hours": usage.usage_quarter_hours,
@@ -109,6 +111,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "approx_club_reach": usage.approx_club_reach,
         "visit_percentiles": usage.visit_percentiles,
         "child_checkins": usage.child_checkins,
+        "new_member_milestones": usage.new_member_milestones,
         "checkin_ingest": loads.checkin_ingest_query,
         "checkin_stream_club_day": checkin_stream.checkin_stream_club_day,
         # Packages

@@ -545,3 +545,50 @@ def new_member_audience(spark: SparkSession, path: str, since="2026-01-01", unti
         .select("membership_id", "club_id", "created_ts", "member_id", usable_email().alias("email"), "channel")
         .where(F.col("email").isNotNull())
     )
+
+
+def membership_composition(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
+    """Active members of accounts active at ``as_of`` per home club, member type, gender and age band.
+
+    Age is whole years at ``as_of``'s date (birthday rule) in the bands under
+    19, 19-25, 26-40, 41-55 and over 55 ('unknown' without a birth date);
+    gender is cleaned to M, F or U.
+    """
+    from turnstile.plans.usage import age_band, clean_gender
+
+    t = Tables.of(spark, path, tables)
+    at = ts_lit(as_of)
+    accounts = t.membership.where(active_at(F.col("activation_ts"), F.col("expiration_ts"), at)).select("membership_id", "club_id")
+    members = t.member.where(F.col("active")).join(accounts, "membership_id")
+    return members.groupBy(
+        "club_id", "member_type_id", clean_gender().alias("gender"), age_band(age_years(F.col("dob"), at)).alias("band")
+    ).agg(F.count("*").alias("members"), F.countDistinct("membership_id").alias("accounts"))
+
+
+def advisor_sales(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
+    """Month-to-date new accounts and enrolment-fee sales per selling advisor and home club.
+
+    The period is that of the daily sales summary: from the first day of
+    yesterday's month up to ``as_of``. Fee sales are non-void enrolment-fee
+    items sold in the period on the advisor's new accounts; a new account with
+    none is a join without a fee.
+    """
+    t = Tables.of(spark, path, tables)
+    today = to_datetime(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
+    start = (today - dt.timedelta(days=1)).replace(day=1)
+    new = _period(t.membership, "created_ts", start, today).select("membership_id", "club_id", "advisor_id")
+    fees = (
+        _fee_items(t, start, today)
+        .join(new.select("membership_id"), "membership_id", "left_semi")
+        .groupBy("membership_id")
+        .agg(F.sum("amount").alias("_fee"))
+    )
+    return (
+        new.join(fees, "membership_id", "left")
+        .groupBy("advisor_id", "club_id")
+        .agg(
+            F.count("*").alias("new_accounts"),
+            money_sum(F.col("_fee")).alias("fee_amount"),
+            F.count(F.when(F.col("_fee").isNull(), 1)).alias("no_fee_joins"),
+        )
+    )

@@ -405,3 +405,31 @@ def child_checkins(spark: SparkSession, path: str, start=START, end=END, *, tabl
             F.countDistinct("membership_id").alias("accounts"),
         )
     )
+
+
+def new_member_milestones(spark: SparkSession, path: str, as_of=AS_OF, milestones=(30, 60, 90, 120), *, tables=None) -> DataFrame:
+    """Active members who joined exactly 30, 60, 90 or 120 days before ``as_of``, with their visits of the last 30 days.
+
+    For welcome and retention mailings: each member appears on the day of a
+    milestone with the number of distinct check-ins in ``[as_of - 30 days,
+    as_of)``, zero included.
+    """
+    t = Tables.of(spark, path, tables)
+    at = to_datetime(as_of).date()
+    days = F.datediff(F.lit(at), F.col("join_date"))
+    live = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id", "club_id")
+    members = (
+        t.member.where(F.col("active") & days.isin(list(milestones)))
+        .join(live, "membership_id")
+        .select("member_id", "membership_id", "club_id", "join_date", days.cast("int").alias("milestone_days"))
+    )
+    recent = (
+        _period(t.checkin, "checkin_ts", at - dt.timedelta(days=30), at)
+        .join(members.select("member_id"), "member_id", "left_semi")
+        .groupBy("member_id")
+        .agg(F.countDistinct("checkin_id").alias("visits_30"))
+    )
+    return members.join(recent, "member_id", "left").select(
+        "member_id", "membership_id", "club_id", "join_date", "milestone_days",
+        F.coalesce(F.col("visits_30"), F.lit(0)).cast("bigint").alias("visits_30"),
+    )
