@@ -246,17 +246,18 @@ def corporate_compensation(spark: SparkSession, path: str, as_of="2026-06-01", *
         "company_id", F.to_date("created_ts").alias("_d"), (F.col("_list") - F.col("dues_price")).alias("discount")
     )
     daily = disc.groupBy("company_id", "_d").agg(F.max("discount").alias("discount"))
+    # One array per company of its discount days: bounded by the calendar, not by its accounts.
+    calendar = daily.groupBy("company_id").agg(F.collect_list(F.struct("_d", "discount")).alias("_days"))
     top = t.member.groupBy("membership_id").agg(F.min(F.struct("member_type_id", "member_id")).alias("_t")).select(
         "membership_id", F.col("_t.member_id").alias("member_id")
     )
     base = acc.select("membership_id", "company_id", "dues_price", F.to_date("created_ts").alias("_c"))
-    near = (
-        base.join(daily, "company_id")
-        .withColumn("_gap", F.abs(F.datediff("_d", "_c")))
+    gap = F.array_min(F.transform("_days", lambda x: F.abs(F.datediff(x["_d"], F.col("_c")))))
+    nearest = F.array_max(
+        F.transform(F.filter("_days", lambda x: F.abs(F.datediff(x["_d"], F.col("_c"))) == F.col("_gap")), lambda x: x["discount"])
     )
-    best = near.groupBy("membership_id").agg(F.min("_gap").alias("_gap"))
-    chosen = near.join(best, ["membership_id", "_gap"]).groupBy("membership_id", "company_id", "dues_price").agg(
-        F.max("discount").alias("discount")
+    chosen = base.join(calendar, "company_id").withColumn("_gap", gap).select(
+        "membership_id", "company_id", "dues_price", nearest.alias("discount")
     )
     return chosen.join(top, "membership_id", "left").select(
         "membership_id", "company_id", "member_id", "dues_price", money(F.col("discount")).alias("discount"),
