@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnstile import codes
 from turnstile.functions.dates import add_months, age_years, date_lit, month_bounds, months_crossed, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum
-from turnstile.operators.relational import active_at
+from turnstile.operators.relational import active_at, top_n_per_group
 from turnstile.sources.tables import Tables
 
 START = "2025-01-01"
@@ -326,18 +326,26 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
     """One wide row per account: primary and partner, the first two other members, the latest
     draft, open subscriptions and partner programmes.
 
-    Family members are ranked by type then member id with an aggregate over
-    structs, so an account never needs a window over its whole family.
+    Family members are ranked by type then member id with aggregates over
+    structs and the salted top-n, so an account never needs its whole family
+    in one task.
     """
     t = Tables.of(spark, path, tables)
     at = ts_lit(as_of)
     m = t.member.select("membership_id", "member_id", "member_type_id", F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("name"))
+    # The first two other members (by type, then id) come from the salted top-n,
+    # so even an account with a very large family never gathers it in one task.
+    others = top_n_per_group(
+        m.where(F.col("member_type_id") > codes.PARTNER), "membership_id", [F.col("member_type_id"), F.col("member_id")], 2
+    ).groupBy("membership_id").agg(
+        F.min(F.when(F.col("rank") == 1, F.struct("member_id", "name"))).alias("_o1"),
+        F.min(F.when(F.col("rank") == 2, F.struct("member_id", "name"))).alias("_o2"),
+    )
     fam = m.groupBy("membership_id").agg(
         F.min(F.when(F.col("member_type_id") == codes.PRIMARY, F.struct("member_id", "name"))).alias("_p"),
         F.min(F.when(F.col("member_type_id") == codes.PARTNER, F.struct("member_id", "name"))).alias("_q"),
-        F.slice(F.array_sort(F.collect_list(F.when(F.col("member_type_id") > codes.PARTNER, F.struct("member_type_id", "member_id", "name")))), 1, 2).alias("_o"),
         F.count("*").alias("members"),
-    )
+    ).join(others, "membership_id", "left")
     draft = t.draft.groupBy("membership_id").agg(F.max(F.struct("draft_ts", "draft_id", "status_id", "dues_amount")).alias("_d"))
     subs = (
         t.subscription.where(active_at(F.col("activation_ts"), F.col("termination_ts"), at))
@@ -361,8 +369,8 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
             F.coalesce(F.col("members"), F.lit(0)).alias("members"),
             F.col("_p.member_id").alias("primary_member_id"), F.col("_p.name").alias("primary_name"),
             F.col("_q.member_id").alias("partner_member_id"), F.col("_q.name").alias("partner_name"),
-            F.get("_o", 0)["member_id"].alias("member_3_id"), F.get("_o", 0)["name"].alias("member_3_name"),
-            F.get("_o", 1)["member_id"].alias("member_4_id"), F.get("_o", 1)["name"].alias("member_4_name"),
+            F.col("_o1.member_id").alias("member_3_id"), F.col("_o1.name").alias("member_3_name"),
+            F.col("_o2.member_id").alias("member_4_id"), F.col("_o2.name").alias("member_4_name"),
             F.col("_d.draft_ts").alias("last_draft_ts"), F.col("_d.status_id").alias("last_draft_status"),
             F.col("_d.dues_amount").alias("last_draft_dues"),
             F.coalesce(F.col("open_subscriptions"), F.lit(0)).alias("open_subscriptions"),
