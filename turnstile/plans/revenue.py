@@ -440,13 +440,15 @@ def money_sum_or_zero(col: str) -> Column:
 def price_list(spark: SparkSession, path: str, *, tables=None) -> DataFrame:
     """Price list per displayed club and product with tax rate and tax-inclusive price.
 
-    Both inputs are fixed-size dimensions (clubs, catalogue), so their product
-    is bounded and computed with both sides broadcast.
+    Every displayed club carries the whole catalogue. Both are fixed-size
+    dimensions: the displayed clubs' ids (checked to fit) are read once and
+    each product row fans out to them, so no join of two tables is needed.
     """
     t = Tables.of(spark, path, tables)
-    clubs = t.dim("club").where(F.col("display")).select("club_id")
+    club_ids = [r[0] for r in t.dim("club").where(F.col("display")).select("club_id").orderBy("club_id").collect()]
     products = t.dim("product").select("product_id", F.trim("description").alias("description"), "list_price", "tax_pct")
-    return clubs.crossJoin(products).select(
+    clubs = F.array(*[F.lit(c).cast("bigint") for c in club_ids]) if club_ids else F.array().cast("array<bigint>")
+    return products.select(F.explode(clubs).alias("club_id"), "*").select(
         "club_id", "product_id", "description", money(F.col("list_price")).alias("price"), "tax_pct",
         money(F.col("list_price") * (F.lit(1) + F.col("tax_pct"))).alias("price_with_tax"),
     )
