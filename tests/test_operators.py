@@ -129,14 +129,13 @@ def test_capped_running_collection_matches_loop(spark):
         cap = D(rng.choice([0, 50, 120, 500]))
         for k in range(rng.randint(1, 6)):
             rows.append((acct, k, D(rng.choice([-10, 0, 20, 45, 80, 300])), cap))
-    df = spark.createDataFrame(rows, "acct long, k long, amount decimal(19,4), cap decimal(19,4)")
-    got = {
-        (r["acct"], r["k"]): r["c"]
-        for r in df.select("acct", "k", capped_running_collection(df, ["acct"], [F.col("k")], "amount", "cap").alias("c")).collect()
-    }
+    rows = [(a, k, dt.datetime(2026, 5, 2) + dt.timedelta(hours=7 * k), amount, cap) for a, k, amount, cap in rows]
+    df = spark.createDataFrame(rows, "acct long, k long, post_ts timestamp_ntz, amount decimal(19,4), cap decimal(19,4)")
+    out = capped_running_collection(df, ["acct"], [F.col("post_ts"), F.col("k")], "amount", "cap")
+    got = {(r["acct"], r["k"]): r["collected"] for r in out.collect()}
     for acct in range(100):
         collected = D(0)
-        for a, k, amount, cap in sorted(r for r in rows if r[0] == acct):
+        for a, k, _, amount, cap in sorted(r for r in rows if r[0] == acct):
             take = max(D(0), min(amount, cap - collected))
             collected += take
             assert got[(acct, k)] == take

@@ -82,21 +82,33 @@ def allocate_newest_first(
 
 
 def capped_running_collection(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amount_col: str, cap_col: str
-) -> Column:
-    """Part of each row's amount collected against a per-group cap, in ``order``.
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amount_col: str, cap_col: str, ts_col: str = "post_ts"
+) -> DataFrame:
+    """``rows`` with ``collected``: the part of each row's amount collected against a per-group cap, in ``order``.
 
     Sequentially, a row collects ``max(0, min(amount, cap - collected so far))``.
     By induction the collected total after a row equals
     ``min(cap, running sum of positive amounts)``, so the row's share is the
-    difference of two running sums: no cursor, one window.
+    difference of two running sums: no cursor. ``order`` must sort by
+    ``ts_col`` first. The running sum is split by day, so no task holds more
+    than one group's rows of one day: each day's positive total is aggregated,
+    a window over the group's days carries the sum of earlier days, and the row
+    window runs inside each group and day.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    pos = F.greatest(F.col(amount_col), zero())
-    upto = F.sum(pos).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = F.coalesce(F.sum(pos).over(w.rowsBetween(Window.unboundedPreceding, -1)), zero())
+    keys = list(keys)
+    dated = rows.withColumn("_day", F.to_date(ts_col)).withColumn("_pos", F.greatest(F.col(amount_col), zero()))
+    day_keys = [*keys, "_day"]
+    days = dated.groupBy(*day_keys).agg(F.sum("_pos").alias("_day_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*day_keys, F.coalesce(F.sum("_day_sum").over(earlier), zero()).alias("_base"))
+    in_day = Window.partitionBy(*day_keys).orderBy(*order)
+    upto = F.sum("_pos").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.coalesce(F.sum("_pos").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), zero())
     cap = F.greatest(F.col(cap_col), zero())
-    return F.least(cap, upto) - F.least(cap, before)
+    out = dated.join(carried, day_keys).withColumn("_upto", F.col("_base") + upto).withColumn("_before", F.col("_base") + before)
+    return out.withColumn(
+        "collected", F.least(cap, F.col("_upto")) - F.least(cap, F.col("_before"))
+    ).drop("_day", "_pos", "_base", "_upto", "_before")
 
 
 def debounce(rows: DataFrame, key: str, ts_col: str, id_col: str, minutes: int) -> DataFrame:

@@ -252,12 +252,21 @@ def corporate_compensation(spark: SparkSession, path: str, as_of="2026-06-01", *
         "membership_id", F.col("_t.member_id").alias("member_id")
     )
     base = acc.select("membership_id", "company_id", "dues_price", F.to_date("created_ts").alias("_c"))
-    gap = F.array_min(F.transform("_days", lambda x: F.abs(F.datediff(x["_d"], F.col("_c")))))
-    nearest = F.array_max(
-        F.transform(F.filter("_days", lambda x: F.abs(F.datediff(x["_d"], F.col("_c"))) == F.col("_gap")), lambda x: x["discount"])
-    )
-    chosen = base.join(calendar, "company_id").withColumn("_gap", gap).select(
-        "membership_id", "company_id", "dues_price", nearest.alias("discount")
+    # One pass over the days: keep the smallest gap and the largest discount among the days at that gap.
+    start = F.struct(F.lit(None).cast("int").alias("gap"), F.lit(None).cast(disc.schema["discount"].dataType).alias("discount"))
+
+    def step(acc, x):
+        g = F.abs(F.datediff(x["_d"], F.col("_c")))
+        closer = acc["gap"].isNull() | (g < acc["gap"])
+        return (
+            F.when(closer, F.struct(g.alias("gap"), x["discount"].alias("discount")))
+            .when(g == acc["gap"], F.struct(acc["gap"].alias("gap"), F.greatest(acc["discount"], x["discount"]).alias("discount")))
+            .otherwise(acc)
+        )
+
+    nearest = F.aggregate("_days", start, step)
+    chosen = base.join(calendar, "company_id").select(
+        "membership_id", "company_id", "dues_price", nearest["discount"].alias("discount")
     )
     return chosen.join(top, "membership_id", "left").select(
         "membership_id", "company_id", "member_id", "dues_price", money(F.col("discount")).alias("discount"),

@@ -218,11 +218,9 @@ def collections_waterfall(spark: SparkSession, path: str, month=MONTH, *, tables
     collected = capped_running_collection(
         payments.join(opening, "membership_id"), ["membership_id"], [F.col("post_ts"), F.col("tran_id")], "paid", "opening"
     )
-    return (
-        payments.join(opening, "membership_id")
-        .select("membership_id", "tran_id", channel.alias("channel"), money(collected).alias("collected"))
-        .where(F.col("collected") > 0)
-    )
+    return collected.select(
+        "membership_id", "tran_id", channel.alias("channel"), money(F.col("collected")).alias("collected")
+    ).where(F.col("collected") > 0)
 
 
 def collections_by_category(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *, tables=None) -> DataFrame:
