@@ -121,8 +121,8 @@ def test_checkin_ingest_quarantines_and_never_writes_twice(spark, odd_dir, scrat
     assert published.count() == published.select("checkin_id").distinct().count()
     expected = loads.checkin_ingest_query(spark, odd_dir)
     assert published.count() == expected.count()
-    bad = {r["checkin_id"]: r["reason"] for r in spark.read.parquet(quarantine).collect()}
-    assert bad == {-1: "unknown_member", -2: "checkout_before_checkin", -3: "time_out_of_range"}
+    bad = sorted((r["checkin_id"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
+    assert bad == [(-3, "time_out_of_range"), (-2, "checkout_before_checkin"), (-1, "unknown_member")]
 
 
 def test_stream_restart_counts_each_visit_once(spark, medium_dir, scratch):

@@ -414,6 +414,13 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, member: DataFrame, club
             seen = published.join(F.broadcast(days), "visit_date", "left_semi").select("checkin_id")
             good = good.join(seen, "checkin_id", "left_anti")
         good.write.mode("append").partitionBy("visit_date").parquet(clean_root)
+        try:
+            held = spark.read.schema(bad.schema).parquet(quarantine_root).select("checkin_id", "reason")
+        except Exception:
+            held = None
+        if held is not None:
+            # Bad rows are few; a rerun must not quarantine the same row twice either.
+            bad = bad.join(held, ["checkin_id", "reason"], "left_anti")
         bad.write.mode("append").parquet(quarantine_root)
     finally:
         classified.unpersist()
