@@ -220,3 +220,16 @@ def test_membership_sync_load_writes_a_new_snapshot(spark, medium_dir, scratch):
     assert path != first and next_cursor < dt.datetime(2027, 1, 1)
     again, _ = loads.membership_change_sync_load(spark, medium_dir, scratch, path, next_cursor)
     assert spark.read.parquet(again).count() == spark.read.parquet(path).count()
+
+
+def test_revenue_report_from_the_stored_fact_equals_the_live_one(spark, medium_dir, scratch):
+    from turnstile.plans import revenue
+
+    fact = loads.revenue_summary_load(spark, medium_dir, scratch, "2026-06-01")
+    kwargs = dict(club_ids=None, department_ids=None, start="2026-02-10", end="2026-05-20")
+    stored = revenue.revenue_report(spark, medium_dir, fact_path=fact, **kwargs)
+    live = revenue.revenue_report(spark, medium_dir, **kwargs)
+    assert stored.count() > 0 and _rows(stored) == _rows(live)
+    assert "post_month" in stored._jdf.queryExecution().executedPlan().toString()
+    outside = revenue.revenue_report(spark, medium_dir, fact_path=fact, club_ids=None, department_ids=None, start="2025-01-01", end="2025-03-01")
+    assert _rows(outside) == _rows(revenue.revenue_report(spark, medium_dir, start="2025-01-01", end="2025-03-01"))

@@ -492,13 +492,31 @@ def top_member_spend(spark: SparkSession, path: str, start=START, end=END, n: in
 
 
 def revenue_report(
-    spark: SparkSession, path: str, club_ids=None, department_ids=None, start=START, end=END, *, tables=None
+    spark: SparkSession, path: str, club_ids=None, department_ids=None, start=START, end=END, *, fact_path: str | None = None,
+    tables=None,
 ) -> DataFrame:
-    """Revenue lines of selected clubs and departments in a period, in local currency and USD."""
+    """Revenue lines of selected clubs and departments in a period, in local currency and USD.
+
+    With ``fact_path`` (a snapshot written by the revenue-summary load) and a
+    period inside the months it holds, the lines are read from the stored fact,
+    pruned to the period's month partitions; otherwise they are computed from
+    the transactions. Both give the same lines.
+    """
     t = Tables.of(spark, path, tables)
     product = t.dim("product").select("product_id", "department_id")
     club = t.dim("club").select(F.col("club_id").alias("posting_club_id"), "plan_usd_rate")
-    fact = revenue_fact(t, start, end)
+    fact = None
+    if fact_path is not None:
+        stored = spark.read.parquet(fact_path)
+        months = stored.agg(F.min("post_month"), F.max("post_month")).first()
+        first, last = to_date(month_start(start)), to_date(month_start(add_months(end, 0) - dt.timedelta(microseconds=1)))
+        if months[0] is not None and months[0] <= first and last <= months[1]:
+            fact = stored.where(
+                (F.col("post_month") >= F.lit(first)) & (F.col("post_month") <= F.lit(last))
+                & (F.col("post_ts") >= ts_lit(start)) & (F.col("post_ts") < ts_lit(end))
+            )
+    if fact is None:
+        fact = revenue_fact(t, start, end)
     fact = filter_selection(fact, "posting_club_id", club_ids)
     lines = filter_selection(fact.join(product, "product_id", "left"), "department_id", department_ids)
     return lines.join(club, "posting_club_id", "left").select(
