@@ -11,9 +11,9 @@ import pytest
 
 from tests.sqlcheck import compare, duck
 from turnstile.catalog import reports
-from turnstile.plans.sql import oracle_queries
+from turnstile.plans.sql import report_statements
 
-STATEMENTS = oracle_queries()
+STATEMENTS = report_statements()
 CATALOG = reports()
 CHECKED = sorted(name for name in STATEMENTS if name in CATALOG)
 

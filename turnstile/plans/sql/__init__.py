@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def report_statements() -> dict[str, str]:
     """Report name -> SQL text for every ``.sql`` file in this folder."""
     out = {}
     for entry in resources.files(__name__).iterdir():
