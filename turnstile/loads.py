@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -403,21 +404,26 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, member: DataFrame, club
         bad = classified.where(F.col("reason").isNotNull())
         good = classified.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["checkin_id"])
         good = good.withColumn("visit_date", F.to_date("checkin_ts"))
-        try:
-            published = spark.read.schema(good.schema).parquet(clean_root)
-        except Exception:
-            published = None
+        # Replays land on their original day, so only the published folders of
+        # the batch's days are read: a glob over those days lists just them,
+        # however long the table's history is. A batch spans few days.
+        days = sorted(r[0].isoformat() for r in good.select("visit_date").distinct().collect())
+        published = None
+        if days:
+            try:
+                published = (
+                    spark.read.schema(good.schema).option("basePath", clean_root)
+                    .parquet(f"{clean_root.rstrip('/')}/visit_date={{{','.join(days)}}}")
+                )
+            except AnalysisException:
+                published = None  # none of the batch's days is published yet
         if published is not None:
-            # Replays land on their original day: compare with the published
-            # rows of the batch's days only (partition pruning on visit_date).
-            days = good.select("visit_date").distinct()
-            seen = published.join(F.broadcast(days), "visit_date", "left_semi").select("checkin_id")
-            good = good.join(seen, "checkin_id", "left_anti")
+            good = good.join(published.select("checkin_id"), "checkin_id", "left_anti")
         good.write.mode("append").partitionBy("visit_date").parquet(clean_root)
         try:
             held = spark.read.schema(bad.schema).parquet(quarantine_root).select("checkin_id", "reason")
-        except Exception:
-            held = None
+        except AnalysisException:
+            held = None  # nothing quarantined yet
         if held is not None:
             # Bad rows are few; a rerun must not quarantine the same row twice either.
             bad = bad.join(held, ["checkin_id", "reason"], "left_anti")
