@@ -16,3 +16,9 @@ def test_plan_stays_in_the_jvm(spark, small_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, f"{name}: {found}"
+
+
+@pytest.mark.parametrize("name", sorted(CATALOG))
+def test_free_text_comment_is_never_read(spark, small_dir, name):
+    plan = CATALOG[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "comment:" not in plan and "comment#" not in plan, name
