@@ -13,6 +13,11 @@ from turnstile.catalog import reports
 from turnstile.session import build_session
 
 
+def summary(fn) -> str:
+    """First line of a report function's docstring."""
+    return (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="turnstile")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -26,8 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     catalog = reports()
     if args.command == "list":
-        for name in catalog:
-            print(name)
+        for name, fn in catalog.items():
+            print(f"{name:36s} {summary(fn)}")
         return 0
     if args.report not in catalog:
         print(f"unknown report {args.report!r}; see 'python -m turnstile list'", file=sys.stderr)

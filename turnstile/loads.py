@@ -52,6 +52,7 @@ def revenue_summary_load(spark: SparkSession, path: str, root: str, as_of=revenu
 
 
 def gl_posting_detail_load_query(spark: SparkSession, path: str, month=revenue.MONTH, *, tables=None) -> DataFrame:
+    """A month's ledger lines from closed drawers: a gross line per item and a contra line per discount."""
     return revenue.gl_posting_detail(spark, path, month, tables=tables)
 
 
@@ -250,6 +251,7 @@ def validate_open_items(written: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def daily_sales_summary_load_query(spark: SparkSession, path: str, as_of=membership.AS_OF, *, tables=None) -> DataFrame:
+    """Month-to-date new accounts, enrolment-fee sales, joins without a fee and expirations per club."""
     return membership.daily_sales_summary(spark, path, as_of, tables=tables)
 
 
@@ -303,6 +305,7 @@ def membership_change_sync_load(
 
 
 def draft_summary_export_query(spark: SparkSession, path: str, start=billing.START, end=billing.END, *, tables=None) -> DataFrame:
+    """Electronic drafts counted and summed by day, region and tender: all, approved and returned."""
     return billing.draft_summary(spark, path, start, end, tables=tables)
 
 
@@ -313,6 +316,7 @@ def draft_summary_export(spark: SparkSession, path: str, root: str, start=billin
 
 
 def program_participation_load_query(spark: SparkSession, path: str, month=partners.MONTH, *, tables=None) -> DataFrame:
+    """Partner-programme enrolments active on the month's first day with club access, per programme and home club."""
     return partners.program_participation_report(spark, path, month, tables=tables)
 
 
@@ -323,6 +327,7 @@ def program_participation_load(spark: SparkSession, path: str, root: str, month=
 
 
 def reimbursement_qualification_export_query(spark: SparkSession, path: str, month=partners.MONTH, *, tables=None) -> DataFrame:
+    """The month's qualifying adult per account for the partner reimbursement export."""
     return partners.reimbursement_qualification_report(spark, path, month, tables=tables)
 
 
