@@ -147,8 +147,9 @@ def commission_schema() -> T.StructType:
 
 def commission_sales_load_query(spark: SparkSession, path: str, as_of=revenue.AS_OF, *, tables=None) -> DataFrame:
     """Commissionable sales as a full build: one row per item and distinct commissioned employee."""
-    rows, _ = commission_sales_delta(spark, path, None, as_of, tables=tables)
-    return rows
+    t = Tables.of(spark, path, tables)
+    trans = t.tran.where(F.col("post_ts") < ts_lit(as_of)).select("tran_id", "tran_type_id", "tran_voided_id", "post_ts")
+    return commission_rows(t, trans).select(*COMMISSION_COLUMNS)
 
 
 def commission_sales_load(
