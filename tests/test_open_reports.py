@@ -63,3 +63,26 @@ def test_interest_profile_shares_are_consistent(spark, medium_dir):
             by_club[r["club_id"]] = max(by_club[r["club_id"]], r["members"])
     profiled = {r["club_id"]: r["members"] for r in clubs}
     assert all(by_club[c] <= profiled.get(c, 0) for c in by_club)
+
+
+def test_clock_check_matches_zone_rules(spark, medium_dir):
+    from zoneinfo import ZoneInfo
+
+    from turnstile.plans import quality
+
+    got = {(r["checkin_id"], r["problem"]) for r in quality.checkin_clock_check(spark, medium_dir).collect()}
+    t = Tables(spark, medium_dir)
+    clubs = {r["club_id"]: r["time_zone"] for r in t.club.collect()}
+    expected = set()
+    for r in t.checkins.collect():
+        region, std, dst = quality.CLUB_TIME_ZONES[clubs[r["club_id"]]]
+        local = r["utc_ts"].replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(region))
+        label = std if local.utcoffset() == dt.timedelta(minutes=quality.ZONE_LABEL_OFFSETS[std]) else dst
+        if r["zone"] is None:
+            expected.add((r["checkin_id"], "missing_zone"))
+            continue
+        if r["zone"] != label:
+            expected.add((r["checkin_id"], "wrong_zone_label"))
+        if r["checkin_ts"] != r["utc_ts"] + dt.timedelta(minutes=quality.ZONE_LABEL_OFFSETS[r["zone"]]):
+            expected.add((r["checkin_id"], "local_time_mismatch"))
+    assert got == expected and expected

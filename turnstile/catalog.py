@@ -138,6 +138,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         # Data quality
         "integrity_checks": quality.integrity_checks,
         "transaction_feed_check": quality.transaction_feed_check,
+        "checkin_clock_check": quality.checkin_clock_check,
         "current_employee_record": quality.current_employee_record,
         "churn_risk": risk.churn_risk,
     }

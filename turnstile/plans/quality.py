@@ -159,3 +159,54 @@ def current_employee_record(spark: SparkSession, path: str, *, tables=None) -> D
         "employee_id", F.col("_l.club_id").alias("club_id"), F.col("_l.role").alias("role"), "first_seen",
         F.col("_l.ts").alias("last_seen"), "records",
     )
+
+
+# Club time zones as the check-in feed names them, with the region whose rules
+# decide daylight saving, and the UTC offset in minutes of each zone label.
+CLUB_TIME_ZONES = {
+    "EST": ("America/New_York", "EST", "EDT"),
+    "CST": ("America/Chicago", "CST", "CDT"),
+    "MST": ("America/Denver", "MST", "MDT"),
+    "PST": ("America/Los_Angeles", "PST", "PDT"),
+    "AKST": ("America/Anchorage", "AKST", "AKDT"),
+}
+ZONE_LABEL_OFFSETS = {
+    "EST": -300, "EDT": -240, "CST": -360, "CDT": -300, "MST": -420, "MDT": -360,
+    "PST": -480, "PDT": -420, "AKST": -540, "AKDT": -480,
+}
+
+
+def checkin_clock_check(spark: SparkSession, path: str, *, tables=None) -> DataFrame:
+    """Check-ins whose zone label or local time disagrees with their UTC time and the club's time zone.
+
+    The club's region converts each UTC time to the true local time (daylight
+    saving included), which names the label in force. Problems, one row each:
+    ``missing_zone`` (no label), ``wrong_zone_label`` (a label other than the
+    one in force, e.g. standard time in summer) and ``local_time_mismatch``
+    (the recorded local time is not the UTC time shifted by its own label).
+    Replayed rows count once. Row-wise work plus a broadcast of the club table.
+    """
+    t = Tables.of(spark, path, tables)
+    zones = spark.createDataFrame(
+        [(tz, region, std, dst, ZONE_LABEL_OFFSETS[std]) for tz, (region, std, dst) in CLUB_TIME_ZONES.items()],
+        "time_zone string, region string, standard string, daylight string, standard_offset int",
+    )
+    labels = F.create_map(*[x for k, v in ZONE_LABEL_OFFSETS.items() for x in (F.lit(k), F.lit(v))])
+    clubs = F.broadcast(t.dim("club").select("club_id", "time_zone").join(F.broadcast(zones), "time_zone", "left"))
+    rows = t.checkins.select("checkin_id", "club_id", "checkin_ts", "utc_ts", "zone").join(clubs, "club_id", "left")
+    local = F.convert_timezone(F.lit("UTC"), F.col("region"), F.col("utc_ts"))
+    in_force = F.when(
+        F.timestamp_diff("MINUTE", F.col("utc_ts"), local) == F.col("standard_offset"), F.col("standard")
+    ).otherwise(F.col("daylight"))
+    label_offset = labels[F.col("zone")]
+    shifted = F.timestamp_add("MINUTE", label_offset, F.col("utc_ts"))
+    problems = F.array(
+        F.when(F.col("zone").isNull(), F.lit("missing_zone")),
+        F.when(F.col("zone").isNotNull() & F.col("region").isNotNull() & (F.col("zone") != F.col("expected_zone")), F.lit("wrong_zone_label")),
+        F.when(label_offset.isNotNull() & (F.col("checkin_ts") != shifted), F.lit("local_time_mismatch")),
+    )
+    return (
+        rows.withColumn("expected_zone", in_force)
+        .select("checkin_id", "club_id", "zone", "expected_zone", "checkin_ts", "utc_ts", F.explode(problems).alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
