@@ -140,3 +140,15 @@ def test_reimbursement_example(spark):
     )
     got = [(r["member_id"], r["visits"], r["program_id"]) for r in partners.reimbursement_qualification_report(spark, None, "2026-05-01", tables=t).collect()]
     assert got == [(1, 8, 4)]
+
+
+def test_product_balance_without_charges_gives_one_row(spark):
+    # Made-up account: no charges in the window, nothing owed on dues, 35 owed on products.
+    t = tables(
+        spark, club=CLUB, product=PRODUCT, tran=[], tran_item=[], drawer=[],
+        membership=[{"membership_id": 1, "club_id": 1, "type_id": 1, "status_id": 2, "advisor_id": 9, "created_ts": DAY,
+                     "activation_ts": DAY, "dues_price": D("50"), "dues_balance": D("0"), "product_balance": D("35"),
+                     "modified_utc_ts": DAY}],
+    )
+    rows = [(r["category"], r["item_id"], r["amount"]) for r in receivables.open_item_allocation(spark, None, DAY, tables=t).collect()]
+    assert rows == [("products", None, D("35"))]
