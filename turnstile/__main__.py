@@ -1,7 +1,11 @@
 """Command line: list the reports or run one over a data folder.
 
     python -m turnstile list
-    python -m turnstile run REPORT DATA_FOLDER [--show N] [--out FOLDER]
+    python -m turnstile run REPORT DATA_FOLDER [--param NAME=VALUE ...] [--show N] [--out FOLDER]
+
+Parameters are passed to the report function by name: dates and times as ISO
+text (``--param as_of=2026-06-01``), numbers as numbers, lists of ids as
+comma-separated numbers (``--param club_ids=151,160``).
 """
 
 from __future__ import annotations
@@ -18,6 +22,20 @@ def summary(fn) -> str:
     return (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
 
 
+def parse_params(pairs: list[str]) -> dict:
+    """``NAME=VALUE`` pairs to keyword arguments: integers, comma-separated integer lists, or text."""
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if "," in value and all(v.strip().lstrip("-").isdigit() for v in value.split(",")):
+            out[name] = [int(v) for v in value.split(",")]
+        elif value.lstrip("-").isdigit():
+            out[name] = int(value)
+        else:
+            out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="turnstile")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -28,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet into this new folder")
     run.add_argument("--master", default="local[*]")
+    run.add_argument("--param", action="append", default=[], help="report parameter NAME=VALUE (repeatable)")
     args = parser.parse_args(argv)
     catalog = reports()
     if args.command == "list":
@@ -38,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown report {args.report!r}; see 'python -m turnstile list'", file=sys.stderr)
         return 2
     spark = build_session(args.master)
-    df = catalog[args.report](spark, args.data)
+    df = catalog[args.report](spark, args.data, **parse_params(args.param))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
