@@ -152,3 +152,58 @@ def test_product_balance_without_charges_gives_one_row(spark):
     )
     rows = [(r["category"], r["item_id"], r["amount"]) for r in receivables.open_item_allocation(spark, None, DAY, tables=t).collect()]
     assert rows == [("products", None, D("35"))]
+
+
+MEMBERSHIP = [{"membership_id": 1, "club_id": 1, "type_id": 1, "status_id": 2, "advisor_id": 9,
+               "created_ts": dt.datetime(2026, 3, 1), "activation_ts": dt.datetime(2026, 3, 1), "dues_price": D("50"),
+               "dues_balance": D("0"), "product_balance": D("0"), "modified_utc_ts": DAY}]
+
+
+def _sale(tran_id, when, items, tran_type=3):
+    tran = {"tran_id": tran_id, "club_id": 1, "membership_id": 1, "member_id": 11, "drawer_activity_id": 5,
+            "tran_type_id": tran_type, "reason_id": 1, "employee_id": 3, "post_ts": when, "post_utc_ts": when,
+            "modified_utc_ts": when, "payment_type_id": 4, "amount": sum(i["amount"] for i in items)}
+    return tran, [{**i, "tran_id": tran_id, "tax": D("0")} for i in items]
+
+
+def test_commission_shares_and_the_advisor_rule(spark):
+    fee = dict(PRODUCT[0], product_id=8, category="enrollment_fee", gl_account="4020-0")
+    t1, i1 = _sale(1, dt.datetime(2026, 3, 10), [{"item_id": 1, "product_id": 7, "quantity": 1, "amount": D("100"),
+                                                  "commission_employee_ids": [21, 22, 23, 22]}])
+    t2, i2 = _sale(2, dt.datetime(2026, 3, 3), [{"item_id": 2, "product_id": 8, "quantity": 1, "amount": D("60"),
+                                                 "commission_employee_ids": [21, 22]}])
+    t = tables(spark, club=CLUB, product=PRODUCT + [fee], tran=[t1, t2], tran_item=i1 + i2, membership=MEMBERSHIP)
+    got = sorted((r["item_id"], r["employee_id"], r["share"], r["quantity_share"])
+                 for r in revenue.commission_split(spark, None, "2026-01-01", "2026-07-01", tables=t).collect())
+    third = D("33.3333")
+    q = D("0.3333")
+    assert got == [(1, 21, third, q), (1, 22, third, q), (1, 23, third, q), (2, 9, D("60"), D("1"))]
+
+
+def test_deferred_recognition_over_four_months(spark):
+    deferred = dict(PRODUCT[0], product_id=9, category="package", gl_account="2410-0", is_package=True, recognition_months=4)
+    tr, it = _sale(1, dt.datetime(2026, 3, 15), [{"item_id": 1, "product_id": 9, "quantity": 1, "amount": D("1000")}])
+    t = tables(spark, club=CLUB, product=PRODUCT + [deferred], tran=[tr], tran_item=it, membership=MEMBERSHIP)
+    by_month = {}
+    for month in ("2026-02-01", "2026-03-01", "2026-04-01", "2026-06-01", "2026-07-01"):
+        rows = revenue.deferred_revenue_allocation(spark, None, month, tables=t).collect()
+        by_month[month] = [(r["recognised"], r["current_sales"], r["prior_sales_recognised"]) for r in rows]
+    assert by_month["2026-02-01"] == []
+    assert by_month["2026-03-01"] == [(D("250"), D("1000"), D("0"))]
+    assert by_month["2026-04-01"] == [(D("250"), D("0"), D("250"))]
+    assert by_month["2026-06-01"] == [(D("250"), D("0"), D("250"))]
+    assert by_month["2026-07-01"] == []
+    journal = {(r["gl_account"], r["debit"], r["credit"]) for r in revenue.deferred_revenue_journal(spark, None, "2026-04-01", tables=t).collect()}
+    assert journal == {("2410-0", D("250"), D("0")), ("4410-0", D("0"), D("250"))}
+
+
+def test_junior_proration(spark):
+    from turnstile.plans import billing
+
+    junior = dict(PRODUCT[0], product_id=6, category="junior_dues", list_price=D("31.00"), tax_pct=D("0.0700"))
+    member = [{"member_id": 11, "membership_id": 1, "member_type_id": 4, "first_name": "A", "last_name": "B",
+               "join_date": dt.date(2025, 5, 20), "active": True}]
+    t = tables(spark, club=CLUB, product=PRODUCT + [junior], member=member, membership=MEMBERSHIP)
+    row = billing.junior_dues_proration(spark, None, "2025-05-01", tables=t).collect()
+    # May has 31 days; joining on the 20th leaves 12 days including the join day.
+    assert [(r["prorated"], r["tax"]) for r in row] == [(D("12.0000"), D("0.8400"))]
