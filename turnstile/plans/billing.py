@@ -320,7 +320,7 @@ def junior_dues_proration(spark: SparkSession, path: str, month="2025-04-01", *,
         .select("member_id", "membership_id", "join_date")
     )
     remaining = F.lit(days_in_month) - F.dayofmonth("join_date") + 1
-    prorated = money(price / F.lit(days_in_month) * remaining)
+    prorated = money(price * remaining / F.lit(days_in_month))
     return juniors.select(
         "member_id", "membership_id", "join_date", prorated.alias("prorated"), money(prorated * tax_pct).alias("tax")
     )
