@@ -209,3 +209,21 @@ def test_debounce_bursts_over_midnight_and_long_days(spark):
     for member in (1, 2):
         times = sorted(t for _, m, t in rows if m == member)
         assert sorted(got[member]) == _debounce_loop(times, 5)
+
+
+def test_filter_like_is_case_insensitive_and_ignores_blanks(spark):
+    from turnstile.operators.relational import filter_like
+
+    df = spark.createDataFrame([(1, " Personal Training"), (2, "PILATES "), (3, "Cafe"), (4, None)], "id long, d string")
+    assert sorted(r[0] for r in filter_like(df, "d", ["personal%", "pilates"]).collect()) == [1, 2]
+    assert sorted(r[0] for r in filter_like(df, "d", None, exclude=["caf_"]).collect()) == [1, 2, 4]
+
+
+def test_revenue_report_by_department_name(spark, medium_dir):
+    from turnstile.plans import revenue
+
+    by_name = revenue.revenue_report(spark, medium_dir, department_names=["personal training"])
+    ids = {r[0] for r in by_name.select("department_id").distinct().collect()}
+    assert len(ids) == 1
+    by_id = revenue.revenue_report(spark, medium_dir, department_ids=sorted(ids))
+    assert by_name.count() == by_id.count() > 0

@@ -16,6 +16,24 @@ def filter_selection(df: DataFrame, col: str, values: Iterable | None) -> DataFr
     return df.where(F.col(col).isin(values))
 
 
+def filter_like(df: DataFrame, col: str, patterns: Iterable[str] | None, exclude: Iterable[str] | None = None) -> DataFrame:
+    """Rows whose ``col`` matches any of ``patterns`` and none of ``exclude``, case-insensitively.
+
+    Patterns use SQL ``LIKE`` wildcards (``%``, ``_``); surrounding blanks in
+    the column are ignored. ``None`` adds no condition.
+    """
+    value = F.trim(F.col(col))
+    if patterns is not None:
+        patterns = list(patterns)
+        cond = F.lit(False)
+        for p in patterns:
+            cond = cond | value.ilike(p)
+        df = df.where(cond)
+    for p in list(exclude or []):
+        df = df.where(~F.coalesce(value.ilike(p), F.lit(False)))
+    return df
+
+
 def active_at(start: Column, end: Column, at: Column) -> Column:
     """Interval ``[start, end)`` covers ``at``; a NULL end is open."""
     return (start <= at) & (end.isNull() | (end > at))

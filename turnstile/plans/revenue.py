@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnstile import codes
 from turnstile.functions.dates import add_months, days_between, month_bounds, month_start, pay_period, to_date, ts_lit
 from turnstile.functions.money import zero, money, money_sum, nz
-from turnstile.operators.relational import filter_selection, top_n_per_group
+from turnstile.operators.relational import filter_like, filter_selection, top_n_per_group
 from turnstile.sources.tables import Tables
 
 START = "2025-01-01"
@@ -491,18 +491,33 @@ def top_member_spend(spark: SparkSession, path: str, start=START, end=END, n: in
     return ranked.select("department_id", "member_id", "spend", "quantity", F.col("rank").cast("int").alias("rank"))
 
 
+def departments_matching(t: Tables, names) -> list[int]:
+    """Department ids whose name matches any of ``names`` (case-insensitive ``LIKE`` patterns).
+
+    Read from the fixed-size product catalogue, so the ids can be used as a
+    plain selection on the fact.
+    """
+    rows = filter_like(t.dim("product").select("department_id", "department"), "department", names)
+    return sorted({r[0] for r in rows.select("department_id").distinct().collect()})
+
+
 def revenue_report(
     spark: SparkSession, path: str, club_ids=None, department_ids=None, start=START, end=END, *, fact_path: str | None = None,
-    tables=None,
+    department_names=None, tables=None,
 ) -> DataFrame:
     """Revenue lines of selected clubs and departments in a period, in local currency and USD.
 
+    Departments are chosen by id, by name (``department_names``: case-insensitive
+    ``LIKE`` patterns such as ``"personal%"``) or both; ``None`` means all.
     With ``fact_path`` (a snapshot written by the revenue-summary load) and a
     period inside the months it holds, the lines are read from the stored fact,
     pruned to the period's month partitions; otherwise they are computed from
     the transactions. Both give the same lines.
     """
     t = Tables.of(spark, path, tables)
+    if department_names is not None:
+        named = departments_matching(t, department_names)
+        department_ids = named if department_ids is None else sorted(set(named) & set(department_ids))
     product = t.dim("product").select("product_id", "department_id")
     club = t.dim("club").select(F.col("club_id").alias("posting_club_id"), "plan_usd_rate")
     fact = None
