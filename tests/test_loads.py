@@ -134,13 +134,20 @@ def test_stream_restart_counts_each_visit_once(spark, medium_dir, scratch):
     checkin_stream.start_club_day_stream(spark, feed, out, checkpoint, max_files_per_trigger=1).awaitTermination()
     os.rename(held, names[-1])
     pq.write_table(pq.read_table(names[0]), os.path.join(feed, "checkin-replayed.parquet"))
-    checkin_stream.start_club_day_stream(spark, feed, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    query = checkin_stream.start_club_day_stream(spark, feed, out, checkpoint, max_files_per_trigger=1)
+    query.awaitTermination()
     got = checkin_stream.club_day_totals(spark, out)
     ch = Tables(spark, medium_dir).checkin
     expected = ch.groupBy("club_id", F.to_date("checkin_ts").alias("visit_date")).agg(
         F.countDistinct("checkin_id").alias("visits"), F.countDistinct("member_id").alias("visitors")
     )
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+    last = checkin_stream.last_batch_id(query)
+    assert last >= 3
+    state = checkin_stream.compact_club_day_state(spark, out, os.path.join(scratch, "state"), 1)
+    assert _rows(checkin_stream.club_day_totals(spark, out, state, last).select(*expected.columns)) == _rows(expected)
+    state = checkin_stream.compact_club_day_state(spark, out, os.path.join(scratch, "state"), last, state)
+    assert _rows(checkin_stream.club_day_totals(spark, out, state, last).select(*expected.columns)) == _rows(expected)
 
 
 def test_reimbursement_export_numbers_after_the_maximum(spark, medium_dir, scratch):
