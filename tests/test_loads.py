@@ -156,6 +156,9 @@ def test_reimbursement_export_numbers_after_the_maximum(spark, medium_dir, scrat
     table = spark.read.parquet(second)
     ids = sorted(r[0] for r in table.select("export_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+    for month in ("2026-04-01", "2026-05-01"):
+        rows = sorted((r["export_id"], r["membership_id"]) for r in table.where(F.col("month") == F.lit(dt.date.fromisoformat(month))).collect())
+        assert [m for _, m in rows] == sorted(m for _, m in rows)
     may = partners.reimbursement_qualification_report(spark, medium_dir, "2026-05-01").count()
     assert spark.read.option("header", True).option("sep", "|").csv(file_path).count() == may
 
@@ -240,3 +243,13 @@ def test_revenue_report_from_the_stored_fact_equals_the_live_one(spark, medium_d
     assert "post_month" in stored._jdf.queryExecution().executedPlan().toString()
     outside = revenue.revenue_report(spark, medium_dir, fact_path=fact, club_ids=None, department_ids=None, start="2025-01-01", end="2025-03-01")
     assert _rows(outside) == _rows(revenue.revenue_report(spark, medium_dir, start="2025-01-01", end="2025-03-01"))
+
+
+def test_numbering_is_consecutive_in_key_order_across_partitions(spark):
+    import random
+
+    keys = list(range(1000))
+    random.Random(2).shuffle(keys)
+    df = spark.createDataFrame([(k, f"row {k}") for k in keys], "membership_id long, v string").repartition(7)
+    got = sorted((r["export_id"], r["membership_id"]) for r in loads.number_after(df, 41, ["membership_id"]).collect())
+    assert got == [(42 + k, k) for k in range(1000)]

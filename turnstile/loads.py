@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from turnstile import codes
 from turnstile.functions.dates import to_date, to_datetime, ts_lit
 from turnstile.functions.money import money
 from turnstile.plans import billing, membership, partners, receivables, revenue
+from turnstile.session import work_dir
 from turnstile.sources.publish import write_delimited, write_snapshot
 from turnstile.sources.tables import SCHEMAS, Tables
 
@@ -335,14 +336,24 @@ def reimbursement_qualification_export_query(spark: SparkSession, path: str, mon
 def number_after(rows: DataFrame, start_after: int, order: list[str], name: str = "export_id") -> DataFrame:
     """Number rows 1, 2, ... after ``start_after`` in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned by ``order``; one small job counts the rows of
-    each partition, and each row's number is its partition's offset plus its
-    place inside the partition.
+    Rows are range-partitioned by ``order`` and checkpointed to the session's
+    checkpoint folder, which fixes the partitioning for what follows. One small
+    aggregate counts the rows of each partition (a row per partition reaches
+    the driver); a row's number is its partition's offset plus its place within
+    the partition. ``order`` must be unique.
     """
-    ordered = rows.orderBy(*order)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1 + start_after))
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField(name, T.LongType(), False)])
-    return rows.sparkSession.createDataFrame(indexed, schema)
+    spark = rows.sparkSession
+    work_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = rows.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy("_part").agg(F.count("*")).collect())
+    offsets, total = [], start_after
+    for part, n in counts:
+        offsets += [F.lit(part), F.lit(total)]
+        total += n
+    offset = F.create_map(*offsets) if offsets else F.create_map(F.lit(0), F.lit(start_after))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return ranged.withColumn(name, (offset[F.col("_part")] + F.row_number().over(within)).cast("long")).drop("_part")
 
 
 def reimbursement_qualification_export(
