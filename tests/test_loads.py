@@ -253,3 +253,10 @@ def test_numbering_is_consecutive_in_key_order_across_partitions(spark):
     df = spark.createDataFrame([(k, f"row {k}") for k in keys], "membership_id long, v string").repartition(7)
     got = sorted((r["export_id"], r["membership_id"]) for r in loads.number_after(df, 41, ["membership_id"]).collect())
     assert got == [(42 + k, k) for k in range(1000)]
+
+
+def test_daily_product_revenue_rerun_changes_nothing(spark, medium_dir, scratch):
+    first = loads.daily_product_revenue_load(spark, medium_dir, scratch, "2026-06-01")
+    again = loads.daily_product_revenue_load(spark, medium_dir, scratch, "2026-06-01", first, "2026-06-01")
+    a, b = spark.read.parquet(first), spark.read.parquet(again)
+    assert _rows(a.select(*sorted(a.columns))) == _rows(b.select(*sorted(b.columns)))
