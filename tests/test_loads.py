@@ -260,3 +260,14 @@ def test_daily_product_revenue_rerun_changes_nothing(spark, medium_dir, scratch)
     again = loads.daily_product_revenue_load(spark, medium_dir, scratch, "2026-06-01", first, "2026-06-01")
     a, b = spark.read.parquet(first), spark.read.parquet(again)
     assert _rows(a.select(*sorted(a.columns))) == _rows(b.select(*sorted(b.columns)))
+
+
+def test_reports_read_the_same_from_catalog_views(spark, small_dir):
+    from turnstile.plans import receivables, revenue
+    from turnstile.sources.tables import SCHEMAS
+
+    for name in SCHEMAS:
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).createOrReplaceTempView(name)
+    catalog = Tables.from_catalog(spark)
+    for report in (receivables.delinquent_aging, revenue.gl_journal):
+        assert _rows(report(spark, None, tables=catalog)) == _rows(report(spark, small_dir))

@@ -97,16 +97,36 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def read_catalog_table(spark: SparkSession, database: str | None, name: str) -> DataFrame:
+    """Read a catalog table (or view) and bring it to the declared schema: declared columns only, cast to their types.
+
+    Catalog tables keep their own layout, so tables bucketed by a join key
+    (``tran`` and ``tran_item`` by ``tran_id``) are joined without a shuffle.
+    """
+    df = spark.table(f"{database}.{name}" if database else name)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 class Tables:
-    """Lazy access to the source tables of one data folder, or to given frames."""
+    """Lazy access to the source tables of one data folder, a catalog database, or given frames."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, frames: Mapping[str, DataFrame] | None = None,
+        database: str | None = None, catalog: bool = False,
+    ):
         self.spark = spark
         self.path = path
+        self.database = database
+        self.catalog = catalog or database is not None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._given = set(self._frames)
         self._dim_ok: dict[str, bool] = {}
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Tables":
+        """Tables read from the session catalog (``database.name``, or plain names for the current database or views)."""
+        return cls(spark, None, database=database, catalog=True)
+
     @classmethod
     def of(cls, spark: SparkSession, path: str | None, tables: "Tables | Mapping[str, DataFrame] | None" = None) -> "Tables":
         if isinstance(tables, Tables):
@@ -120,9 +140,12 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.path is None:
+            if self.catalog:
+                self._frames[name] = read_catalog_table(self.spark, self.database, name)
+            elif self.path is None:
                 raise KeyError(f"table {name!r} was not given")
-            self._frames[name] = read_table(self.spark, self.path, name)
+            else:
+                self._frames[name] = read_table(self.spark, self.path, name)
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
