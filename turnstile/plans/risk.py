@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import to_datetime, ts_lit
+from turnstile.session import work_dir
 from turnstile.sources.tables import Tables
 
 AS_OF = "2026-06-01"
@@ -153,19 +154,27 @@ def held_out_auc(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) ->
 
 
 def churn_risk(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
-    """Open accounts at ``as_of`` with their probability of terminating within 90 days and a risk band."""
+    """Open accounts at ``as_of`` with their probability of terminating within 90 days and a risk band.
+
+    Features for the training snapshots and for ``as_of`` come from one pass
+    and are persisted once; the model trains on the snapshots and scores the
+    accounts open at ``as_of``. The scores are checkpointed to the session's
+    checkpoint folder before the features are released.
+    """
     t = Tables.of(spark, path, tables)
-    train = training_set(t, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    at = to_datetime(as_of)
+    features = account_features(t, [*snapshot_dates(as_of, TRAINING_SNAPSHOTS), at]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = churn_pipeline().fit(train)
+        model = churn_pipeline().fit(features.where(F.col("at") != ts_lit(at)))
+        open_now = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id")
+        current = features.where(F.col("at") == ts_lit(at)).join(open_now, "membership_id", "left_semi")
+        scored = model.transform(current)
+        p = vector_to_array(F.col("probability"))[1]
+        band = F.when(p >= 0.5, "high").when(p >= 0.2, "medium").otherwise("low")
+        result = scored.select("membership_id", "club_id", *FEATURES, p.alias("churn_probability"), band.alias("risk_band"))
+        # The scores (one row per open account) are written to the checkpoint
+        # folder, so the returned frame does not recompute the features.
+        work_dir(spark)
+        return result.checkpoint(eager=True)
     finally:
-        train.unpersist()
-    at = to_datetime(as_of)
-    current = account_features(t, [at])
-    open_now = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id")
-    scored = model.transform(current.join(open_now, "membership_id", "left_semi"))
-    p = vector_to_array(F.col("probability"))[1]
-    band = F.when(p >= 0.5, "high").when(p >= 0.2, "medium").otherwise("low")
-    return scored.select(
-        "membership_id", "club_id", *FEATURES, p.alias("churn_probability"), band.alias("risk_band")
-    )
+        features.unpersist()
