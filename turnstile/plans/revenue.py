@@ -117,12 +117,21 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
         .when(F.col("tran_type_id") == codes.REFUND, refund_club)
         .otherwise(F.col("tran_club_id"))
     )
+    # Only corporate-club transactions and refunds need the home club or the
+    # original sale; the rest skip both joins and the shuffle on the account.
+    needs_lookup = (F.col("tran_club_id") == codes.CORPORATE_CLUB) | (F.col("tran_type_id") == codes.REFUND)
+    looked_up = trans.where(needs_lookup).join(home, "membership_id", "left").join(originals, "tran_id", "left")
+    plain = trans.where(~needs_lookup).select(
+        *trans.columns,
+        F.lit(None).cast("bigint").alias("home_club_id"),
+        F.lit(None).cast("bigint").alias("original_tran_id"),
+        F.lit(None).cast("bigint").alias("original_club_id"),
+    )
     return (
-        trans.join(items, "tran_id")
-        .join(home, "membership_id", "left")
-        .join(originals, "tran_id", "left")
+        looked_up.unionByName(plain)
+        .join(items, "tran_id")
         .withColumn("posting_club_id", posting)
-        .drop("original_tran_id", "original_club_id")
+        .drop("original_tran_id", "original_club_id", "home_club_id")
     )
 
 
