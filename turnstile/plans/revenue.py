@@ -370,9 +370,16 @@ def commission_shares(t: Tables, start, end) -> DataFrame:
     staff = F.when(to_advisor, F.array(F.col("advisor_id"))).otherwise(
         F.array_distinct(F.filter("commission_employee_ids", lambda x: x.isNotNull()))
     )
+    # Only enrolment fees need the account's creation time and advisor; the
+    # other items skip the join (and its shuffle on the account).
+    with_category = items.join(product, "product_id", "left")
+    is_fee = F.coalesce(F.col("category") == codes.CAT_ENROLLMENT_FEE, F.lit(False))
+    fees = with_category.where(is_fee).join(created, "membership_id", "left")
+    others = with_category.where(~is_fee).select(
+        *with_category.columns, F.lit(None).cast("timestamp_ntz").alias("created_ts"), F.lit(None).cast("bigint").alias("advisor_id")
+    )
     split = (
-        items.join(product, "product_id", "left")
-        .join(created, "membership_id", "left")
+        fees.unionByName(others)
         .withColumn("_staff", staff)
         .where(F.size("_staff") > 0)
         .withColumn("_k", F.size("_staff"))
