@@ -227,3 +227,15 @@ def test_revenue_report_by_department_name(spark, medium_dir):
     assert len(ids) == 1
     by_id = revenue.revenue_report(spark, medium_dir, department_ids=sorted(ids))
     assert by_name.count() == by_id.count() > 0
+
+
+def test_empty_placeholder_and_selection(spark):
+    from turnstile.operators.relational import empty_placeholder, filter_selection
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
+    assert filter_selection(df, "id", None).count() == 2
+    assert [r[0] for r in filter_selection(df, "id", [2]).collect()] == [2]
+    empty = filter_selection(df, "id", [])
+    shown = empty_placeholder(empty, "note", "No rows for the selection").collect()
+    assert [(r["id"], r["note"]) for r in shown] == [(None, "No rows for the selection")]
+    assert empty_placeholder(df, "note", "unused").count() == 2
