@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_bpe, mixing, quality_classifier, quality_rules, simhash, token_counts
+from turnstile.llm import (
+    byte_bpe,
+    fingerprints,
+    language_model,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_counts,
+    training_order,
+)
 
 CONTEXT_TOKENS = 2048
 
@@ -29,6 +39,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token shards in training order and list every sequence: its slot, its place and a digest."""
+    shards, _ = training_order.write_shards(documents(spark, folder), byte_bpe.read_ranks())
+    written = training_order.read_shards(spark, shards)
+    return written.select("slot", "shard", "position", "first_doc_id", F.sha2("ids", 256).alias("ids_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every text. A seventh of the documents never serve for learning and show how well it works."""
+    scored = language_model.score(documents(spark, folder), _fold(7) != 2)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text as a count and a digest, and a digest of what they decode to."""
     return byte_bpe.round_trip(documents(spark, folder), byte_bpe.read_ranks())
@@ -51,6 +76,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the fingerprints of each text, of its edited form and of the next document are."""
+    return fingerprints.compare_edited(documents(spark, folder))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every text."""
     return simhash.near_duplicates(documents(spark, folder))
