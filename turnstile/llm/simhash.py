@@ -161,8 +161,9 @@ def links(distinct: DataFrame) -> DataFrame:
 
 
 def groups(fingerprints: DataFrame) -> DataFrame:
-    """``fp`` and ``component_id`` of every fingerprint, from rows of ``doc_id`` and ``fp``.
+    """``fp``, ``root`` and ``component_id`` of every fingerprint, from rows of ``doc_id`` and ``fp``.
 
+    ``root``, the smallest fingerprint in reach, names the group;
     ``component_id`` is the smallest ``doc_id`` that links reach; it is NULL
     only for a group in which every id is NULL.
     """
@@ -170,7 +171,7 @@ def groups(fingerprints: DataFrame) -> DataFrame:
     roots = components(links(distinct.select("fp"))).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fp", "component_id")
+    return rooted.join(smallest, "root").select("fp", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,9 +190,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id, NULL last."""
     fingerprints = saved(docs.select("doc_id", fingerprint(F.col("text")).alias("fp")))
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp")).alias("kept")
-    grouped = fingerprints.join(groups(fingerprints).withColumnRenamed("component_id", "of"), "fp")
-    # A group without any id has a NULL name; its fingerprints then stay apart unless they are equal.
-    kept = grouped.groupBy("of", F.when(F.col("of").isNull(), F.col("fp"))).agg(smallest)
+    kept = fingerprints.join(groups(fingerprints), "fp").groupBy("root").agg(smallest)
     # Id and fingerprint together name a row, so copies of one text don't meet in one task.
     row = kept.select(F.xxhash64("kept.doc_id", "kept.fp").alias("_row"))
     named = docs.withColumn("_row", F.xxhash64("doc_id", fingerprint(F.col("text"))))

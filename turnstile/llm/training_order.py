@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,7 +65,7 @@ class Tokens:
         self.runs_of_blanks = re.compile(r" \s").search
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), dtype="<u2").tobytes()
+        return array("H", self.encode(text)).tobytes()
 
     def of(self, text: str | None) -> bytes:
         """A piece of the split pattern starts at every blank before a letter, so such words can be encoded one by one."""
