@@ -58,7 +58,7 @@ def _thresholds(sized: DataFrame, wanted: DataFrame) -> dict[str | None, int]:
     order = Window.partitionBy("source").orderBy("slice")
     edge = (
         slices.withColumn("upto", F.sum("held").over(order))
-        .join(wanted.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        .join(F.broadcast(wanted.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
         .where((F.col("upto") >= F.col("wanted")) & (F.col("upto") - F.col("held") < F.col("wanted")))
         .select("source", "slice", (F.col("wanted") - F.col("upto") + F.col("held")).alias("missing"))
     )
@@ -68,7 +68,7 @@ def _thresholds(sized: DataFrame, wanted: DataFrame) -> dict[str | None, int]:
     spark = sized.sparkSession
     lookup = spark.createDataFrame([tuple(row) for row in edges.values()], "of string, slice long, missing double")
     inside = sized.join(
-        lookup, F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("draw", 64 - SLICE_BITS) == F.col("slice"))
+        F.broadcast(lookup), F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("draw", 64 - SLICE_BITS) == F.col("slice"))
     )
     run = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = (
@@ -116,7 +116,8 @@ def with_copies(
         (F.col("_mix_whole") + again).alias("copies"),
     )
     kept = [name for name in docs.columns if name != "mix"]
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_of"))).select(*kept, mix.alias("mix"))
+    # The plan has one row for each source and was made on the driver, so every task can hold it.
+    return docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_mix_of"))).select(*kept, mix.alias("mix"))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
