@@ -237,11 +237,11 @@ def test_revenue_report_from_the_stored_fact_equals_the_live_one(spark, medium_d
 
     fact = loads.revenue_summary_load(spark, medium_dir, scratch, "2026-06-01")
     kwargs = dict(club_ids=None, department_ids=None, start="2026-02-10", end="2026-05-20")
-    stored = revenue.revenue_report(spark, medium_dir, fact_path=fact, **kwargs)
+    stored = revenue.revenue_report(spark, medium_dir, fact_path=fact, fact_as_of="2026-06-01", **kwargs)
     live = revenue.revenue_report(spark, medium_dir, **kwargs)
     assert stored.count() > 0 and _rows(stored) == _rows(live)
     assert "post_month" in stored._jdf.queryExecution().executedPlan().toString()
-    outside = revenue.revenue_report(spark, medium_dir, fact_path=fact, club_ids=None, department_ids=None, start="2025-01-01", end="2025-03-01")
+    outside = revenue.revenue_report(spark, medium_dir, fact_path=fact, fact_as_of="2026-06-01", club_ids=None, department_ids=None, start="2025-01-01", end="2025-03-01")
     assert _rows(outside) == _rows(revenue.revenue_report(spark, medium_dir, start="2025-01-01", end="2025-03-01"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import loads
-from turnstile.plans import billing, membership, packages, partners, pos, quality, receivables, revenue, risk, usage
+from turnstile.plans import billing, membership, packages, partners, picklists, pos, quality, receivables, revenue, risk, usage
 from turnstile.streaming import checkin_stream
 
 
@@ -89,6 +89,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "account_messages": membership.account_messages,
         "interest_profile": membership.interest_profile,
         "fulfilment": membership.fulfilment,
+        "contact_list": membership.contact_list,
         "purge_candidates": membership.purge_candidates,
         "subscription_mailing_list": membership.subscription_mailing_list,
         "leads_and_joins": membership.leads_and_joins,
@@ -134,8 +135,10 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "corporate_engagement": partners.corporate_engagement,
         "corporate_compensation": partners.corporate_compensation,
         "enrolment_classification": partners.enrolment_classification,
+        "programme_visits": partners.programme_visits,
         "copay_report": partners.copay_report,
         # Data quality
+        "dimension_lists": picklists.dimension_lists,
         "integrity_checks": quality.integrity_checks,
         "transaction_feed_check": quality.transaction_feed_check,
         "checkin_clock_check": quality.checkin_clock_check,

@@ -9,7 +9,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,11 @@ def ts_lit(value) -> Column:
     return F.lit(to_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def in_period(df: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows whose ``column`` lies in ``[start, end)``."""
+    return df.where((F.col(column) >= ts_lit(start)) & (F.col(column) < ts_lit(end)))
+
+
 def date_lit(value) -> Column:
     return F.lit(to_date(value))
 

@@ -230,7 +230,7 @@ def open_item_load(spark: SparkSession, path: str, root: str, as_of=receivables.
     items = receivables.open_items(t, as_of).drop("product_id")
     out = write_snapshot(items.withColumn("as_of", ts_lit(as_of)), root, f"open_items-{to_date(as_of):%Y%m%d}")
     written = spark.read.parquet(out)
-    return out, validate_open_items(written, receivables.account_balances(t))
+    return out, validate_open_items(written, receivables.account_balances(t.membership))
 
 
 def validate_open_items(written: DataFrame, balances: DataFrame) -> DataFrame:
@@ -388,10 +388,10 @@ def classify_checkins(raw: DataFrame, member: DataFrame, club: DataFrame) -> Dat
     """Check-in rows with ``reason`` set to the first rule they break, NULL when good.
 
     Rules, in order: unknown member, unknown club, check-out before check-in,
-    check-in time outside [2015-01-01, arrival + 1 day).
+    check-in time outside [2015-01-01, arrival + 1 day].
     """
     members = member.select("member_id").distinct().withColumn("_known_member", F.lit(True))
-    clubs = F.broadcast(club.select("club_id").distinct().withColumn("_known_club", F.lit(True)))
+    clubs = club.select("club_id").distinct().withColumn("_known_club", F.lit(True))
     joined = raw.join(members, "member_id", "left").join(clubs, "club_id", "left")
     reason = (
         F.when(F.col("_known_member").isNull(), "unknown_member")
@@ -399,7 +399,7 @@ def classify_checkins(raw: DataFrame, member: DataFrame, club: DataFrame) -> Dat
         .when(F.col("checkout_ts") < F.col("checkin_ts"), "checkout_before_checkin")
         .when(
             (F.col("checkin_ts") < ts_lit(FEED_EPOCH))
-            | (F.col("checkin_ts") >= F.col("loaded_utc_ts") + F.expr("INTERVAL 1 DAY")),
+            | (F.col("checkin_ts") > F.col("loaded_utc_ts") + F.expr("INTERVAL 1 DAY")),
             "time_out_of_range",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import age_years, date_lit, month_bounds, to_datetime, ts_lit
+from turnstile.functions.dates import age_years, date_lit, in_period, month_bounds, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import active_at
 from turnstile.sources.tables import Tables
@@ -21,15 +21,11 @@ ASSESS_DATE = "2026-07-01"
 JUNIOR_AGE_LIMIT = 19
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def dues_assessed(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
     """Automated dues and tax per club and plan; junior dues add money but no account count."""
     t = Tables.of(spark, path, tables)
     reasons = [codes.REASON_MONTHLY_DUES, codes.REASON_NEXT_MONTH_DUES, codes.REASON_JUNIOR_DUES]
-    trans = _period(t.live_tran, "post_ts", start, end).where(
+    trans = in_period(t.live_tran, "post_ts", start, end).where(
         (F.col("tran_type_id") == codes.CHARGE)
         & (F.col("employee_id") == codes.EMPLOYEE_AUTOMATED)
         & F.col("reason_id").isin(reasons)
@@ -179,7 +175,7 @@ def draft_summary(spark: SparkSession, path: str, start=START, end=END, *, table
     approved = F.col("status_id") == codes.DRAFT_APPROVED
     returned = F.col("status_id") == codes.DRAFT_RETURNED
     return (
-        _period(t.draft, "draft_ts", start, end)
+        in_period(t.draft, "draft_ts", start, end)
         .join(region, "membership_id", "left")
         .withColumn("_amt", draft_amount())
         .groupBy(F.to_date("draft_ts").alias("draft_date"), "region_id", "payment_type_id")
@@ -198,11 +194,11 @@ def returns_and_chargebacks(spark: SparkSession, path: str, start=START, end=END
     """Returned drafts and automated adjustments (other than reason 75) in one list."""
     t = Tables.of(spark, path, tables)
     home = t.membership.select("membership_id", "club_id")
-    returns = _period(t.draft, "draft_ts", start, end).where(F.col("status_id") == codes.DRAFT_RETURNED).select(
+    returns = in_period(t.draft, "draft_ts", start, end).where(F.col("status_id") == codes.DRAFT_RETURNED).select(
         F.lit("return").alias("kind"), F.col("draft_id").alias("id"), "membership_id", F.col("draft_ts").alias("ts"),
         money(draft_amount()).alias("amount"), F.col("return_code_id").alias("code"),
     )
-    chargebacks = _period(t.live_tran, "post_ts", start, end).where(
+    chargebacks = in_period(t.live_tran, "post_ts", start, end).where(
         (F.col("tran_type_id") == codes.ADJUSTMENT)
         & (F.col("employee_id") == codes.EMPLOYEE_AUTOMATED)
         & (F.col("reason_id") != codes.REASON_ADJUSTMENT_EXCLUDED_FROM_CHARGEBACKS)
@@ -219,7 +215,7 @@ def draft_recovery(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *,
     """For the month's first draft day: drafted, declined, recovered and still-unrecovered per club."""
     t = Tables.of(spark, path, tables)
     start, end = month_bounds(month)
-    month_drafts = _period(t.draft, "draft_ts", start, end)
+    month_drafts = in_period(t.draft, "draft_ts", start, end)
     first_day = month_drafts.agg(F.min(F.to_date("draft_ts")).alias("_day"))
     day_drafts = month_drafts.join(F.broadcast(first_day), F.to_date("draft_ts") == F.col("_day")).withColumn(
         "_amt", draft_amount()
@@ -281,12 +277,12 @@ def approved_draft_products(spark: SparkSession, path: str, month=MONTH, *, tabl
     """Each approved draft's product amount spread equally over the account's product charges of the month."""
     t = Tables.of(spark, path, tables)
     start, end = month_bounds(month)
-    drafts = _period(t.draft, "draft_ts", start, end).where(
+    drafts = in_period(t.draft, "draft_ts", start, end).where(
         (F.col("status_id") == codes.DRAFT_APPROVED) & (F.col("products_amount") > 0)
     ).select("draft_id", "membership_id", "products_amount")
     not_dues = t.dim("product").where(~F.col("category").isin(codes.CAT_DUES, codes.CAT_JUNIOR_DUES)).select("product_id")
     charges = (
-        _period(t.live_tran, "post_ts", start, end)
+        in_period(t.live_tran, "post_ts", start, end)
         .where(F.col("tran_type_id") == codes.CHARGE)
         .select("tran_id", "membership_id")
         .join(t.tran_item.select("tran_id", "item_id", "product_id"), "tran_id")

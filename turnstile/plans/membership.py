@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, age_years, date_lit, month_bounds, months_crossed, to_datetime, ts_lit
+from turnstile.functions.dates import (
+    add_months, age_years, date_lit, in_period, month_bounds, months_crossed, to_datetime, ts_lit,
+)
 from turnstile.functions.money import zero, money, money_sum
 from turnstile.operators.relational import active_at, top_n_per_group
 from turnstile.sources.tables import Tables
@@ -21,10 +23,6 @@ BUSINESS_DATE = "2026-05-11"
 JUNIOR_AGE_LIMIT = 19
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def _is_active(at) -> F.Column:
     return active_at(F.col("activation_ts"), F.col("expiration_ts"), ts_lit(at))
 
@@ -50,7 +48,7 @@ def membership_rollforward(spark: SparkSession, path: str, month=MONTH, *, table
 
 def _fee_items(t: Tables, start, end) -> DataFrame:
     fees = t.dim("product").where(F.col("category") == codes.CAT_ENROLLMENT_FEE).select("product_id")
-    trans = _period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end).select(
+    trans = in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end).select(
         "tran_id", "membership_id", "club_id", "post_ts", "employee_id"
     )
     return trans.join(t.tran_item.select("tran_id", "item_id", "product_id", "amount").join(fees, "product_id", "left_semi"), "tran_id")
@@ -122,7 +120,11 @@ def cash_reductions(spark: SparkSession, path: str, month="2026-05-01", *, table
         & (F.col("cancel_requested_ts") >= F.col("created_ts"))
     ).select("membership_id", "created_ts", "cancel_requested_ts")
     addons = t.dim("product").where(F.col("category").isin(codes.CAT_ENROLLMENT_FEE, codes.CAT_RECURRING)).select("product_id")
-    trans = t.live_tran.where(F.col("tran_type_id") == codes.SALE).select("tran_id", "membership_id", "club_id", "post_ts")
+    # Who cancels in the month within 30 days of joining bought at most 30 days before it and after it.
+    month_long = dt.timedelta(days=30)
+    trans = in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", s - month_long, e + month_long).select(
+        "tran_id", "membership_id", "club_id", "post_ts"
+    )
     return (
         trans.join(cancelled, "membership_id")
         .where((F.col("post_ts") >= F.col("created_ts")) & (F.col("post_ts") <= F.col("created_ts") + F.expr("INTERVAL 30 DAYS")))
@@ -155,7 +157,7 @@ def membership_tenure(spark: SparkSession, path: str, start=START, end=END, *, t
     """Terminated accounts by months from creation to expiration, per club."""
     t = Tables.of(spark, path, tables)
     return (
-        _period(t.membership.where(F.col("status_id") == codes.STATUS_TERMINATED), "expiration_ts", start, end)
+        in_period(t.membership.where(F.col("status_id") == codes.STATUS_TERMINATED), "expiration_ts", start, end)
         .groupBy("club_id", months_crossed(F.col("created_ts"), F.col("expiration_ts")).cast("int").alias("months"))
         .agg(F.count("*").alias("accounts"))
     )
@@ -198,10 +200,10 @@ def eligibility_audit(
 def enrollment_fees(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
     """Enrolment fee charged to each new account, zero fees flagged, with the selling channel."""
     t = Tables.of(spark, path, tables)
-    accounts = _period(t.membership, "created_ts", start, end).select("membership_id", "club_id", "created_ts")
+    accounts = in_period(t.membership, "created_ts", start, end).select("membership_id", "club_id", "created_ts")
     fees = t.dim("product").where(F.col("category") == codes.CAT_ENROLLMENT_FEE).select("product_id")
     sold = (
-        t.live_tran.where(F.col("tran_type_id") == codes.SALE)
+        in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, to_datetime(end) + dt.timedelta(days=7, microseconds=1))
         .select("tran_id", "membership_id", F.col("club_id").alias("tran_club_id"), "employee_id", "post_ts")
         .join(accounts.select("membership_id", "created_ts"), "membership_id")
         .where((F.col("post_ts") >= F.col("created_ts")) & (F.col("post_ts") <= F.col("created_ts") + F.expr("INTERVAL 7 DAYS")))
@@ -227,7 +229,7 @@ def todays_business(spark: SparkSession, path: str, business_date=BUSINESS_DATE,
     end = start + dt.timedelta(days=1)
     club = t.dim("club").select("club_id", "region_id")
     return (
-        _period(t.membership, "created_ts", start, end)
+        in_period(t.membership, "created_ts", start, end)
         .join(club, "club_id", "left")
         .groupBy("region_id", "club_id")
         .agg(F.countDistinct("membership_id").alias("new_accounts"))
@@ -267,6 +269,37 @@ def email_domain_coverage(spark: SparkSession, path: str, *, tables=None) -> Dat
     )
 
 
+def contact_list(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
+    """Active members with their email, its subscription status, the account's first phone and what they opted out of.
+
+    The phone is the account's filled-in number of the lowest type, then id.
+    An email's status is the latest one in force at ``as_of``; without one the
+    member counts as subscribed.
+    """
+    t = Tables.of(spark, path, tables)
+    live = t.membership.where(F.col("status_id") != codes.STATUS_TERMINATED).select("membership_id", "club_id")
+    phones = t.contact.where(F.col("contact_type_id").between(1, 3) & F.col("membership_id").isNotNull())
+    number = F.trim("value")
+    first = F.min(F.when(F.length(number) > 0, F.struct("contact_type_id", "contact_id", number.alias("number"))))
+    phone = phones.groupBy("membership_id").agg(first.alias("_phone"), F.max(F.coalesce("do_not_call", F.lit(False))).alias("_no_call"))
+    in_force = active_at(F.col("from_ts"), F.col("thru_ts"), ts_lit(as_of))
+    status = (
+        t.contact.where((F.col("contact_type_id") == 4) & F.col("status").isNotNull() & in_force)
+        .groupBy(F.lower(F.trim("value")).alias("email"))
+        .agg(F.max(F.struct("from_ts", "contact_id", "status")).alias("_status"))
+    )
+    return (
+        t.member.where(F.col("active")).join(live, "membership_id").withColumn("email", usable_email())
+        .join(phone, "membership_id", "left").join(status, "email", "left")
+        .select(
+            "member_id", "membership_id", "club_id", "first_name", "last_name", "email",
+            F.coalesce("_status.status", F.lit("Subscribed")).alias("email_status"),
+            F.col("_phone.contact_type_id").alias("phone_type_id"), F.col("_phone.number").alias("phone_number"),
+            F.coalesce("do_not_mail", F.lit(False)).alias("do_not_mail"), F.coalesce("_no_call", F.lit(False)).alias("do_not_phone"),
+        )
+    )
+
+
 def purge_candidates(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
     """Terminated, idle accounts owing nothing, with no live subscription but stored payment details."""
     t = Tables.of(spark, path, tables)
@@ -323,16 +356,14 @@ def mailing_list_club_counts(mailing: DataFrame) -> DataFrame:
 
 
 def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
-    """One wide row per account: primary and partner, the first two other members, the latest
-    draft, open subscriptions and partner programmes.
+    """One wide row per account: its active members, the latest draft, open subscriptions and partner programmes.
 
-    Family members are ranked by type then member id with aggregates over
-    structs and the salted top-n, so an account never needs its whole family
-    in one task.
+    ``family`` lists every active member by type, then id; the primary, the
+    partner and the first two others also have columns of their own.
     """
     t = Tables.of(spark, path, tables)
     at = ts_lit(as_of)
-    m = t.member.select("membership_id", "member_id", "member_type_id", F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("name"))
+    m = t.member.where(F.col("active")).select("membership_id", "member_id", "member_type_id", F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("name"))
     # The first two other members (by type, then id) come from the salted top-n,
     # so even an account with a very large family never gathers it in one task.
     others = top_n_per_group(
@@ -345,6 +376,7 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
         F.min(F.when(F.col("member_type_id") == codes.PRIMARY, F.struct("member_id", "name"))).alias("_p"),
         F.min(F.when(F.col("member_type_id") == codes.PARTNER, F.struct("member_id", "name"))).alias("_q"),
         F.count("*").alias("members"),
+        F.array_sort(F.collect_list(F.struct("member_type_id", "member_id", "name"))).alias("family"),
     ).join(others, "membership_id", "left")
     draft = t.draft.groupBy("membership_id").agg(F.max(F.struct("draft_ts", "draft_id", "status_id", "dues_amount")).alias("_d"))
     subs = (
@@ -375,7 +407,7 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
             F.col("_d.dues_amount").alias("last_draft_dues"),
             F.coalesce(F.col("open_subscriptions"), F.lit(0)).alias("open_subscriptions"),
             F.coalesce(F.col("subscription_price"), zero()).alias("subscription_price"),
-            "programmes",
+            "programmes", "family",
         )
     )
 
@@ -388,8 +420,8 @@ def leads_and_joins(spark: SparkSession, path: str, start=START, end=END, *, tab
     """
     t = Tables.of(spark, path, tables)
     m = t.membership
-    leads = _period(m, "created_ts", start, end).select("club_id", F.to_date("created_ts").alias("day"), F.lit(1).alias("leads"), F.lit(0).alias("joins"))
-    joins = _period(m, "activation_ts", start, end).select("club_id", F.to_date("activation_ts").alias("day"), F.lit(0).alias("leads"), F.lit(1).alias("joins"))
+    leads = in_period(m, "created_ts", start, end).select("club_id", F.to_date("created_ts").alias("day"), F.lit(1).alias("leads"), F.lit(0).alias("joins"))
+    joins = in_period(m, "activation_ts", start, end).select("club_id", F.to_date("activation_ts").alias("day"), F.lit(0).alias("leads"), F.lit(1).alias("joins"))
     return leads.unionByName(joins).groupBy("club_id", "day").agg(
         F.sum("leads").cast("bigint").alias("leads"), F.sum("joins").cast("bigint").alias("joins")
     )
@@ -446,8 +478,9 @@ def plan_transitions(spark: SparkSession, path: str, start=START, end=END, *, ta
 
     The tables hold no change log, so the history of an account's plan is read
     from its automated monthly dues charges: a month whose dues exceed the
-    previous charged month's is an upgrade, a lower one a downgrade, and dues
-    resuming after at least one uncharged month a reactivation. One window per
+    previous charged month's is an upgrade and a lower one a downgrade. Dues that
+    resume after at least one uncharged month are a reactivation only if the
+    account had asked to cancel in between. One window per
     account orders its months, so the work is spread by account.
     """
     t = Tables.of(spark, path, tables)
@@ -466,19 +499,19 @@ def plan_transitions(spark: SparkSession, path: str, start=START, end=END, *, ta
     history = dues.select(
         "membership_id", "month", "dues", F.lag("month").over(w).alias("previous_month"), F.lag("dues").over(w).alias("previous_dues")
     )
+    left = F.col("cancel_requested_ts").between(F.col("previous_month"), F.col("month"))
     gap = F.months_between(F.col("month"), F.col("previous_month"))
     kind = (
         F.when(F.col("previous_month").isNull(), F.lit(None))
-        .when(gap > 1, "reactivation")
+        .when((gap > 1) & left, "reactivation")
         .when(F.col("dues") > F.col("previous_dues"), "upgrade")
         .when(F.col("dues") < F.col("previous_dues"), "downgrade")
     )
-    home = t.membership.select("membership_id", "club_id", "type_id")
+    home = t.membership.select("membership_id", "club_id", "type_id", "cancel_requested_ts")
     return (
-        history.withColumn("transition", kind)
+        history.join(home, "membership_id", "left").withColumn("transition", kind)
         .where(F.col("transition").isNotNull())
         .where((F.col("month") >= F.trunc(date_lit(start), "month")) & (F.col("month") < date_lit(end)))
-        .join(home, "membership_id", "left")
         .select(
             "membership_id", "club_id", "type_id", "month", "transition", "previous_month",
             money(F.col("previous_dues")).alias("previous_dues"), money(F.col("dues")).alias("dues"),
@@ -497,7 +530,7 @@ def interest_profile(spark: SparkSession, path: str, start=START, end=END, *, ta
     t = Tables.of(spark, path, tables)
     programmes = t.dim("product").where(F.col("is_package")).select("product_id", "department")
     interests = (
-        _period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end)
+        in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end)
         .where(F.col("member_id").isNotNull())
         .select("tran_id", "member_id")
         .join(t.tran_item.select("tran_id", "product_id"), "tran_id")
@@ -584,7 +617,7 @@ def advisor_sales(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -
     t = Tables.of(spark, path, tables)
     today = to_datetime(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     start = (today - dt.timedelta(days=1)).replace(day=1)
-    new = _period(t.membership, "created_ts", start, today).select("membership_id", "club_id", "advisor_id")
+    new = in_period(t.membership, "created_ts", start, today).select("membership_id", "club_id", "advisor_id")
     fees = (
         _fee_items(t, start, today)
         .join(new.select("membership_id"), "membership_id", "left_semi")

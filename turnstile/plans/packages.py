@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, days_between, month_bounds, to_datetime, ts_lit
+from turnstile.functions.dates import add_months, days_between, in_period, month_bounds, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum, ratio
 from turnstile.operators.relational import active_at
 from turnstile.operators.sequences import latest_before
@@ -20,10 +20,6 @@ MONTH = "2026-05-01"
 AS_OF = "2026-06-01"
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def _package_products(t: Tables) -> DataFrame:
     return t.dim("product").where(F.col("is_package")).select(
         "product_id", "department_id", "sessions_per_unit", "session_minutes"
@@ -34,7 +30,7 @@ def package_sales(t: Tables, types=(codes.SALE,), start=None, end=None) -> DataF
     """Non-void items of package products sold (or refunded) with their transaction fields."""
     trans = t.live_tran.where(F.col("tran_type_id").isin(list(types)))
     if start is not None:
-        trans = _period(trans, "post_ts", start, end)
+        trans = in_period(trans, "post_ts", start, end)
     trans = trans.select("tran_id", "club_id", "membership_id", "member_id", "post_ts", "tran_type_id")
     items = t.tran_item.select(F.col("item_id").alias("package_item_id"), "tran_id", "product_id", "quantity", "amount")
     return trans.join(items, "tran_id").join(_package_products(t), "product_id")
@@ -59,7 +55,7 @@ def package_activity(spark: SparkSession, path: str, start=START, end=END, *, ta
         F.col("amount").alias("sold_amount"), F.lit(0).cast("bigint").alias("delivered"),
         F.lit(0).cast("decimal(19,1)").alias("weighted_delivered"), zero().alias("delivered_value"),
     )
-    delivered = _period(sessions_with_products(t), "delivered_ts", start, end).select(
+    delivered = in_period(sessions_with_products(t), "delivered_ts", start, end).select(
         "club_id", "department_id", F.trunc(F.to_date("delivered_ts"), "month").alias("month"),
         F.lit(0).cast("bigint").alias("sold_sessions"), zero().alias("sold_amount"), F.lit(1).cast("bigint").alias("delivered"),
         _session_weight().alias("weighted_delivered"), F.col("session_price").alias("delivered_value"),
@@ -125,7 +121,7 @@ def invalid_sessions(spark: SparkSession, path: str, start=START, end=END, *, ta
     member's days, whose number is bounded by the calendar, not by the swipes.
     """
     t = Tables.of(spark, path, tables)
-    sessions = _period(t.package_session, "delivered_ts", start, end).select(
+    sessions = in_period(t.package_session, "delivered_ts", start, end).select(
         "session_id", "member_id", "club_id", "employee_id", "delivered_ts", F.to_date("delivered_ts").alias("_day")
     )
     members = sessions.select("member_id").distinct()
@@ -186,7 +182,7 @@ def session_statistics(spark: SparkSession, path: str, month=MONTH, *, tables=No
     sales = package_sales(t, (codes.SALE, codes.REFUND), s, e).select(
         "club_id", F.col("amount").alias("sales"), F.lit(0).cast("decimal(19,1)").alias("weighted"), zero().alias("value")
     )
-    delivered = _period(sessions_with_products(t), "delivered_ts", s, e).select(
+    delivered = in_period(sessions_with_products(t), "delivered_ts", s, e).select(
         "club_id", zero().alias("sales"), _session_weight().alias("weighted"), F.col("session_price").alias("value")
     )
     out = sales.unionByName(delivered).groupBy("club_id").agg(
@@ -235,7 +231,7 @@ def booking_reports(spark: SparkSession, path: str, as_of=AS_OF, days: int = 30,
         | (F.col("expiration_ts") > ts_lit(at))
     ).select("membership_id", "expiration_ts")
     members = t.member.select("member_id", "membership_id").join(leaving, "membership_id")
-    upcoming = _period(t.package_session, "delivered_ts", at, at + dt.timedelta(days=days)).join(members, "member_id")
+    upcoming = in_period(t.package_session, "delivered_ts", at, at + dt.timedelta(days=days)).join(members, "member_id")
     return upcoming.groupBy("member_id", "membership_id", "expiration_ts").agg(
         F.count("*").alias("sessions"),
         F.min(F.struct("delivered_ts", "employee_id", "club_id")).alias("_next"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, days_between, month_bounds, to_datetime, ts_lit
+from turnstile.functions.dates import add_months, days_between, in_period, month_bounds, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum
 from turnstile.operators.relational import active_at
 from turnstile.operators.sequences import debounce
@@ -23,10 +23,6 @@ QUALIFYING_VISITS = 8
 VISITS_COUNTED_PER_DAY = 2
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def _overlapping_enrolments(t: Tables, start, end) -> DataFrame:
     return t.enrolment.where(
         (F.col("enrolled_ts") < ts_lit(end)) & (F.col("terminated_ts").isNull() | (F.col("terminated_ts") >= ts_lit(start)))
@@ -47,7 +43,7 @@ def reimbursement_qualification(t: Tables, month) -> DataFrame:
     )
     eligible = adults.join(enrol.select("member_id").distinct(), "member_id", "left_semi")
     per_day = (
-        _period(t.checkin, "checkin_ts", s, e)
+        in_period(t.checkin, "checkin_ts", s, e)
         .where(F.col("area") == "club")
         .join(eligible.select("member_id"), "member_id", "left_semi")
         .groupBy("member_id", F.to_date("checkin_ts").alias("_d"))
@@ -87,7 +83,7 @@ def reimbursement_visit_days(spark: SparkSession, path: str, month=MONTH, *, tab
         F.max(F.struct("enrolled_ts", "enrolment_id", "program_id")).alias("_e")
     ).select("member_id", F.col("_e.enrolment_id").alias("enrolment_id"), F.col("_e.program_id").alias("program_id"))
     days = (
-        _period(t.checkin, "checkin_ts", s, e)
+        in_period(t.checkin, "checkin_ts", s, e)
         .join(latest.select("member_id"), "member_id", "left_semi")
         .groupBy("member_id")
         .agg(F.countDistinct(F.to_date("checkin_ts")).alias("visit_days"))
@@ -107,7 +103,7 @@ def reimbursement_visit_days(spark: SparkSession, path: str, month=MONTH, *, tab
 def debounced_visits(spark: SparkSession, path: str, start=START, end=END, minutes: int = 5, *, tables=None) -> DataFrame:
     """A member's swipes kept only when more than ``minutes`` after the last kept swipe."""
     t = Tables.of(spark, path, tables)
-    rows = _period(t.checkin, "checkin_ts", start, end).select("checkin_id", "member_id", "club_id", "checkin_ts").dropDuplicates(
+    rows = in_period(t.checkin, "checkin_ts", start, end).select("checkin_id", "member_id", "club_id", "checkin_ts").dropDuplicates(
         ["checkin_id"]
     )
     kept = debounce(rows, "member_id", "checkin_ts", "checkin_id", minutes)
@@ -171,7 +167,7 @@ def corporate_usage(spark: SparkSession, path: str, start=START, end=END, *, tab
     members = t.member.select("member_id", "membership_id", "active").join(accounts, "membership_id")
     headcount = members.where(F.col("active")).groupBy("company_id").agg(F.countDistinct("member_id").alias("members"))
     visits = (
-        _period(t.checkin, "checkin_ts", start, end)
+        in_period(t.checkin, "checkin_ts", start, end)
         .select("checkin_id", "member_id")
         .join(members.select("member_id", "company_id"), "member_id")
         .groupBy("company_id")
@@ -179,7 +175,7 @@ def corporate_usage(spark: SparkSession, path: str, start=START, end=END, *, tab
     )
     reasons = [codes.REASON_MONTHLY_DUES, codes.REASON_NEXT_MONTH_DUES, codes.REASON_JUNIOR_DUES]
     billed = (
-        _period(t.live_tran, "post_ts", start, end)
+        in_period(t.live_tran, "post_ts", start, end)
         .where((F.col("tran_type_id") == codes.CHARGE) & F.col("reason_id").isin(reasons))
         .select("tran_id", "membership_id", "reason_id")
         .join(accounts, "membership_id")
@@ -210,7 +206,7 @@ def corporate_usage(spark: SparkSession, path: str, start=START, end=END, *, tab
 def corporate_engagement(spark: SparkSession, path: str, year: int = YEAR, *, tables=None) -> DataFrame:
     """New accounts per company programme in each month of a year, as twelve columns."""
     t = Tables.of(spark, path, tables)
-    rows = _period(t.membership.where(F.col("company_id").isNotNull()), "created_ts", dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
+    rows = in_period(t.membership.where(F.col("company_id").isNotNull()), "created_ts", dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
     months = [F.count(F.when(F.month("created_ts") == m, 1)).alias(f"m{m:02d}") for m in range(1, 13)]
     return rows.groupBy("company_id").agg(*months, F.count("*").alias("total"))
 
@@ -221,7 +217,7 @@ def enrolment_classification(spark: SparkSession, path: str, start=START, end=EN
     joined = t.member.select("member_id", "join_date")
     days = days_between(F.col("join_date"), F.col("enrolled_ts")).cast("int")
     return (
-        _period(t.enrolment, "enrolled_ts", start, end)
+        in_period(t.enrolment, "enrolled_ts", start, end)
         .join(joined, "member_id", "left")
         .select(
             "enrolment_id", "member_id", "program_id", days.alias("days_after_join"),
@@ -231,46 +227,58 @@ def enrolment_classification(spark: SparkSession, path: str, start=START, end=EN
 
 
 def corporate_compensation(spark: SparkSession, path: str, as_of="2026-06-01", *, tables=None) -> DataFrame:
-    """Dues of company accounts less the company's discount nearest in time, for the top-ranked member.
+    """Plan price of company accounts less the company's discount nearest in time, for the top-ranked member.
 
-    A company's discount is read from its accounts' dues: the dues of each
-    account against the plan's highest price among all accounts of that plan.
-    The nearest-dated discount is the one of the company's account created
-    closest to this account (ties kept, as rank 1). The top-ranked member is
-    the primary, else the lowest member type and id.
+    A plan's price is the highest dues among its accounts, and an account's own
+    dues show the discount its company had that day. The discount applied is
+    that of the company's other account created closest to this one (the
+    larger of a tie), or none. The top-ranked member is the primary, else the
+    lowest member type and id.
     """
     t = Tables.of(spark, path, tables)
     acc = t.membership.where(F.col("company_id").isNotNull() & (F.col("status_id") != codes.STATUS_TERMINATED))
-    list_price = t.membership.groupBy("type_id").agg(F.max("dues_price").alias("_list"))
-    disc = acc.join(list_price, "type_id").select(
-        "company_id", F.to_date("created_ts").alias("_d"), (F.col("_list") - F.col("dues_price")).alias("discount")
+    prices = t.membership.groupBy("type_id").agg(F.max("dues_price").alias("plan_price"))
+    base = acc.join(prices, "type_id").select(
+        "membership_id", "company_id", "dues_price", "plan_price", F.to_date("created_ts").alias("_c"),
+        (F.col("plan_price") - F.col("dues_price")).alias("_own"),
     )
-    daily = disc.groupBy("company_id", "_d").agg(F.max("discount").alias("discount"))
-    # One array per company of its discount days: bounded by the calendar, not by its accounts.
-    calendar = daily.groupBy("company_id").agg(F.collect_list(F.struct("_d", "discount")).alias("_days"))
+    # Per company and day the two largest discounts of different accounts: an account takes the first that isn't its own.
+    largest = F.slice(F.sort_array(F.collect_list(F.struct(F.col("_own").alias("discount"), "membership_id")), False), 1, 2)
+    days = base.groupBy("company_id", F.col("_c").alias("_d")).agg(largest.alias("_offers"))
+    calendar = days.groupBy("company_id").agg(F.collect_list(F.struct("_d", "_offers")).alias("_days"))
+    offers = F.flatten(F.transform("_days", lambda day: F.transform(
+        F.filter(day["_offers"], lambda offer: offer["membership_id"] != F.col("membership_id")),
+        lambda offer: F.struct(F.abs(F.datediff(day["_d"], F.col("_c"))).alias("gap"), (-offer["discount"]).alias("minus")),
+    )))
+    nearest = F.coalesce(-F.array_min(offers)["minus"], zero())
     top = t.member.groupBy("membership_id").agg(F.min(F.struct("member_type_id", "member_id")).alias("_t")).select(
         "membership_id", F.col("_t.member_id").alias("member_id")
     )
-    base = acc.select("membership_id", "company_id", "dues_price", F.to_date("created_ts").alias("_c"))
-    # One pass over the days: keep the smallest gap and the largest discount among the days at that gap.
-    start = F.struct(F.lit(None).cast("int").alias("gap"), F.lit(None).cast(disc.schema["discount"].dataType).alias("discount"))
-
-    def step(acc, x):
-        g = F.abs(F.datediff(x["_d"], F.col("_c")))
-        closer = acc["gap"].isNull() | (g < acc["gap"])
-        return (
-            F.when(closer, F.struct(g.alias("gap"), x["discount"].alias("discount")))
-            .when(g == acc["gap"], F.struct(acc["gap"].alias("gap"), F.greatest(acc["discount"], x["discount"]).alias("discount")))
-            .otherwise(acc)
-        )
-
-    nearest = F.aggregate("_days", start, step)
-    chosen = base.join(calendar, "company_id").select(
-        "membership_id", "company_id", "dues_price", nearest["discount"].alias("discount")
+    return base.join(calendar, "company_id").withColumn("discount", money(nearest)).join(top, "membership_id", "left").select(
+        "membership_id", "company_id", "member_id", "dues_price", "plan_price", "discount",
+        money(F.col("plan_price") - F.col("discount")).alias("compensation"),
     )
-    return chosen.join(top, "membership_id", "left").select(
-        "membership_id", "company_id", "member_id", "dues_price", money(F.col("discount")).alias("discount"),
-        money(F.col("dues_price") - F.col("discount")).alias("compensation"),
+
+
+def programme_visits(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
+    """Monthly club visits per partner programme, each counted under the enrolment in force at the visit.
+
+    A visit counts once for every programme in which its member is enrolled at
+    that moment, and nowhere if there is none.
+    """
+    t = Tables.of(spark, path, tables)
+    visits = in_period(t.checkin, "checkin_ts", start, end).select("checkin_id", "member_id", "club_id", "checkin_ts").dropDuplicates(["checkin_id"])
+    terms = t.enrolment.where(F.col("enrolled_ts") < ts_lit(end)).select("member_id", "program_id", "enrolled_ts", "terminated_ts")
+    in_force = active_at(F.col("enrolled_ts"), F.col("terminated_ts"), F.col("checkin_ts"))
+    day = F.to_date("checkin_ts")
+    # A member may hold two terms of one programme at once, so visits are told apart first.
+    counted = visits.join(terms, "member_id").where(in_force).select(
+        "program_id", F.trunc(day, "month").alias("month"), "club_id", "checkin_id", "member_id", day.alias("day")
+    ).dropDuplicates(["program_id", "checkin_id"])
+    per_day = counted.groupBy("program_id", "month", "club_id", "member_id", "day").agg(F.count("*").alias("n"))
+    per_member = per_day.groupBy("program_id", "month", "club_id", "member_id").agg(F.sum("n").alias("n"), F.count("*").alias("days"))
+    return per_member.groupBy("program_id", "month", "club_id").agg(
+        F.sum("n").alias("visits"), F.count("member_id").alias("members"), F.sum("days").alias("visit_days")
     )
 
 
@@ -287,7 +295,7 @@ def copay_report(spark: SparkSession, path: str, start=START, end=END, *, tables
         F.min("enrolled_ts").alias("enrolled_ts"), F.array_join(F.array_sort(F.collect_set("program_name")), ", ").alias("programmes")
     )
     paid = (
-        _period(t.live_tran, "post_ts", start, end)
+        in_period(t.live_tran, "post_ts", start, end)
         .where((F.col("tran_type_id") == codes.PAYMENT) & F.col("member_id").isNotNull())
         .join(programmes.select("member_id"), "member_id", "left_semi")
         .groupBy("member_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, ts_lit
+from turnstile.functions.dates import add_months, in_period, ts_lit
 from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import filter_selection
 from turnstile.sources.tables import Tables
@@ -17,10 +17,6 @@ AS_OF = "2026-06-30"
 PERIOD_START = "2026-06-01"
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def _closed(t: Tables) -> DataFrame:
     return t.drawer.where(F.col("status_id") == codes.DRAWER_CLOSED)
 
@@ -95,7 +91,7 @@ def gift_card_activity(spark: SparkSession, path: str, start=START, end=END, *,
     """Gift-card issues and redemptions in closed drawers per club and day."""
     t = Tables.of(spark, path, tables)
     trans = (
-        _period(t.live_tran, "post_ts", start, end)
+        in_period(t.live_tran, "post_ts", start, end)
         .where(F.col("tran_type_id") == codes.SALE)
         .join(_closed(t).select("drawer_activity_id"), "drawer_activity_id", "left_semi")
         .select("tran_id", "club_id", F.to_date("post_ts").alias("post_date"), "payment_type_id", "amount")
@@ -120,7 +116,7 @@ def daily_deposits(spark: SparkSession, path: str, start=START, end=END, *, tabl
     """Counted tender totals per club and close date for the deposit listing."""
     t = Tables.of(spark, path, tables)
     return (
-        _period(_closed(t), "close_ts", start, end)
+        in_period(_closed(t), "close_ts", start, end)
         .groupBy("club_id", F.to_date("close_ts").alias("close_date"))
         .agg(
             F.count("*").alias("drawers"),
@@ -133,7 +129,7 @@ def daily_deposits(spark: SparkSession, path: str, start=START, end=END, *, tabl
 
 def _card_batches(t: Tables, start, end) -> DataFrame:
     """Card-tendered transactions grouped into one batch per club, card type and settlement day."""
-    return _period(t.tran, "post_ts", start, end).where(F.col("payment_type_id").isin(list(codes.CARD_TENDERS))).select(
+    return in_period(t.tran, "post_ts", start, end).where(F.col("payment_type_id").isin(list(codes.CARD_TENDERS))).select(
         "tran_id", "club_id", "payment_type_id", F.to_date("post_ts").alias("batch_date"), "post_ts", "tran_type_id",
         "amount", "tran_voided_id",
     )

@@ -192,7 +192,7 @@ def checkin_clock_check(spark: SparkSession, path: str, *, tables=None) -> DataF
         "time_zone string, region string, standard string, daylight string, standard_offset int",
     )
     labels = F.create_map(*[x for k, v in ZONE_LABEL_OFFSETS.items() for x in (F.lit(k), F.lit(v))])
-    clubs = F.broadcast(t.dim("club").select("club_id", "time_zone").join(F.broadcast(zones), "time_zone", "left"))
+    clubs = (t.dim("club").select("club_id", "time_zone").join((zones), "time_zone", "left"))
     rows = t.checkins.select("checkin_id", "club_id", "checkin_ts", "utc_ts", "zone").join(clubs, "club_id", "left")
     local = F.convert_timezone(F.lit("UTC"), F.col("region"), F.col("utc_ts"))
     in_force = F.when(

@@ -51,10 +51,9 @@ def committed_charges(t: Tables, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
     )
 
 
-def account_balances(t: Tables) -> DataFrame:
-    """One row per account and category (dues, products) with its current balance."""
-    m = t.membership
-    return m.select(
+def account_balances(accounts: DataFrame) -> DataFrame:
+    """One row per account and category (dues, products) with its balance in ``accounts``."""
+    return accounts.select(
         "membership_id",
         F.explode(
             F.array(
@@ -65,10 +64,14 @@ def account_balances(t: Tables) -> DataFrame:
     ).select("membership_id", "b.category", "b.balance")
 
 
-def open_items(t: Tables, as_of=AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Open items at ``as_of`` with the charge's ``product_id`` kept for later joins."""
+def open_items(t: Tables, as_of=AS_OF, days: int = LOOKBACK_DAYS, balances: DataFrame | None = None) -> DataFrame:
+    """Open items at ``as_of`` with the charge's ``product_id`` kept for later joins.
+
+    ``balances`` holds the accounts' balances at that time; without it the
+    current ones of ``membership`` are used.
+    """
     allocated = allocate_newest_first(
-        account_balances(t),
+        account_balances(t.membership if balances is None else balances),
         committed_charges(t, as_of, days),
         keys=["membership_id", "category"],
         order=[F.col("post_ts").desc(), F.col("item_id").desc()],
@@ -224,19 +227,27 @@ def collections_waterfall(spark: SparkSession, path: str, month=MONTH, *, tables
 
 
 def collections_by_category(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *, tables=None) -> DataFrame:
-    """Collected month to date per account and category: the fall from the opening delinquent balance."""
+    """Collected month to date per account and category: the fall from the opening delinquent balance.
+
+    The opening balances are those stored in ``balance_snapshot`` for the
+    month; of several for an account the earliest counts.
+    """
     t = Tables.of(spark, path, tables)
-    start, _ = month_bounds(month)
+    start, end = month_bounds(month)
+    stored = t.balance_snapshot.where((F.col("as_of_ts") >= ts_lit(start)) & (F.col("as_of_ts") < ts_lit(end)))
+    first = stored.groupBy("membership_id").agg(
+        F.min(F.struct("as_of_ts", "snapshot_id", "dues_balance", "product_balance")).alias("_s")
+    ).select("membership_id", "_s.dues_balance", "_s.product_balance")
 
-    def positive(at):
+    def positive(at, balances=None):
         return (
-            open_items(t, at)
+            open_items(t, at, balances=balances)
             .where(F.col("amount") > 0)
             .groupBy("membership_id", "category")
             .agg(F.sum("amount").alias("amount"))
         )
 
-    opening = positive(start).withColumnRenamed("amount", "opening")
+    opening = positive(start, first).withColumnRenamed("amount", "opening")
     current = positive(as_of).withColumnRenamed("amount", "current")
     return opening.join(current, ["membership_id", "category"], "left").select(
         "membership_id",
@@ -365,12 +376,11 @@ def nonpayment_changes(spark: SparkSession, path: str, *, tables=None) -> DataFr
     """Accounts terminated for non-payment, with what happened on them after their expiration.
 
     Per account: payments, adjustments and their totals after the expiration,
-    whether the account is live again (status not terminated) and whether its
-    draft details changed after the expiration.
+    and whether the account is live again (status not terminated).
     """
     t = Tables.of(spark, path, tables)
     npt = t.membership.where(F.col("termination_reason_id") == codes.TERMINATION_NON_PAYMENT).select(
-        "membership_id", "club_id", "status_id", "expiration_ts", "modified_utc_ts", "eft_payment_type_id"
+        "membership_id", "club_id", "status_id", "expiration_ts"
     )
     after = (
         t.live_tran.select("membership_id", "tran_type_id", "post_ts", "amount")
@@ -393,11 +403,6 @@ def nonpayment_changes(spark: SparkSession, path: str, *, tables=None) -> DataFr
         F.coalesce(F.col("adjustments"), F.lit(0)).cast("bigint").alias("adjustments"),
         F.coalesce(F.col("adjusted"), zero()).alias("adjusted"),
         (F.col("status_id") != codes.STATUS_TERMINATED).alias("reinstated"),
-        (F.col("eft_payment_type_id").isNotNull() & (F.col("modified_utc_ts") > F.col("expiration_ts"))).alias(
-            "draft_details_changed"
-        ),
-    )
-    return out.where(
-        (F.col("payments") > 0) | (F.col("adjustments") > 0) | F.col("reinstated") | F.col("draft_details_changed")
     )
+    return out.where((F.col("payments") > 0) | (F.col("adjustments") > 0) | F.col("reinstated"))
 

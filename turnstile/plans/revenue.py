@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, days_between, month_bounds, month_start, pay_period, to_date, ts_lit
+from turnstile.functions.dates import (
+    add_months, days_between, in_period, month_bounds, month_start, pay_period, to_date, to_datetime, ts_lit,
+)
 from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import filter_like, filter_selection, top_n_per_group
 from turnstile.sources.tables import Tables
@@ -23,13 +25,8 @@ REVENUE_TYPES = (codes.CHARGE, codes.SALE, codes.ADJUSTMENT, codes.REFUND)
 SALE_TYPES = (codes.SALE, codes.REFUND)
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
-def refund_originals(t: Tables) -> DataFrame:
-    """Per non-void refund: the lowest listed original sale present in ``tran`` and its club."""
-    refunds = t.live_tran.where(F.col("tran_type_id") == codes.REFUND)
+def refund_originals(t: Tables, refunds: DataFrame) -> DataFrame:
+    """For each row of ``refunds``: the lowest listed original sale present in ``tran`` and its club."""
     links = refunds.select("tran_id", F.explode("refunded_tran_ids").alias("original_tran_id"))
     originals = t.tran.select(F.col("tran_id").alias("original_tran_id"), F.col("club_id").alias("original_club_id"))
     return (
@@ -42,9 +39,8 @@ def refund_originals(t: Tables) -> DataFrame:
 
 def refund_charged_club(t: Tables) -> DataFrame:
     """Every non-void refund with the club it is charged to."""
-    refunds = t.live_tran.where(F.col("tran_type_id") == codes.REFUND).select(
-        "tran_id", "membership_id", "reason_id", F.col("club_id").alias("refund_club_id"), "amount"
-    )
+    rows = t.live_tran.where(F.col("tran_type_id") == codes.REFUND)
+    refunds = rows.select("tran_id", "membership_id", "reason_id", F.col("club_id").alias("refund_club_id"), "amount")
     home = t.membership.select("membership_id", F.col("club_id").alias("home_club_id"))
     to_home = (
         (F.col("reason_id") == codes.REASON_REFUND_TO_HOME_CLUB)
@@ -57,7 +53,7 @@ def refund_charged_club(t: Tables) -> DataFrame:
         .otherwise(F.col("refund_club_id"))
     )
     return (
-        refunds.join(refund_originals(t), "tran_id", "left")
+        refunds.join(refund_originals(t, rows), "tran_id", "left")
         .join(home, "membership_id", "left")
         .select(
             "tran_id", "original_tran_id", "refund_club_id", "original_club_id", charged.alias("charged_club_id"), "amount"
@@ -80,9 +76,11 @@ def interclub_refund_owed(spark: SparkSession, path: str, *, tables=None) -> Dat
     )
 
 
-def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, end=None) -> DataFrame:
+def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, end=None, only=None) -> DataFrame:
     """Non-void items of the given transaction types with their posting club.
 
+    ``only`` is a further condition on the transactions.
+
     Club 13 posts to the account's home club, the online store (9999) to the
     item's club (or itself when the item names none). A refund posts to the
     club of its lowest-numbered original sale, or to the home club when its
@@ -92,7 +90,10 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
     """
     trans = t.live_tran.where(F.col("tran_type_id").isin(list(types)))
     if start is not None:
-        trans = _period(trans, "post_ts", start, end)
+        trans = in_period(trans, "post_ts", start, end)
+    if only is not None:
+        trans = trans.where(only)
+    originals = refund_originals(t, trans.where(F.col("tran_type_id") == codes.REFUND))
     trans = trans.select(
         "tran_id", "membership_id", "member_id", "tran_type_id", "reason_id", "post_ts", "employee_id",
         "drawer_activity_id", F.col("club_id").alias("tran_club_id"),
@@ -102,7 +103,6 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
         "discount", "commission_employee_ids",
     )
     home = t.membership.select("membership_id", F.col("club_id").alias("home_club_id"))
-    originals = refund_originals(t).select("tran_id", "original_tran_id", "original_club_id")
     refund_club = (
         F.when(F.col("original_tran_id").isNull(), F.col("tran_club_id"))
         .when(
@@ -135,11 +135,11 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
     )
 
 
-def revenue_fact(t: Tables, start, end) -> DataFrame:
+def revenue_fact(t: Tables, start, end, only=None) -> DataFrame:
     """The revenue fact for items posted in ``[start, end)``."""
     club = t.dim("club").select(F.col("club_id").alias("posting_club_id"), "currency")
     return (
-        revenue_items(t, REVENUE_TYPES, start, end)
+        revenue_items(t, REVENUE_TYPES, start, end, only)
         .join(club, "posting_club_id", "left")
         .select(
             "item_id", "tran_id", "posting_club_id", "membership_id", "member_id", "product_id", "tran_type_id",
@@ -341,7 +341,7 @@ def transaction_detail(
 ) -> DataFrame:
     """Item ledger of accounts, voided items included and flagged, with the transaction's tender."""
     t = Tables.of(spark, path, tables)
-    trans = filter_selection(_period(t.tran, "post_ts", start, end), "membership_id", membership_ids).select(
+    trans = filter_selection(in_period(t.tran, "post_ts", start, end), "membership_id", membership_ids).select(
         "tran_id", "membership_id", "post_ts", "tran_type_id", "reason_id", "payment_type_id",
         F.col("tran_voided_id").isNotNull().alias("voided"),
     )
@@ -422,7 +422,7 @@ def payroll_revenue(spark: SparkSession, path: str, start=START, end=END, *, tab
     )
     package_dept = t.tran_item.select(F.col("item_id").alias("package_item_id"), "product_id").join(product, "product_id")
     service = (
-        _period(t.package_session, "delivered_ts", start, end)
+        in_period(t.package_session, "delivered_ts", start, end)
         .join(package_dept, "package_item_id", "left")
         .select("employee_id", "department_id", pay_period(F.to_date("delivered_ts")).alias("pay_period"),
                 zero().alias("sales"), F.col("session_price").alias("service"))
@@ -474,7 +474,7 @@ def price_overrides(spark: SparkSession, path: str, start=START, end=END, *, tab
     """Sold items whose unit price differs from the product's list price."""
     t = Tables.of(spark, path, tables)
     product = t.dim("product").select("product_id", "list_price").where(F.col("list_price") != 0)
-    trans = _period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end).select(
+    trans = in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end).select(
         "tran_id", "club_id", "employee_id"
     )
     items = t.tran_item.where(F.col("quantity") != 0).select("item_id", "tran_id", "product_id", "quantity", "amount", "discount")
@@ -517,18 +517,35 @@ def departments_matching(t: Tables, names) -> list[int]:
     return sorted({r[0] for r in rows.select("department_id").distinct().collect()})
 
 
+def stored_revenue_fact(t: Tables, stored: DataFrame, as_of, start, end) -> DataFrame:
+    """The revenue fact of ``[start, end)``, read from a snapshot that was loaded at ``as_of`` where that still holds.
+
+    The snapshot covers the seven months up to ``as_of``. Transactions outside
+    them, and those added, edited or voided since, are computed from the source.
+    """
+    first = month_start(add_months(as_of, -6))
+    # as_of is club time and modifications are in UTC, so a day more is taken as changed.
+    changed = F.col("modified_utc_ts") >= ts_lit(to_datetime(as_of) - dt.timedelta(days=1))
+    outside = (F.col("post_ts") < ts_lit(first)) | (F.col("post_ts") >= ts_lit(as_of))
+    months = F.col("post_month").between(F.trunc(ts_lit(start).cast("date"), "month"), F.trunc(ts_lit(end).cast("date"), "month"))
+    kept = in_period(stored.where(months), "post_ts", start, end).where(~outside).join(
+        in_period(t.tran, "post_ts", start, end).where(changed).select("tran_id"), "tran_id", "left_anti"
+    )
+    return kept.unionByName(revenue_fact(t, start, end, outside | changed))
+
+
 def revenue_report(
     spark: SparkSession, path: str, club_ids=None, department_ids=None, start=START, end=END, *, fact_path: str | None = None,
-    department_names=None, tables=None,
+    fact_as_of=None, department_names=None, tables=None,
 ) -> DataFrame:
     """Revenue lines of selected clubs and departments in a period, in local currency and USD.
 
     Departments are chosen by id, by name (``department_names``: case-insensitive
     ``LIKE`` patterns such as ``"personal%"``) or both; ``None`` means all.
-    With ``fact_path`` (a snapshot written by the revenue-summary load) and a
-    period inside the months it holds, the lines are read from the stored fact,
-    pruned to the period's month partitions; otherwise they are computed from
-    the transactions. Both give the same lines.
+    With ``fact_path`` (a snapshot written by the revenue-summary load) and
+    ``fact_as_of`` (the time it was loaded for), lines that have not changed
+    since are read from the snapshot, pruned to the period's months, and only
+    the others are computed from the transactions. Both ways give the same lines.
     """
     t = Tables.of(spark, path, tables)
     if department_names is not None:
@@ -536,18 +553,12 @@ def revenue_report(
         department_ids = named if department_ids is None else sorted(set(named) & set(department_ids))
     product = t.dim("product").select("product_id", "department_id")
     club = t.dim("club").select(F.col("club_id").alias("posting_club_id"), "plan_usd_rate")
-    fact = None
-    if fact_path is not None:
-        stored = spark.read.parquet(fact_path)
-        months = stored.agg(F.min("post_month"), F.max("post_month")).first()
-        first, last = to_date(month_start(start)), to_date(month_start(add_months(end, 0) - dt.timedelta(microseconds=1)))
-        if months[0] is not None and months[0] <= first and last <= months[1]:
-            fact = stored.where(
-                (F.col("post_month") >= F.lit(first)) & (F.col("post_month") <= F.lit(last))
-                & (F.col("post_ts") >= ts_lit(start)) & (F.col("post_ts") < ts_lit(end))
-            )
-    if fact is None:
+    if fact_path is None:
         fact = revenue_fact(t, start, end)
+    elif fact_as_of is None:
+        raise ValueError("fact_path needs fact_as_of, the time that the snapshot was loaded for")
+    else:
+        fact = stored_revenue_fact(t, spark.read.parquet(fact_path), fact_as_of, start, end)
     fact = filter_selection(fact, "posting_club_id", club_ids)
     lines = filter_selection(fact.join(product, "product_id", "left"), "department_id", department_ids)
     return lines.join(club, "posting_club_id", "left").select(

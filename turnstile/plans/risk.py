@@ -61,18 +61,22 @@ def account_features(t: Tables, dates: list[dt.datetime]) -> DataFrame:
     )
     member_account = t.member.select("member_id", "membership_id")
     daily_visits = (
-        t.checkins.where((F.col("checkin_ts") >= lo) & (F.col("checkin_ts") < hi))
+        t.checkin.where((F.col("checkin_ts") >= lo) & (F.col("checkin_ts") < hi)).dropDuplicates(["checkin_id"])
         .join(member_account, "member_id")
         .groupBy("membership_id", F.to_date("checkin_ts").alias("day"))
         .agg(F.count("*").alias("n"))
     )
-    visits = _windowed(daily_visits, snaps, {"visits_30": 30, "visits_90": 90}, "n").join(
-        daily_visits.select("membership_id", "day", F.explode(snaps).alias("at"))
-        .where(F.col("day") < F.to_date("at"))
-        .groupBy("membership_id", "at")
-        .agg(F.max("day").alias("last_visit")),
-        ["membership_id", "at"], "full",
+    # The last visit before each snapshot, however long ago: a maximum needs neither a bound nor distinct rows.
+    day = F.to_date("checkin_ts")
+    last = (
+        t.checkin.where(F.col("checkin_ts") < hi).groupBy("member_id")
+        .agg(F.array(*[F.max(F.when(day < F.lit(d.date()), day)) for d in dates]).alias("_last"))
+        .join(member_account, "member_id")
+        .select("membership_id", F.explode(F.arrays_zip(snaps.alias("at"), F.col("_last").alias("day"))).alias("_v"))
+        .groupBy("membership_id", F.col("_v.at").alias("at")).agg(F.max("_v.day").alias("last_visit"))
+        .where(F.col("last_visit").isNotNull())
     )
+    visits = _windowed(daily_visits, snaps, {"visits_30": 30, "visits_90": 90}, "n").join(last, ["membership_id", "at"], "full")
     daily_returns = (
         t.draft.where((F.col("status_id") == codes.DRAFT_RETURNED) & (F.col("draft_ts") >= lo) & (F.col("draft_ts") < hi))
         .groupBy("membership_id", F.to_date("draft_ts").alias("day"))

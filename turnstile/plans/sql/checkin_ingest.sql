@@ -4,4 +4,4 @@ SELECT DISTINCT ch.checkin_id, ch.club_id, ch.member_id, ch.checkin_ts, ch.utc_t
 FROM checkin ch
 WHERE ch.member_id IN (SELECT member_id FROM member) AND ch.club_id IN (SELECT club_id FROM club)
     AND NOT coalesce(ch.checkout_ts < ch.checkin_ts, false)
-    AND ch.checkin_ts >= TIMESTAMP '2015-01-01' AND ch.checkin_ts < ch.loaded_utc_ts + INTERVAL 1 DAY
+    AND ch.checkin_ts >= TIMESTAMP '2015-01-01' AND ch.checkin_ts <= ch.loaded_utc_ts + INTERVAL 1 DAY

@@ -1,4 +1,4 @@
--- Accounts terminated for non-payment that later paid, were adjusted, are live again or changed draft details.
+-- Accounts terminated for non-payment that later paid, were adjusted or are live again.
 WITH npt AS (SELECT * FROM membership WHERE termination_reason_id = 24),
 after AS (
     SELECT t.membership_id, count(*) FILTER (WHERE t.tran_type_id = 2) AS payments,
@@ -11,8 +11,6 @@ after AS (
 )
 SELECT n.membership_id, n.club_id, n.expiration_ts, coalesce(a.payments, 0) AS payments,
     coalesce(a.paid, 0)::DECIMAL(19,4) AS paid, coalesce(a.adjustments, 0) AS adjustments,
-    coalesce(a.adjusted, 0)::DECIMAL(19,4) AS adjusted, n.status_id <> 1 AS reinstated,
-    n.eft_payment_type_id IS NOT NULL AND n.modified_utc_ts > n.expiration_ts AS draft_details_changed
+    coalesce(a.adjusted, 0)::DECIMAL(19,4) AS adjusted, n.status_id <> 1 AS reinstated
 FROM npt n LEFT JOIN after a ON a.membership_id = n.membership_id
 WHERE coalesce(a.payments, 0) > 0 OR coalesce(a.adjustments, 0) > 0 OR n.status_id <> 1
-    OR (n.eft_payment_type_id IS NOT NULL AND n.modified_utc_ts > n.expiration_ts)

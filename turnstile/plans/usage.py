@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import age_years, date_lit, quarter_hour_bin, to_datetime, ts_lit
+from turnstile.functions.dates import age_years, date_lit, in_period, quarter_hour_bin, to_datetime, ts_lit
 from turnstile.functions.money import money_sum
 from turnstile.sources.tables import Tables
 
@@ -26,13 +26,9 @@ WEEK = "2026-06-08"
 FEED_NOW = "2026-06-30T12:00:00"
 
 
-def _period(df: DataFrame, col: str, start, end) -> DataFrame:
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
-
-
 def visits(t: Tables, start, end) -> DataFrame:
     """Check-ins in ``[start, end)`` with feed replays kept once."""
-    return _period(t.checkin, "checkin_ts", start, end).dropDuplicates(["checkin_id"])
+    return in_period(t.checkin, "checkin_ts", start, end).dropDuplicates(["checkin_id"])
 
 
 def usage_summary(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
@@ -48,7 +44,7 @@ def usage_summary(spark: SparkSession, path: str, start=START, end=END, *, table
     t = Tables.of(spark, path, tables)
     region = t.dim("club").select("club_id", "region_id")
     per_member = (
-        _period(t.checkin, "checkin_ts", start, end)
+        in_period(t.checkin, "checkin_ts", start, end)
         .groupBy("club_id", "member_id")
         .agg(F.countDistinct("checkin_id").alias("visits"))
         .join(region, "club_id", "left")
@@ -77,7 +73,7 @@ def usage_summary(spark: SparkSession, path: str, start=START, end=END, *, table
 def usage_quarter_hours(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
     """Visits per club, hour and quarter-hour bin (minutes 0-15, 16-30, 31-45, 46-59)."""
     t = Tables.of(spark, path, tables)
-    rows = _period(t.checkin, "checkin_ts", start, end)
+    rows = in_period(t.checkin, "checkin_ts", start, end)
     return rows.groupBy(
         "club_id", F.hour("checkin_ts").alias("hour"), quarter_hour_bin(F.col("checkin_ts")).alias("bin")
     ).agg(F.countDistinct("checkin_id").alias("visits"))
@@ -198,7 +194,7 @@ def away_usage(spark: SparkSession, path: str, start=START, end=END, *, tables=N
         t.membership.select("membership_id", F.col("club_id").alias("home_club_id")), "membership_id"
     )
     per_club = (
-        _period(t.checkin, "checkin_ts", start, end)
+        in_period(t.checkin, "checkin_ts", start, end)
         .groupBy("member_id", "club_id")
         .agg(F.countDistinct("checkin_id").alias("n"))
         .join(home, "member_id")
@@ -214,8 +210,9 @@ def away_usage(spark: SparkSession, path: str, start=START, end=END, *, tables=N
     )
 
 
-def child_stays(t: Tables) -> DataFrame:
-    return t.checkin.where(F.col("area") == "child_center").dropDuplicates(["checkin_id"])
+def child_stays(t: Tables, condition) -> DataFrame:
+    """Child-centre stays that meet ``condition``; replays are exact copies, so they are filtered before they are removed."""
+    return t.checkin.where((F.col("area") == "child_center") & condition).dropDuplicates(["checkin_id"])
 
 
 def occupancy_ticks(t: Tables, day, now, step: int = 15) -> DataFrame:
@@ -228,7 +225,11 @@ def occupancy_ticks(t: Tables, day, now, step: int = 15) -> DataFrame:
     d0 = dt.datetime.combine(to_datetime(day).date(), dt.time())
     d1 = d0 + dt.timedelta(days=1)
     now_ts = to_datetime(now)
-    stays = child_stays(t).where(F.col("checkin_ts") < ts_lit(d1))
+    # A stay reaches the day if it ends after its start, or is open and began on the day or on now's date.
+    reaches = (F.col("checkout_ts") > ts_lit(d0)) | (
+        F.col("checkout_ts").isNull() & (F.col("checkin_ts") >= ts_lit(min(d0, dt.datetime.combine(now_ts.date(), dt.time()))))
+    )
+    stays = child_stays(t, (F.col("checkin_ts") < ts_lit(d1)) & reaches)
     open_end = F.when(F.to_date("checkin_ts") == F.lit(now_ts.date()), ts_lit(now_ts)).otherwise(
         F.to_timestamp_ntz(F.concat(F.to_date("checkin_ts").cast("string"), F.lit(" 23:59:00")))
     )
@@ -238,9 +239,7 @@ def occupancy_ticks(t: Tables, day, now, step: int = 15) -> DataFrame:
     first_tick = ts_lit(d0 + dt.timedelta(minutes=step))
     last_tick = ts_lit(d1)
     step_expr = F.expr(f"INTERVAL {int(step)} MINUTES")
-    lo = F.greatest(first_tick, F.col("checkin_ts"))
-    hi = F.least(last_tick, F.col("_end"))
-    ticks = bounded.where(hi > lo).select(
+    ticks = bounded.select(
         "club_id", F.explode(F.sequence(first_tick, last_tick, step_expr)).alias("tick"), "checkin_ts", "_end"
     ).where((F.col("checkin_ts") < F.col("tick")) & (F.col("tick") <= F.col("_end")))
     counts = ticks.groupBy("club_id", "tick").agg(F.count("*").alias("present"))
@@ -267,7 +266,7 @@ def overstays(spark: SparkSession, path: str, now=NOW, minutes: int = 120, *, ta
     """Child-centre stays over the limit, missing check-outs, and children present now."""
     t = Tables.of(spark, path, tables)
     now_ts = ts_lit(now)
-    stays = child_stays(t).where(F.col("checkin_ts") <= now_ts)
+    stays = child_stays(t, F.col("checkin_ts") <= now_ts)
     end = F.coalesce(F.col("checkout_ts"), now_ts)
     minutes_in = F.timestamp_diff("MINUTE", F.col("checkin_ts"), end).cast("bigint")
     status = (
@@ -301,20 +300,19 @@ def purchases_with_visits(spark: SparkSession, path: str, week=WEEK, *, tables=N
     w0 = dt.datetime.combine(to_datetime(week).date(), dt.time())
     w1 = w0 + dt.timedelta(days=7)
     cafe = t.dim("product").where(F.col("department") == "Cafe").select("product_id")
-    cafe_trans = t.tran_item.select("tran_id", "product_id").join(cafe, "product_id", "left_semi").select("tran_id").distinct()
     buys = (
-        _period(t.live_tran, "post_ts", w0, w1)
+        in_period(t.live_tran, "post_ts", w0, w1)
         .where(
             (F.col("tran_type_id") == codes.SALE)
             & F.col("payment_type_id").isin(list(codes.CARD_TENDERS))
             & F.col("member_id").isNotNull()
         )
-        .join(cafe_trans, "tran_id", "left_semi")
+        .join(t.tran_item.select("tran_id", "product_id").join(cafe, "product_id", "left_semi"), "tran_id", "left_semi")
         .groupBy("member_id")
         .agg(F.count("*").alias("purchases"), money_sum(F.col("amount")).alias("spend"))
     )
     seen = (
-        _period(t.checkin, "checkin_ts", w0, w1)
+        in_period(t.checkin, "checkin_ts", w0, w1)
         .join(buys.select("member_id"), "member_id", "left_semi")
         .groupBy("member_id")
         .agg(F.countDistinct("checkin_id").alias("visits"))
@@ -336,7 +334,7 @@ def approx_club_reach(spark: SparkSession, path: str, start=START, end=END, lg_c
     """
     t = Tables.of(spark, path, tables)
     return (
-        _period(t.checkin, "checkin_ts", start, end)
+        in_period(t.checkin, "checkin_ts", start, end)
         .groupBy("club_id", F.trunc(F.to_date("checkin_ts"), "month").alias("month"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("double").alias("visitors_estimate"))
     )
@@ -346,7 +344,7 @@ def visit_percentiles(spark: SparkSession, path: str, start=START, end=END, accu
     """Approximate median and 90th percentile of visits per visiting member, per club."""
     t = Tables.of(spark, path, tables)
     per_member = (
-        _period(t.checkin, "checkin_ts", start, end)
+        in_period(t.checkin, "checkin_ts", start, end)
         .groupBy("club_id", "member_id")
         .agg(F.countDistinct("checkin_id").alias("n"))
     )
@@ -391,7 +389,7 @@ def child_checkins(spark: SparkSession, path: str, start=START, end=END, *, tabl
     """
     t = Tables.of(spark, path, tables)
     kids = t.member.select("member_id", "membership_id", "dob", "gender")
-    stays = _period(t.checkin.where(F.col("area") == "child_center"), "checkin_ts", start, end).select(
+    stays = in_period(t.checkin.where(F.col("area") == "child_center"), "checkin_ts", start, end).select(
         "checkin_id", "club_id", "member_id", "checkin_ts"
     )
     return (
@@ -424,7 +422,7 @@ def new_member_milestones(spark: SparkSession, path: str, as_of=AS_OF, milestone
         .select("member_id", "membership_id", "club_id", "join_date", days.cast("int").alias("milestone_days"))
     )
     recent = (
-        _period(t.checkin, "checkin_ts", at - dt.timedelta(days=30), at)
+        in_period(t.checkin, "checkin_ts", at - dt.timedelta(days=30), at)
         .join(members.select("member_id"), "member_id", "left_semi")
         .groupBy("member_id")
         .agg(F.countDistinct("checkin_id").alias("visits_30"))

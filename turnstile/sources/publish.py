@@ -14,12 +14,12 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_path(root: str, label: str) -> str:
     """A new, never-used folder under ``root`` named after ``label`` and the write time."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -33,6 +33,33 @@ def write_snapshot(df: DataFrame, root: str, label: str, partition_by: Sequence[
     return path
 
 
+def current_snapshots(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """The newest complete snapshot of each period of ``table`` under ``root``: label to path.
+
+    A label is the table's name, or the name and a period (``revenue-202605``).
+    Folders of runs that failed have no success marker and are passed over.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    newest: dict[str, str] = {}
+    for name in sorted((f.getPath().getName() for f in files.listStatus(path(root))), key=lambda n: n.split("-")[-2:]):
+        label = name.rsplit("-", 2)[0]
+        if (label == table or label.startswith(f"{table}-")) and files.exists(path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
+            newest[label] = f"{root.rstrip('/')}/{name}"
+    return newest
+
+
+def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All periods of a published table, each from its newest complete snapshot."""
+    frames = [spark.read.parquet(path) for path in current_snapshots(spark, root, table).values()]
+    if not frames:
+        raise FileNotFoundError(f"no complete snapshot of {table} under {root}")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def write_delimited(df: DataFrame, root: str, label: str, order: Sequence[str], sep: str = ",") -> str:
     """Write an ordered text extract with a header into a new folder and return its path.
 

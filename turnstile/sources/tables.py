@@ -76,6 +76,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("enrolment_id", L), ("member_id", L), ("program_id", I), ("program_name", S), ("enrolled_ts", TS),
         ("terminated_ts", TS),
     ),
+    "contact": _schema(
+        ("contact_id", L), ("contact_type_id", I), ("membership_id", L), ("value", S), ("do_not_call", B), ("status", S),
+        ("from_ts", TS), ("thru_ts", TS),
+    ),
+    "employee_job": _schema(
+        ("job_id", L), ("employee_id", L), ("first_name", S), ("last_name", S), ("job", S), ("department_id", I),
+        ("club_id", L), ("start_date", D), ("end_date", D), ("modified_utc_ts", TS),
+    ),
+    "balance_snapshot": _schema(
+        ("snapshot_id", L), ("membership_id", L), ("as_of_ts", TS), ("dues_balance", MONEY), ("product_balance", MONEY),
+    ),
     "package_session": _schema(
         ("session_id", L), ("package_item_id", L), ("member_id", L), ("club_id", L), ("employee_id", L),
         ("delivered_ts", TS), ("session_price", MONEY),
@@ -83,13 +94,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Dimensions whose row count does not grow with the business volume: one row per
-# club and per product in the catalogue. Joins may broadcast them.
+# club and per product in the catalogue.
 FIXED_SIZE = {"club", "product"}
-# Upper bound on the rows of a fixed-size dimension before broadcasting is refused.
-BROADCAST_ROW_LIMIT = 200_000
-# Size checks already made in this process, per session, folder and table, so
-# that a run of many reports over one folder counts each dimension once.
-_CHECKED_DIMS: dict[tuple[int, str, str], bool] = {}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -119,8 +125,6 @@ class Tables:
         self.database = database
         self.catalog = catalog or database is not None
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._given = set(self._frames)
-        self._dim_ok: dict[str, bool] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Tables":
@@ -149,25 +153,10 @@ class Tables:
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
-        """A fixed-size dimension, broadcast after its row count is checked.
-
-        Beyond ``BROADCAST_ROW_LIMIT`` rows the frame is returned unhinted and
-        the join falls back to a shuffle join chosen by adaptive execution.
-        """
+        """A dimension that does not grow with the business; Spark broadcasts it when it is below its threshold."""
         if name not in FIXED_SIZE:
-            raise ValueError(f"{name} grows with the data and is not broadcast")
-        df = self.get(name)
-        if name not in self._dim_ok:
-            from_folder = name not in self._given and self.path is not None
-            key = (id(self.spark), self.path, name)
-            if from_folder and key in _CHECKED_DIMS:
-                fits = _CHECKED_DIMS[key]
-            else:
-                fits = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-                if from_folder:
-                    _CHECKED_DIMS[key] = fits
-            self._dim_ok[name] = fits
-        return F.broadcast(df) if self._dim_ok[name] else df
+            raise ValueError(f"{name} grows with the data")
+        return self.get(name)
 
     @property
     def checkins(self) -> DataFrame:

@@ -22,6 +22,8 @@ from turnstile.session import new_output_path
 from turnstile.sources.publish import write_snapshot
 from turnstile.sources.tables import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_KEYS = ["club_id", "visit_date", "member_id"]
 
 
@@ -39,7 +41,11 @@ def start_club_day_stream(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+    """Start the streaming query; returns the ``StreamingQuery``.
+
+    Its state has a row for every check-in id and grows with the history, so
+    it is kept in RocksDB on disk rather than in the executors' memory.
+    """
     reader = spark.readStream.schema(SCHEMAS["checkin"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -52,7 +58,12 @@ def start_club_day_stream(
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def _batches(spark: SparkSession, out_dir: str, after: int, upto: int) -> DataFrame | None:
@@ -124,11 +135,12 @@ def last_batch_id(query) -> int:
 
 
 def checkin_stream_club_day(spark: SparkSession, path: str) -> DataFrame:
-    """Run the stream over the ``checkin`` table of ``path`` to the end and return the totals."""
+    """Run the stream over the ``checkin`` table of ``path``, a file or a folder of files, to the end and return the totals."""
     work = new_output_path(spark, "checkin_stream")
-    query = start_club_day_stream(
-        spark, path, f"{work}/updates", f"{work}/checkpoint", file_glob="checkin.parquet"
-    )
+    table = f"{path.rstrip('/')}/checkin.parquet"
+    one_file = [name.rpartition("/")[2] for name in spark.read.schema(SCHEMAS["checkin"]).parquet(table).inputFiles()] == ["checkin.parquet"]
+    feed, glob = (path, "checkin.parquet") if one_file else (table, "*.parquet")
+    query = start_club_day_stream(spark, feed, f"{work}/updates", f"{work}/checkpoint", file_glob=glob)
     query.awaitTermination()
     return club_day_totals(spark, f"{work}/updates")
 
