@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "club", "product", "membership", "member", "tran", "tran_item", "drawer", "draft", "checkin",
     "subscription", "enrolment", "package_session", "contact", "employee_job", "balance_snapshot",
+    "reporting_hierarchy",
 ]
 
 

@@ -197,8 +197,63 @@ def test_rerun_of_a_month_replaces_it_for_readers(spark, scratch):
 def test_wrong_balance_is_reported(spark, tables):
     t = tables(
         membership=[{"membership_id": i, "dues_balance": b, "product_balance": 0} for i, b in ((1, 70), (2, 75))],
-        tran=[{"tran_id": i, "membership_id": i, "post_ts": at("2026-02-01"), "amount": -30} for i in (1, 2)],
+        tran=[
+            {"tran_id": 10 * i + k, "membership_id": i, "post_ts": at(day), "amount": -30}
+            for i in (1, 2) for k, day in enumerate(("2026-04-30 23:59:59", "2026-05-01"))
+        ],
+        balance_snapshot=[
+            {"snapshot_id": 10 * i + k, "membership_id": i, "as_of_ts": at(day), "dues_balance": b, "product_balance": 0}
+            for i in (1, 2) for k, (day, b) in enumerate((("2026-04-01", 130), ("2026-05-01", 100), ("2026-08-01", 5)))
+        ],
+    )
+    row = one(quality.reconcile_balances(spark, None, "2026-07-01", tables=t))
+    assert (row["membership_id"], row["computed"], row["difference"]) == (2, 70, 5)
+
+
+def test_restated_month_counts_late_and_voided_items(spark, tables, scratch):
+    def sale(i, posted, changed, void=None):
+        return {"tran_id": i, "club_id": 1, "tran_type_id": codes.SALE, "post_ts": at("2026-05-31 20:00"), "post_utc_ts": at(posted),
+                "modified_utc_ts": at(changed), "tran_voided_id": void}
+
+    t = tables(
+        tran=[
+            sale(1, "2026-05-31", "2026-05-31"),
+            sale(2, "2026-05-31", "2026-06-01", void=9),  # voided at the close or later
+            sale(3, "2026-05-31", "2026-05-31 23:59:59", void=9),  # voided before it
+            sale(4, "2026-06-01", "2026-06-01"),  # came in late
+        ],
+        tran_item=[{"item_id": i, "tran_id": i, "product_id": 7, "amount": 10**i, "quantity": 1} for i in (1, 2, 3, 4)],
+    )
+    for _ in range(2):
+        row = one(loads.revenue_restatement(spark, None, "2026-05-01", "2026-06-01", scratch, tables=t))
+        assert tuple(row)[1:] == (110, 10010, 9900, 1, 1)
+        assert read_current(spark, scratch, "month_revenue").agg(F.sum("amount")).first()[0] == 10010
+
+
+def test_home_club_refund_without_its_original_goes_home(spark, tables):
+    refund = {"tran_type_id": codes.REFUND, "club_id": 2, "membership_id": 1, "post_ts": at("2026-05-02"), "refunded_tran_ids": [99]}
+    t = tables(
+        membership=[{"membership_id": 1, "club_id": 5}],
+        tran=[{**refund, "tran_id": 1, "reason_id": codes.REASON_REFUND_TO_HOME_CLUB}, {**refund, "tran_id": 2, "reason_id": 1}],
+        tran_item=[{"item_id": i, "tran_id": i, "amount": -1} for i in (1, 2)],
+    )
+    assert {r["item_id"]: r["posting_club_id"] for r in revenue.revenue_items(t).collect()} == {1: 5, 2: 2}
+
+
+def test_hierarchy_of_the_last_day_covers_the_whole_period(spark, tables):
+    row = {"gl_group_id": 1, "division": "Fitness", "subdivision": "s", "product_group": "g", "region_type": "Region"}
+    t = tables(
+        product=[{"product_id": 7, "gl_group_id": 1}, {"product_id": 8, "gl_group_id": 2}],
+        reporting_hierarchy=[
+            {**row, "hierarchy_id": 1, "department": "Old", "effective_date": dt.date(2015, 1, 1), "expiration_date": dt.date(2026, 5, 31)},
+            {**row, "hierarchy_id": 2, "department": "New", "effective_date": dt.date(2026, 5, 31), "expiration_date": dt.date(2099, 1, 1)},
+            {**row, "hierarchy_id": 3, "gl_group_id": 2, "department": "Spa", "division": "Other", "region_type": "Area",
+             "effective_date": dt.date(2026, 5, 31), "expiration_date": dt.date(2099, 1, 1)},
+        ],
+        tran=[{"tran_id": 1, "club_id": 1, "tran_type_id": codes.SALE, "post_ts": at("2026-04-01")}],
+        tran_item=[{"item_id": 1, "tran_id": 1, "product_id": 7, "amount": 5}],
     )
-    opening = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(100))], "membership_id long, opening decimal(19,4)")
-    row = one(quality.reconcile_balances(t.membership, t.tran, opening, at("2026-01-01"), at("2026-07-01")))
-    assert row["membership_id"] == 2
+    sold = one(revenue.reporting_hierarchy_sales(spark, None, "2026-04-01", "2026-05-01", tables=t))
+    assert (sold["department"], sold["report_region_type"], sold["sales"], sold["refunds"]) == ("New", "Region", 5, 0)
+    assert revenue.reporting_hierarchy_sales(spark, None, "2026-04-01", "2026-04-01", tables=t).first()["department"] == "Old"
+    assert revenue.reporting_hierarchy_sales(spark, None, "2026-04-01", "2026-05-01", divisions=["Other"], tables=t).count() == 0

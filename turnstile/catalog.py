@@ -30,6 +30,9 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "deferred_revenue_journal": revenue.deferred_revenue_journal,
         "deferred_revenue_report": revenue.deferred_revenue_report,
         "sales_by_department": revenue.sales_by_department,
+        "reporting_hierarchy_sales": revenue.reporting_hierarchy_sales,
+        "product_affinity": revenue.product_affinity,
+        "revenue_restatement": loads.revenue_restatement,
         "transaction_detail": revenue.transaction_detail,
         "commission_split": revenue.commission_split,
         "commission_sales_load": loads.commission_sales_load_query,
@@ -142,6 +145,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "integrity_checks": quality.integrity_checks,
         "transaction_feed_check": quality.transaction_feed_check,
         "checkin_clock_check": quality.checkin_clock_check,
+        "reconcile_balances": quality.reconcile_balances,
         "current_employee_record": quality.current_employee_record,
         "churn_risk": risk.churn_risk,
     }

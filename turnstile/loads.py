@@ -23,7 +23,7 @@ from turnstile import codes
 from turnstile.functions.dates import to_date, to_datetime, ts_lit
 from turnstile.functions.money import money
 from turnstile.plans import billing, membership, partners, receivables, revenue
-from turnstile.session import work_dir
+from turnstile.session import new_output_path, work_dir
 from turnstile.sources.publish import write_delimited, write_snapshot
 from turnstile.sources.tables import SCHEMAS, Tables
 
@@ -49,6 +49,31 @@ def revenue_summary_load(spark: SparkSession, path: str, root: str, as_of=revenu
     return write_snapshot(fact, root, f"revenue_summary-{to_date(as_of):%Y%m%d}", ["post_month"])
 
 
+def month_revenue_load(spark: SparkSession, path: str, root: str, month=revenue.MONTH, known_at=None, *, tables=None) -> str:
+    """Publish a month's revenue items, as they stand or as they stood at ``known_at``, as the month's newest version.
+
+    Earlier versions stay in their own folders. ``read_current`` gives readers
+    only the newest of each month.
+    """
+    items = revenue.month_revenue(Tables.of(spark, path, tables), month, known_at)
+    return write_snapshot(items, root, f"month_revenue-{to_date(month):%Y%m}")
+
+
+def revenue_restatement(
+    spark: SparkSession, path: str, month=revenue.MONTH, closed_at=revenue.AS_OF, root: str | None = None, *, tables=None
+) -> DataFrame:
+    """Publish a month's revenue at its close, restate it with later voids and entries, and compare both per club.
+
+    Both versions are written under ``root``, by default a new folder in the
+    session's working folder; a rerun adds another version with the same totals.
+    """
+    root = root or new_output_path(spark, "revenue_restatement")
+    t = Tables.of(spark, path, tables)
+    published = month_revenue_load(spark, path, root, month, closed_at, tables=t)
+    restated = month_revenue_load(spark, path, root, month, tables=t)
+    return revenue.restated_revenue(spark.read.parquet(published), spark.read.parquet(restated))
+
+
 # --------------------------------------------------------------------------- ledger
 
 

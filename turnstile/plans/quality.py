@@ -10,39 +10,43 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import to_datetime, ts_lit
-from turnstile.functions.money import zero, money
+from turnstile.functions.money import money, nz, zero
+from turnstile.operators.relational import latest_per_key
 from turnstile.sources.tables import Tables
 
-AS_OF = "2026-06-01"
 NOW = "2026-07-01T00:00:00"
 
 
-def reconcile_balances(membership: DataFrame, tran: DataFrame, opening: DataFrame, t0, now) -> DataFrame:
-    """Accounts whose stored balance disagrees with the opening balance plus the ledger since ``t0``.
+def reconcile_balances(spark: SparkSession, path: str, now=NOW, *, tables=None) -> DataFrame:
+    """Accounts whose stored balance disagrees with their latest balance snapshot plus the ledger since then.
 
     Accounts with a transaction modified within the hour before ``now`` are
-    still being posted to and are skipped.
+    still being posted to and are skipped, as are those without a snapshot.
     """
+    t = Tables.of(spark, path, tables)
     now_ts = to_datetime(now)
-    live = tran.where(F.col("tran_voided_id").isNull())
+    balance = F.col("dues_balance") + F.col("product_balance")
+    taken = t.balance_snapshot.where(F.col("as_of_ts") <= ts_lit(now_ts)).withColumn("opening", balance)
+    opening = latest_per_key(taken, ["membership_id"], [F.col("as_of_ts"), F.col("snapshot_id")], ["as_of_ts", "opening"])
+    # The oldest snapshot in use bounds what is read of the ledger.
+    since = opening.agg(F.min("as_of_ts")).scalar()
     moved = (
-        live.where((F.col("post_ts") >= ts_lit(t0)) & (F.col("post_ts") < ts_lit(now_ts)))
+        t.live_tran.where((F.col("post_ts") < ts_lit(now_ts)) & (F.col("post_ts") >= since))
+        .select("membership_id", "post_ts", "amount")
+        .join(opening.select("membership_id", "as_of_ts"), "membership_id")
+        .where(F.col("post_ts") >= F.col("as_of_ts"))
         .groupBy("membership_id")
-        .agg(F.sum("amount").alias("_moved"))
+        .agg(F.sum("amount").alias("moved"))
     )
-    busy = tran.where(
-        (F.col("modified_utc_ts") > ts_lit(now_ts - dt.timedelta(hours=1))) & (F.col("modified_utc_ts") <= ts_lit(now_ts))
+    busy = t.tran.where(
+        (F.col("modified_utc_ts") >= ts_lit(now_ts - dt.timedelta(hours=1))) & (F.col("modified_utc_ts") <= ts_lit(now_ts))
     ).select("membership_id")
-    stored = membership.select("membership_id", (F.col("dues_balance") + F.col("product_balance")).alias("stored"))
     return (
-        stored.join(opening, "membership_id", "left")
+        t.membership.select("membership_id", money(balance).alias("stored"))
+        .join(opening, "membership_id")
         .join(moved, "membership_id", "left")
         .join(busy, "membership_id", "left_anti")
-        .select(
-            "membership_id",
-            money(F.col("stored")).alias("stored"),
-            money(F.coalesce(F.col("opening"), zero()) + F.coalesce(F.col("_moved"), zero())).alias("computed"),
-        )
+        .select("membership_id", "stored", money(F.col("opening") + nz(F.col("moved"))).alias("computed"))
         .withColumn("difference", money(F.col("stored") - F.col("computed")))
         .where(F.col("difference") != 0)
     )
@@ -130,35 +134,16 @@ def transaction_feed_check(spark: SparkSession, path: str, *, tables=None) -> Da
     return feed_violations(Tables.of(spark, path, tables))
 
 
-def employee_history(t: Tables) -> DataFrame:
-    """Dated activity records per employee: sales and payments taken at the desk, sessions
-    delivered, and accounts sold as advisor. Automated and online postings (negative ids) are
-    not people and are left out."""
-    desk = t.tran.where(F.col("employee_id") > 0).select(
-        "employee_id", "club_id", F.lit("desk").alias("role"), F.col("post_ts").alias("ts"), F.col("tran_id").alias("record_id")
-    )
-    trainer = t.package_session.select(
-        "employee_id", "club_id", F.lit("trainer").alias("role"), F.col("delivered_ts").alias("ts"), F.col("session_id").alias("record_id")
-    )
-    advisor = t.membership.select(
-        F.col("advisor_id").alias("employee_id"), "club_id", F.lit("advisor").alias("role"), F.col("created_ts").alias("ts"),
-        F.col("membership_id").alias("record_id"),
-    )
-    return desk.unionByName(trainer).unionByName(advisor).where(F.col("employee_id").isNotNull())
-
-
 def current_employee_record(spark: SparkSession, path: str, *, tables=None) -> DataFrame:
-    """Latest record per employee (by time, then record id) with first and last activity and record count."""
+    """Latest job of each employee: an open one before ended ones, then the latest start, correction and record id."""
     t = Tables.of(spark, path, tables)
-    hist = employee_history(t)
-    return hist.groupBy("employee_id").agg(
-        F.max(F.struct("ts", "record_id", "club_id", "role")).alias("_l"),
-        F.min("ts").alias("first_seen"),
-        F.count("*").alias("records"),
-    ).select(
-        "employee_id", F.col("_l.club_id").alias("club_id"), F.col("_l.role").alias("role"), "first_seen",
-        F.col("_l.ts").alias("last_seen"), "records",
-    )
+    open_end = F.coalesce("end_date", F.lit("9999-12-31").cast("date"))
+    order = [open_end, F.col("start_date"), F.col("modified_utc_ts"), F.col("job_id")]
+    values = ["first_name", "last_name", "job", "department_id", "club_id", "start_date", "end_date"]
+    latest = latest_per_key(t.employee_job, ["employee_id"], order, values)
+    return latest.withColumns({
+        "first_name": F.trim("first_name"), "last_name": F.trim("last_name"), "employed": F.col("end_date").isNull(),
+    })
 
 
 # Club time zones as the check-in feed names them, with the region whose rules

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from turnstile import codes
 from turnstile.functions.dates import (
-    add_months, days_between, in_period, month_bounds, month_start, pay_period, to_date, to_datetime, ts_lit,
+    add_months, date_lit, days_between, in_period, month_bounds, month_start, pay_period, to_date, to_datetime, ts_lit,
 )
 from turnstile.functions.money import zero, money, money_sum, nz
-from turnstile.operators.relational import filter_like, filter_selection, top_n_per_group
+from turnstile.operators.relational import filter_like, filter_selection, latest_per_key, top_n_per_group
 from turnstile.sources.tables import Tables
 
 START = "2025-01-01"
@@ -76,19 +76,21 @@ def interclub_refund_owed(spark: SparkSession, path: str, *, tables=None) -> Dat
     )
 
 
-def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, end=None, only=None) -> DataFrame:
-    """Non-void items of the given transaction types with their posting club.
+def revenue_items(
+    t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, end=None, only=None, voided: bool = False
+) -> DataFrame:
+    """Items of the given transaction types with their posting club, non-void ones unless ``voided`` asks for all.
 
     ``only`` is a further condition on the transactions.
 
     Club 13 posts to the account's home club, the online store (9999) to the
     item's club (or itself when the item names none). A refund posts to the
     club of its lowest-numbered original sale, or to the home club when its
-    reason is a refund to the home club or that sale was made at club 13; a
-    refund whose originals are absent stays at its own club. Anything else
-    posts to the transaction's club.
+    reason is a refund to the home club or that sale was made at club 13; any
+    other refund whose originals are absent stays at its own club. Anything
+    else posts to the transaction's club.
     """
-    trans = t.live_tran.where(F.col("tran_type_id").isin(list(types)))
+    trans = (t.tran if voided else t.live_tran).where(F.col("tran_type_id").isin(list(types)))
     if start is not None:
         trans = in_period(trans, "post_ts", start, end)
     if only is not None:
@@ -104,11 +106,11 @@ def revenue_items(t: Tables, types: Iterable[int] = REVENUE_TYPES, start=None, e
     )
     home = t.membership.select("membership_id", F.col("club_id").alias("home_club_id"))
     refund_club = (
-        F.when(F.col("original_tran_id").isNull(), F.col("tran_club_id"))
-        .when(
+        F.when(
             (F.col("reason_id") == codes.REASON_REFUND_TO_HOME_CLUB) | (F.col("original_club_id") == codes.CORPORATE_CLUB),
             F.col("home_club_id"),
         )
+        .when(F.col("original_tran_id").isNull(), F.col("tran_club_id"))
         .otherwise(F.col("original_club_id"))
     )
     posting = (
@@ -336,6 +338,108 @@ def sales_by_department(spark: SparkSession, path: str, start=START, end=END, *,
     )
 
 
+def reporting_hierarchy_sales(
+    spark: SparkSession, path: str, first_month=START, last_month="2026-06-01", divisions=None, departments=None, *, tables=None
+) -> DataFrame:
+    """Sales per club and product group under the reporting hierarchy in force on the last month's last day.
+
+    That one version of the hierarchy covers the whole period, so months before
+    a group moved are comparable with those after. Products without a product
+    group on that day are left out.
+    """
+    t = Tables.of(spark, path, tables)
+    start, end = month_start(first_month), month_bounds(last_month)[1]
+    day = date_lit(end - dt.timedelta(days=1))
+    valid = t.dim("reporting_hierarchy").where((F.col("effective_date") <= day) & (F.col("expiration_date") > day))
+    names = ["division", "subdivision", "department", "product_group"]
+    groups = latest_per_key(valid, ["gl_group_id"], [F.col("hierarchy_id")], names).where(F.trim("product_group") != "")
+    groups = filter_selection(filter_selection(groups, "division", divisions), "department", departments)
+    selected = filter_selection(filter_selection(valid, "division", divisions), "department", departments)
+    region_type = selected.agg(
+        F.when(F.min("region_type") == F.max("region_type"), F.min("region_type")).otherwise("Region")
+    ).scalar()
+    product = t.dim("product").select("product_id", "gl_group_id").join(groups, "gl_group_id")
+    return (
+        revenue_items(t, SALE_TYPES, start, end)
+        .join(product, "product_id")
+        .groupBy("posting_club_id", *names)
+        .agg(
+            money_sum(F.col("amount")).alias("sales"),
+            money_sum(F.when(F.col("tran_type_id") == codes.REFUND, F.col("amount"))).alias("refunds"),
+        )
+        .select("posting_club_id", *names, region_type.alias("report_region_type"), "sales", "refunds")
+    )
+
+
+def product_affinity(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
+    """Pairs of products bought by the same accounts, and how much more often than by chance (``lift``).
+
+    An account's distinct products form its basket, which the catalogue bounds.
+    Equal baskets are counted first, so pairs are formed once for each
+    different basket and not for each account.
+    """
+    t = Tables.of(spark, path, tables)
+    sales = in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end)
+    bought = t.tran_item.where(F.col("quantity") > 0).select("tran_id", "product_id")
+    baskets = (
+        sales.select("tran_id", "membership_id").join(bought, "tran_id")
+        .groupBy("membership_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+        .groupBy("basket").agg(F.count("*").alias("accounts"))
+    )
+    # A product paired with itself counts its buyers.
+    from_here_on = F.transform(
+        "basket",
+        lambda a, i: F.transform(
+            F.slice("basket", i + 1, F.size("basket")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))
+        ),
+    )
+    pairs = (
+        baskets.select("accounts", F.explode(F.flatten(from_here_on)).alias("pair"))
+        .groupBy("pair.product_a", "pair.product_b").agg(F.sum("accounts").alias("buyers_both"))
+    )
+    buyers = pairs.where(F.col("product_a") == F.col("product_b"))
+    accounts = baskets.agg(F.sum("accounts")).scalar()
+    return (
+        pairs.where(F.col("product_a") != F.col("product_b"))
+        .join(buyers.select("product_a", F.col("buyers_both").alias("buyers_a")), "product_a")
+        .join(buyers.select("product_b", F.col("buyers_both").alias("buyers_b")), "product_b")
+        .select(
+            "product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
+            (F.col("buyers_both").cast("double") * accounts / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"),
+        )
+    )
+
+
+def month_revenue(t: Tables, month, known_at=None) -> DataFrame:
+    """Revenue items posted in a month: as they stand, or as they stood at ``known_at`` (UTC)."""
+    start, end = month_bounds(month)
+    if known_at is None:
+        items = revenue_items(t, REVENUE_TYPES, start, end)
+    else:
+        at = ts_lit(known_at)
+        counted = (F.col("post_utc_ts") < at) & (F.col("tran_voided_id").isNull() | (F.col("modified_utc_ts") >= at))
+        items = revenue_items(t, REVENUE_TYPES, start, end, counted, voided=True)
+    return items.select("item_id", "posting_club_id", "amount")
+
+
+def restated_revenue(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Per club: revenue of a month as published and as restated, and the items that make the difference."""
+    both = published.withColumn("version", F.lit(1)).unionByName(current.withColumn("version", F.lit(2)))
+    first, second = F.col("version") == 1, F.col("version") == 2
+    items = both.groupBy("item_id", "posting_club_id").agg(
+        F.sum(F.when(first, F.col("amount"))).alias("was"), F.sum(F.when(second, F.col("amount"))).alias("now"),
+        F.bool_or(first).alias("in_published"), F.bool_or(second).alias("in_current"),
+    )
+    totals = items.groupBy("posting_club_id").agg(
+        money_sum(F.col("was")).alias("published"), money_sum(F.col("now")).alias("restated"),
+        F.count_if(~F.col("in_current")).alias("voided_items"), F.count_if(~F.col("in_published")).alias("late_items"),
+    )
+    return totals.select(
+        "posting_club_id", "published", "restated", money(F.col("restated") - F.col("published")).alias("difference"),
+        "voided_items", "late_items",
+    )
+
+
 def transaction_detail(
     spark: SparkSession, path: str, membership_ids=None, start=START, end=END, *, tables=None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ items AS (
         CASE WHEN t.club_id = 13 THEN m.club_id
              WHEN t.club_id = 9999 THEN coalesce(i.club_id, 9999)
              WHEN t.tran_type_id = 5 THEN
-                 CASE WHEN o.original_tran_id IS NULL THEN t.club_id
-                      WHEN t.reason_id = 108 OR ot.club_id = 13 THEN m.club_id
+                 CASE WHEN t.reason_id = 108 OR ot.club_id = 13 THEN m.club_id
+                      WHEN o.original_tran_id IS NULL THEN t.club_id
                       ELSE ot.club_id END
              ELSE t.club_id END AS posting_club_id
     FROM tran t

@@ -84,6 +84,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("job_id", L), ("employee_id", L), ("first_name", S), ("last_name", S), ("job", S), ("department_id", I),
         ("club_id", L), ("start_date", D), ("end_date", D), ("modified_utc_ts", TS),
     ),
+    "reporting_hierarchy": _schema(
+        ("hierarchy_id", L), ("gl_group_id", I), ("division", S), ("subdivision", S), ("department", S), ("product_group", S),
+        ("region_type", S), ("effective_date", D), ("expiration_date", D),
+    ),
     "balance_snapshot": _schema(
         ("snapshot_id", L), ("membership_id", L), ("as_of_ts", TS), ("dues_balance", MONEY), ("product_balance", MONEY),
     ),
@@ -94,8 +98,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Dimensions whose row count does not grow with the business volume: one row per
-# club and per product in the catalogue.
-FIXED_SIZE = {"club", "product"}
+# club, per product in the catalogue and per version of a product group.
+FIXED_SIZE = {"club", "product", "reporting_hierarchy"}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
