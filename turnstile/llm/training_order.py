@@ -14,7 +14,6 @@ training reads sequentially and resumes at any step.
 from __future__ import annotations
 
 import functools
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -32,7 +31,6 @@ LENGTH = 2048
 PER_SHARD = 4096
 END_OF_TEXT = 50256
 ROUNDS = 4
-REMEMBERED = 500_000
 # A record: the id of the document that its first token comes from (all bits set if NULL), the tokens, a line feed.
 RECORD = np.dtype([("first_doc", ">i8"), ("ids", "<u2", LENGTH), ("end", "u1")])
 
@@ -55,31 +53,17 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 class Tokens:
-    """Token ids of texts as 16-bit integers, an end-of-text token included; remembers words."""
+    """Token ids of texts as 16-bit integers, an end-of-text token included."""
 
     def __init__(self, rank_file: bytes):
         ranks = Codec(rank_file).ranks
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
-        self.end = np.array([END_OF_TEXT], dtype="<u2").tobytes()
-        self.runs_of_blanks = re.compile(r" \s").search
-
-    def _ids(self, text: str) -> bytes:
-        return array("H", self.encode(text)).tobytes()
 
     def of(self, text: str | None) -> bytes:
-        """A piece of the split pattern starts at every blank before a letter, so such words can be encoded one by one."""
-        if not text:
-            return self.end
-        if self.runs_of_blanks(text):
-            return self._ids(text) + self.end
-        first, *words = text.split(" ")
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._ids(" " + word)
-        return self._ids(first) + b"".join(map(known.__getitem__, words)) + self.end
+        return array("H", [*self.encode(text or ""), END_OF_TEXT]).tobytes()
+
+    def length(self, text: str | None) -> int:
+        return len(self.encode(text or "")) + 1
 
 
 @functools.lru_cache(maxsize=1)
@@ -101,9 +85,9 @@ def write_shards(docs: DataFrame, rank_file: bytes, key: int = 1) -> tuple[str,
 
     @F.pandas_udf("long")
     def length(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        of = tokens(rank_file).of
+        length_of = tokens(rank_file).length
         for batch in texts:
-            yield pd.Series([len(of(text)) // 2 for text in batch], dtype="int64")
+            yield pd.Series([length_of(text) for text in batch], dtype="int64")
 
     counted = docs.select(F.spark_partition_id().alias("part"), length("text").alias("n"))
     held = {r["part"]: -(-r["n"] // LENGTH) for r in counted.groupBy("part").agg(F.sum("n").alias("n")).collect()}
