@@ -91,21 +91,25 @@ def with_next_tail(text: str, following: str) -> str:
 def _runs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` dealt into runs of neighbouring ids, highest first, each with a guest: the next run's first row.
 
-    Only a few ids that cut the runs pass through the driver.
+    Spark's range partitioning of the ids alone finds runs of like length.
+    Only the highest id of each passes through the driver.
     """
     spark = docs.sparkSession
-    number = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.array(*[F.lit(i / number) for i in range(1, number)])
-    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * number)).first()[0] or []), reverse=True)
-    run = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(
-        F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<long>"), lambda cut: cut > F.col("doc_id")))
-    )
-    tops = {r["run"]: r["top"] for r in docs.groupBy(run.alias("run")).agg(F.max("doc_id").alias("top")).collect()}
-    order = sorted(tops)
-    first = spark.createDataFrame(
-        [(tops[r], order[i - 1]) for i, r in enumerate(order)], "top long, before int"
-    )
+    number = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = docs.select("doc_id").repartitionByRange(number, "doc_id").groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("top"))
+    tops = np.array(sorted(row["top"] for row in ranges.collect() if row["top"] is not None), dtype=np.int64)
+    last = max(len(tops) - 1, 0)
+
+    @F.pandas_udf("int")
+    def run_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.clip(last - np.searchsorted(tops, ids), 0, last))
+
+    # Rows without an id follow the lowest one.
+    run = run_of(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
+    highest = tops[::-1].tolist() or [None]
+    first = spark.createDataFrame([(top, (i - 1) % len(highest)) for i, top in enumerate(highest)], "top long, before int")
     rows = docs.select("doc_id", "text", run.alias("run"), F.lit(False).alias("guest"))
+    # One row for each run.
     guests = docs.join(F.broadcast(first), F.col("doc_id").eqNullSafe(F.col("top"))).select(
         "doc_id", "text", F.col("before").alias("run"), F.lit(True).alias("guest")
     )

@@ -82,12 +82,6 @@ def _shelf(keys: np.ndarray, shelves: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shelves)) >> np.uint64(32)
 
 
-def _by_shelf(keys: np.ndarray, shelves: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts ``keys``, and where each shelf begins in it."""
-    order = np.argsort(keys)
-    return order, np.searchsorted(_shelf(keys[order], shelves), np.arange(shelves + 1))
-
-
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """Log-probability of every text under a model of the texts for which ``training`` is true.
 
@@ -108,13 +102,17 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     def ask(texts: pd.DataFrame) -> pd.DataFrame:
         stream = Stream(texts["text"].tolist())
-        sent: dict[str, list] = {"shelf": list(range(blocks)), "block": [int(texts["block"].iloc[0])] * blocks}
+        # Only shelves that keep something of the block hear from it, so messages grow with the text, not with blocks squared.
+        shelves = np.union1d(_shelf(stream.word_keys, blocks), _shelf(stream.pair_keys, blocks))
+        sent = {"shelf": shelves.astype(np.int64), "block": np.full(len(shelves), texts["block"].iloc[0])}
         both = zip(("word", "pair"), (stream.word_keys, stream.pair_keys), stream.counts(texts["training"].to_numpy(bool)))
         for name, keys, counts in both:
-            order, edges = _by_shelf(keys, blocks)
+            order = np.argsort(keys)
             keys, counts = keys[order], counts[order]
-            sent[f"{name}_steps"] = [_pack(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in zip(edges, edges[1:])]
-            sent[f"{name}_counts"] = [_pack(counts[i:j]) for i, j in zip(edges, edges[1:])]
+            at = _shelf(keys, blocks)
+            spans = list(zip(np.searchsorted(at, shelves), np.searchsorted(at, shelves, "right")))
+            sent[f"{name}_steps"] = [_pack(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in spans]
+            sent[f"{name}_counts"] = [_pack(counts[i:j]) for i, j in spans]
         return pd.DataFrame(sent)
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:

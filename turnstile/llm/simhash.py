@@ -188,10 +188,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id, NULL last."""
-    fingerprints = saved(docs.select("doc_id", fingerprint(F.col("text")).alias("fp")))
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp")).alias("kept")
-    kept = fingerprints.join(groups(fingerprints), "fp").groupBy("root").agg(smallest)
-    # Id and fingerprint together name a row, so copies of one text don't meet in one task.
-    row = kept.select(F.xxhash64("kept.doc_id", "kept.fp").alias("_row"))
-    named = docs.withColumn("_row", F.xxhash64("doc_id", fingerprint(F.col("text"))))
-    return named.join(row, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    # Id and text together name a row, so copies of one text don't meet in one task.
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    fingerprints = saved(docs.select("doc_id", fingerprint(F.col("text")).alias("fp"), row))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp", "_row")).alias("kept")
+    kept = fingerprints.join(groups(fingerprints), "fp").groupBy("root").agg(smallest).select("kept._row")
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
