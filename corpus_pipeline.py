@@ -20,8 +20,12 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the folder's labels, finds good."""
-    return quality_classifier.keep_good(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
+    """Documents that the classifier finds good.
+
+    It learns from all labelled documents of the folder, as most bad examples are no longer among ``docs``.
+    """
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    return quality_classifier.keep_good(docs, labels, learn_from=documents(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

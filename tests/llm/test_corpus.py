@@ -122,6 +122,25 @@ def test_pipeline_stages_take_effect(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).count() == counts[-1]
 
 
+def test_classifier_stage_removes_junk_that_passes_the_rules(spark, scratch):
+    """All labelled junk but one text falls to the rules; the classifier must have learned from it all the same."""
+
+    def stutter(i: int, times: int) -> str:
+        return "".join(f"{word} " * times for word in sorted(set(prose(i, 40).split())))
+
+    # Junk made up for this test: words said 6 times pass the rules, words said 12 times don't.
+    good = [(i, prose(i, 60), 1) for i in range(400)]
+    caught = [(1000 + i, stutter(i, 12), 0) for i in range(100)]
+    passing = [(2000 + i, stutter(i, 6), 0) for i in range(4)]
+    rows = spark.createDataFrame(good + caught + passing, "doc_id long, text string, quality int")
+    rows.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    rows.where("doc_id <= 2000").select("doc_id", "quality").write.parquet(f"{scratch}/labels.parquet")
+    docs = corpus_pipeline.drop_by_rules(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch).checkpoint()
+    assert {r["doc_id"] for r in docs.where("doc_id >= 1000").collect()} == {i for i, _, _ in passing}
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_by_classifier(spark, docs, scratch).collect()}
+    assert kept == {r["doc_id"] for r in docs.where("doc_id < 1000").collect()}
+
+
 def test_pipeline_of_an_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id < 0").checkpoint()
     for _, stage in corpus_pipeline.STAGES:

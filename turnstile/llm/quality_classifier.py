@@ -123,6 +123,12 @@ def score(model: Model, text: Column) -> Column:
     return scores(text)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that score ``least`` or more, with all their columns."""
-    return docs.where(score(train(docs, labels), F.col("text")) >= least)
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, learn_from: DataFrame | None = None) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns.
+
+    The model learns from the labelled documents of ``learn_from``, by default
+    ``docs``. Where bad documents were already removed from ``docs``, pass the
+    table that still has them: without bad examples there is nothing to learn.
+    """
+    model = train(docs if learn_from is None else learn_from, labels)
+    return docs.where(score(model, F.col("text")) >= least)
