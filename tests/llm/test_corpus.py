@@ -86,6 +86,14 @@ def test_next_word_probabilities_add_up(spark):
     assert after_a == pytest.approx(1)
 
 
+def test_only_words_count_as_distinct_words(spark, monkeypatch):
+    """With more blocks than words, some places where counts are added up see pairs but no word."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10)
+    docs = spark.createDataFrame([(i, "a b") for i in range(40)], "doc_id long, text string")
+    scores = {round(r["base_score"], 9) for r in language_model.score(docs, F.lit(True)).collect()}
+    assert scores == {round(3 * math.log10(41 / (120 + 3 + 1)), 9)}
+
+
 def test_no_training_texts(odd_docs, no_docs):
     assert {r["score"] for r in language_model.score(odd_docs, F.lit(False)).collect()} == {0.0}
     assert language_model.score(no_docs, F.lit(True)).count() == 0

@@ -117,13 +117,13 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
         answers: dict[str, list] = {"block": asked["block"].tolist() + [-1], "shelf": asked["shelf"].tolist() + [-1]}
-        distinct = 0
         for name in ("word", "pair"):
             keys = [np.cumsum(_unpack(steps, "<u8"), dtype=np.uint64) for steps in asked[f"{name}_steps"]]
             counts = np.concatenate([_unpack(x, "<u4") for x in asked[f"{name}_counts"]])
             found, place = np.unique(np.concatenate(keys), return_inverse=True)
             sums = np.bincount(place, counts, len(found)).astype(np.uint64)
-            distinct = distinct or int(np.count_nonzero(sums))
+            if name == "word":
+                distinct = int(np.count_nonzero(sums))
             ends = np.cumsum([len(x) for x in keys])
             answers[name] = [_pack(x) for x in np.split(sums[place], ends[:-1])] + [b""]
         answers["distinct"] = [0] * len(asked) + [distinct]
