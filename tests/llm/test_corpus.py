@@ -36,6 +36,16 @@ def test_mix_comes_near_its_targets(spark):
     assert Counter(map(tuple, again)) == Counter(map(tuple, rows))
 
 
+def test_long_text_at_the_cut_gives_way_to_shorter_ones(spark):
+    """Each source has one text with a seventh of its words."""
+    rows = [(1000 * s + i, prose(i, 1 + i % 20 if i else 350), f"s{s:02}") for s in range(30) for i in range(201)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.with_copies(docs, share=1.2).groupBy("source").agg(
+        F.sum(F.col("mix.size") * F.col("mix.copies")).alias("taken"), F.first("mix.target").alias("target")
+    )
+    assert max(abs(r["taken"] - r["target"]) for r in mix.collect()) < 20
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     mixed = mixing.mixed(odd_docs)
     copies = mixing.with_copies(odd_docs).agg(F.sum("mix.copies")).first()[0]

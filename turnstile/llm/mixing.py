@@ -6,10 +6,10 @@ it can't take goes to the others by their weights, until nobody is above. A
 source whose target is 1.4 times its size is then taken once whole, and a
 seeded choice of its documents, worth 0.4 times its size, once more.
 
-The choice is a threshold on a seeded hash of each document, set where the
-chosen sizes come nearest to the target. So every document's copies follow from
-its own row, and reruns agree whatever the partitioning. Documents with equal
-``doc_id`` and text are chosen together.
+The choice goes through the documents in the order of a seeded hash until one
+would exceed the target. That one is passed over, and the gap is filled with
+shorter documents that follow. So reruns agree whatever the partitioning.
+Documents with equal ``doc_id`` and text are chosen together.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from turnstile.llm.work import saved
 WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 SLICE_BITS = 12
+# Documents behind the first one too large that may fill its place. After so many, hardly a word is missing.
+FOLLOWING = 1000
 
 
 def fill(sizes: Sequence[float], weights: Sequence[float], total: float, max_epochs: float) -> list[float]:
@@ -48,38 +52,59 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORDS)).cast("long")
 
 
-def _thresholds(sized: DataFrame, wanted: DataFrame) -> dict[str | None, int]:
-    """For each source the hash up to which its documents come nearest to the wanted size.
+def fit_in(sizes: np.ndarray, room: float) -> tuple[int, list[int]]:
+    """Choose from ``sizes``, in order, what fits into ``room``: all before the first number, and those listed.
 
-    The sizes of hash slices find the slice in which the target lies; only
-    that slice's documents are then put in order.
+    What is too large is passed over for smaller ones behind it, unless taking
+    the first such one comes nearer to ``room`` than they do.
     """
-    slices = sized.groupBy("source", F.shiftright("draw", 64 - SLICE_BITS).alias("slice")).agg(F.sum("size").alias("held"))
-    order = Window.partitionBy("source").orderBy("slice")
+    upto = np.cumsum(sizes)
+    cut = min(int(np.searchsorted(upto, room, "right")), len(sizes) - 1)
+    over = upto[cut] - room
+    left, more = room - upto[cut] + sizes[cut], []
+    for i in range(cut, len(sizes)):
+        if sizes[i] <= left:
+            left -= sizes[i]
+            more.append(i)
+    return (cut, [cut]) if 0 < over < left else (cut, more)
+
+
+def _choices(sized: DataFrame, wanted: DataFrame) -> dict[str | None, tuple[int, list[int]]]:
+    """For each source the hash below which all its documents are chosen, and the hashes of those chosen above it.
+
+    The sizes of hash slices find the slice in which the target lies; only its
+    documents and about ``FOLLOWING`` after them are then put in order.
+    """
+    slice_ = F.shiftright("draw", 64 - SLICE_BITS)
+    slices = sized.groupBy("source", slice_.alias("slice")).agg(F.sum("size").alias("held"), F.count("*").alias("n"))
+    of_source = Window.partitionBy("source")
     edge = (
-        slices.withColumn("upto", F.sum("held").over(order))
+        slices.withColumn("upto", F.sum("held").over(of_source.orderBy("slice"))).withColumn("n", F.sum("n").over(of_source))
         .join(F.broadcast(wanted.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
         .where((F.col("upto") >= F.col("wanted")) & (F.col("upto") - F.col("held") < F.col("wanted")))
-        .select("source", "slice", (F.col("wanted") - F.col("upto") + F.col("held")).alias("missing"))
+        .select(
+            "source", "slice", (F.col("slice") + F.ceil(F.lit(FOLLOWING << SLICE_BITS) / F.col("n"))).alias("last"),
+            (F.col("wanted") - F.col("upto") + F.col("held")).alias("missing"),
+        )
     )
-    edges = {row["source"]: row for row in edge.collect()}
+    edges = [tuple(row) for row in edge.collect()]
     if not edges:
         return {}
-    spark = sized.sparkSession
-    lookup = spark.createDataFrame([tuple(row) for row in edges.values()], "of string, slice long, missing double")
-    inside = sized.join(
-        F.broadcast(lookup), F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("draw", 64 - SLICE_BITS) == F.col("slice"))
-    )
-    run = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = (
-        inside.withColumn("off", F.abs(F.sum("size").over(run) - F.col("missing")))
-        .groupBy("source").agg(F.min(F.struct("off", "draw")).alias("best"), F.first("missing").alias("missing"))
+    lookup = sized.sparkSession.createDataFrame(edges, "of string, slice long, last long, missing double")
+    inside = (
+        sized.where("size > 0")
+        .join(F.broadcast(lookup), F.col("source").eqNullSafe(F.col("of")) & slice_.between(F.col("slice"), F.col("last")))
+        .groupBy("source", "draw", "missing").agg(F.sum("size").alias("size"))
     )
-    before_slice = {source: (row["slice"] << (64 - SLICE_BITS)) - 1 for source, row in edges.items()}
-    return {
-        row["source"]: row["best"]["draw"] if row["best"]["off"] <= row["missing"] else before_slice[row["source"]]
-        for row in nearest.collect()
-    }
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("draw")
+        draws = rows["draw"].to_numpy()
+        cut, more = fit_in(rows["size"].to_numpy(), rows["missing"].iloc[0])
+        return pd.DataFrame({"source": rows["source"].iloc[:1], "below": draws[cut], "more": [draws[more].tolist()]})
+
+    chosen = inside.groupBy("source").applyInPandas(choose, "source string, below long, more array<long>")
+    return {row["source"]: (row["below"], row["more"]) for row in chosen.collect()}
 
 
 def with_copies(
@@ -103,12 +128,12 @@ def with_copies(
     whole = [math.floor(t / s) if s else 0 for t, s in zip(targets, sizes)]
     parts = [(n, t - w * s) for n, t, s, w in zip(sources, targets, sizes, whole) if t - w * s > 0]
     wanted = spark.createDataFrame(parts, "source string, wanted double")
-    upto = _thresholds(saved(sized), wanted) if parts else {}
+    chosen = _choices(saved(sized), wanted) if parts else {}
     plan = spark.createDataFrame(
-        [(n, s, float(t), w, upto.get(n)) for n, t, s, w in zip(sources, targets, sizes, whole)],
-        "_mix_of string, _mix_source_size long, _mix_target double, _mix_whole long, _mix_upto long",
+        [(n, s, float(t), w, *chosen.get(n, (None, None))) for n, t, s, w in zip(sources, targets, sizes, whole)],
+        "_mix_of string, _mix_source_size long, _mix_target double, _mix_whole long, _mix_below long, _mix_more array<long>",
     )
-    again = F.when(draw <= F.col("_mix_upto"), 1).otherwise(0)
+    again = F.when((draw < F.col("_mix_below")) | F.array_contains("_mix_more", draw), 1).otherwise(0)
     mix = F.struct(
         word_count(F.col("text")).alias("size"),
         F.col("_mix_source_size").alias("source_size"),
