@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm import (
+    alignment,
     byte_bpe,
     fingerprints,
     language_model,
     mixing,
     quality_classifier,
     quality_rules,
+    shingle_join,
     simhash,
     token_counts,
     training_order,
+    vector_codes,
 )
 
 CONTEXT_TOKENS = 2048
@@ -89,3 +92,26 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure on every text, and their verdict."""
     return quality_rules.judge(documents(spark, folder))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every text, and how common these correspondences are."""
+    aligned = alignment.align(documents(spark, folder), *alignment.read_vocabularies())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256")
+    )
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles and group of similar documents of every text."""
+    return shingle_join.similar_documents(documents(spark, folder))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding and what is lost by it, per vector and per label."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    coded, codebooks = vector_codes.compress(vectors, "vec_id", "embedding", "label")
+    return coded.withColumns(
+        {"code": F.lower(F.hex("code")), "codebooks_sha256": F.lit(vector_codes.digest(codebooks))}
+    )
