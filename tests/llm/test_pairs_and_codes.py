@@ -20,7 +20,7 @@ from turnstile.llm import alignment, shingle_join, vector_codes
 def strange_docs(spark, odd_docs):
     """Odd documents beside random strings of letters, blanks and marks that tokenizers treat in special ways."""
     draw = random.Random(8)
-    marks = [*" " * 9, *"abst'\n\t\r\x0b\x1c\x85\xa0​　.,-½é漢字🙂▁", "<|endoftext|>", "</s>", "<0x41>", "the ", "xxxxxxxx"]
+    marks = [*" " * 9, *"abst'\n\t\r\x0b\x1c\x85\xa0​　.,-½é漢字🙂▁", "<|endoftext|>", "</s>", "<0x41>", "the ", "xxxxxxxx", "\0"]
     rows = [(1000 + i, "".join(draw.choices(marks, k=draw.randint(1, 30)))) for i in range(400)]
     return odd_docs.select("doc_id", "text").union(spark.createDataFrame([*rows, (2000, "z" * 20_000)], "doc_id long, text string"))
 
