@@ -44,7 +44,7 @@ def test_rules_equal_a_plain_count(messy):
     for r in rows:
         failed = r["n_words"] < 20 or 100 * r["n_repeat_words"] > 30 * r["n_words"]
         assert r["base_failed"] == failed and not (failed and r["kept"])
-        assert r["kept"] == (r["rejected_by"] is None)
+        assert r["kept"] == (not r["rejected_by"])
 
 
 def test_keeping_good_documents_keeps_their_columns(odd_docs, no_docs):

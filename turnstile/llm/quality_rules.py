@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.work import saved
+
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -43,7 +45,7 @@ def _count_of(text: Column, characters: str) -> Column:
 
 def words_of(text: Column) -> Column:
     spaced = F.translate(text, BLANKS, " " * len(BLANKS))
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _covered(starts: Column) -> Column:
@@ -128,7 +130,7 @@ def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, see
     total = docs.count()
     if not total:
         return rules
-    sample = docs.sample(min(1.0, sample_rows / total), seed).checkpoint()
+    sample = saved(docs.sample(min(1.0, sample_rows / total), seed))
 
     def seconds_and_rejected(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -160,20 +162,30 @@ def keep_good(docs: DataFrame) -> DataFrame:
     an empty table stays empty.
     """
     m = measures(F.col("text"))
-    rules = order_rules(docs.select("text"), base_rules(m) + shape_rules(m))
-    return docs.where(cascade(rules).isNull())
+    order = [rule.name for rule in order_rules(docs.select("text"), base_rules(m) + shape_rules(m))]
+
+    def verdict(n_words: Column) -> Column:
+        # Nearly every rule looks at the number of words, so it is counted once.
+        shared = {**m, "n_words": n_words}
+        return cascade(sorted(base_rules(shared) + shape_rules(shared), key=lambda rule: order.index(rule.name)))
+
+    return docs.where(_let(m["n_words"], verdict).isNull())
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measures, ``base_failed``, ``rejected_by`` and ``kept`` of every document.
 
-    Other columns of ``docs`` are left out, so their names can't clash.
+    ``rejected_by`` lists all rules that reject the text, so it doesn't depend
+    on their order. NULL and empty texts are too short; repeated rows are
+    judged alike; an empty table gives an empty result. Other columns of
+    ``docs`` are left out, so their names can't clash.
     """
     measured = docs.select("doc_id", *[column.alias(name) for name, column in measures(F.col("text")).items()])
     m = {name: F.col(name) for name in measured.columns[1:]}
     by_text = measures(F.col("text"))
     order = [rule.name for rule in order_rules(docs.select("text"), base_rules(by_text) + shape_rules(by_text))]
-    rules = sorted(base_rules(m) + shape_rules(m), key=lambda rule: order.index(rule.name))
+    rules = base_rules(m) + shape_rules(m)
+    kept = cascade(sorted(rules, key=lambda rule: order.index(rule.name))).isNull()
     failed = base_rules(m)[0].rejects | base_rules(m)[1].rejects
-    verdict = measured.withColumns({"base_failed": failed, "rejected_by": cascade(rules)})
-    return verdict.select(*measured.columns, "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+    rejected_by = F.array_compact(F.array(*[F.when(rule.rejects, rule.name) for rule in rules]))
+    return measured.select("*", failed.alias("base_failed"), kept.alias("kept"), rejected_by.alias("rejected_by"))
