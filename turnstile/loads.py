@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from turnstile import codes
 from turnstile.functions.dates import to_date, to_datetime, ts_lit
 from turnstile.functions.money import money
-from turnstile.plans import billing, membership, partners, receivables, revenue
+from turnstile.plans import billing, membership, partners, receivables, revenue, usage
 from turnstile.session import new_output_path, work_dir
-from turnstile.sources.publish import write_delimited, write_snapshot
+from turnstile.sources.publish import current_snapshots, publish, read_current, write_delimited
 from turnstile.sources.tables import SCHEMAS, Tables
 
 COMMISSION_REBUILD_DAYS = 40
@@ -46,7 +46,7 @@ def revenue_summary_load(spark: SparkSession, path: str, root: str, as_of=revenu
     new snapshot and a rerun with the same ``as_of`` gives the same rows.
     """
     fact = revenue_summary_load_query(spark, path, as_of, tables=tables)
-    return write_snapshot(fact, root, f"revenue_summary-{to_date(as_of):%Y%m%d}", ["post_month"])
+    return publish(fact, root, "revenue_summary", partition_by=["post_month"])
 
 
 def month_revenue_load(spark: SparkSession, path: str, root: str, month=revenue.MONTH, known_at=None, *, tables=None) -> str:
@@ -56,7 +56,7 @@ def month_revenue_load(spark: SparkSession, path: str, root: str, month=revenue.
     only the newest of each month.
     """
     items = revenue.month_revenue(Tables.of(spark, path, tables), month, known_at)
-    return write_snapshot(items, root, f"month_revenue-{to_date(month):%Y%m}")
+    return publish(items, root, "month_revenue", f"{to_date(month):%Y%m}")
 
 
 def revenue_restatement(
@@ -89,7 +89,7 @@ def gl_posting_detail_load(spark: SparkSession, path: str, root: str, month=reve
     number of rows actually published.
     """
     lines = gl_posting_detail_load_query(spark, path, month, tables=tables)
-    out = write_snapshot(lines, root, f"gl_posting_detail-{to_date(month):%Y%m}")
+    out = publish(lines, root, "gl_posting_detail", f"{to_date(month):%Y%m}")
     return out, spark.read.parquet(out).count()
 
 
@@ -188,7 +188,7 @@ def commission_sales_load(
     """
     previous = spark.read.parquet(previous_path) if previous_path else None
     rows, new_cursor = commission_sales_delta(spark, path, previous, as_of, cursor, tables=tables)
-    return write_snapshot(rows, root, f"commission_sales-{to_date(as_of):%Y%m%d}"), new_cursor
+    return publish(rows, root, "commission_sales"), new_cursor
 
 
 # --------------------------------------------------------------------------- daily product revenue
@@ -223,7 +223,7 @@ def daily_product_revenue_load(
 ) -> str:
     previous = spark.read.parquet(previous_path) if previous_path else None
     rows = daily_product_revenue_upsert(spark, path, previous, as_of, previous_as_of, tables=tables)
-    return write_snapshot(rows, root, f"daily_product_revenue-{to_date(as_of):%Y%m%d}")
+    return publish(rows, root, "daily_product_revenue")
 
 
 # --------------------------------------------------------------------------- receivables
@@ -241,7 +241,7 @@ def delinquency_snapshot_load(spark: SparkSession, path: str, root: str, month_e
     rows = delinquency_snapshot_load_query(spark, path, month_end, tables=tables).withColumn(
         "month_end", F.lit(to_date(month_end))
     )
-    return write_snapshot(rows, root, f"delinquency_snapshot-{to_date(month_end):%Y%m}", ["month_end"])
+    return publish(rows, root, "delinquency_snapshot", f"{to_date(month_end):%Y%m}", partition_by=["month_end"])
 
 
 def open_item_load(spark: SparkSession, path: str, root: str, as_of=receivables.AS_OF, *, tables=None) -> tuple[str, DataFrame]:
@@ -253,7 +253,7 @@ def open_item_load(spark: SparkSession, path: str, root: str, as_of=receivables.
     """
     t = Tables.of(spark, path, tables)
     items = receivables.open_items(t, as_of).drop("product_id")
-    out = write_snapshot(items.withColumn("as_of", ts_lit(as_of)), root, f"open_items-{to_date(as_of):%Y%m%d}")
+    out = publish(items.withColumn("as_of", ts_lit(as_of)), root, "open_items")
     written = spark.read.parquet(out)
     return out, validate_open_items(written, receivables.account_balances(t.membership))
 
@@ -285,7 +285,7 @@ def daily_sales_summary_load_query(spark: SparkSession, path: str, as_of=members
 def daily_sales_summary_load(spark: SparkSession, path: str, root: str, as_of=membership.AS_OF, *, tables=None) -> str:
     """Truncate-and-reload of the daily sales summary: a complete new snapshot each day."""
     rows = daily_sales_summary_load_query(spark, path, as_of, tables=tables)
-    return write_snapshot(rows, root, f"daily_sales_summary-{to_date(as_of):%Y%m%d}")
+    return publish(rows, root, "daily_sales_summary")
 
 
 SYNC_COLUMNS = ["membership_id", "club_id", "status_id", "modified_utc_ts", "needs_geocode"]
@@ -325,7 +325,45 @@ def membership_change_sync_load(
     """Write the synchronised snapshot to a new path; return it with the next cursor."""
     t = Tables.of(spark, path, tables)
     rows, next_cursor = membership_change_sync(t.membership, spark.read.parquet(snapshot_path), cursor)
-    return write_snapshot(rows, root, "membership_sync"), next_cursor
+    return publish(rows, root, "membership_sync"), next_cursor
+
+
+def newly_dormant_load(spark: SparkSession, path: str, root: str, as_of, first_run=None, days: int = 57, *, tables=None) -> DataFrame:
+    """List the members who became dormant since the last run, and store what the next run needs.
+
+    Each member's latest visit is kept in a published table together with the
+    ``as_of`` it was taken at. A run reads only check-ins that happened or came
+    in since then, so nobody is listed twice for one last visit and the feed's
+    history isn't read again. ``first_run`` is the day after which members are
+    listed if nothing is stored yet, by default a day before ``as_of``.
+    """
+    t = Tables.of(spark, path, tables)
+    as_of = to_date(as_of)
+    feed = t.checkin.where(F.col("checkin_ts") < ts_lit(as_of))
+    if current_snapshots(spark, root, "latest_visits"):
+        stored = read_current(spark, root, "latest_visits")
+        last_run = stored.agg(F.max("as_of")).first()[0]
+        # A day of margin covers the clubs' time zones.
+        new = feed.where((F.col("checkin_ts") >= ts_lit(last_run)) | (F.col("loaded_utc_ts") >= ts_lit(last_run - dt.timedelta(days=1))))
+        visits = usage.latest_visits(new).unionByName(stored.where(F.col("member_id").isNotNull()).select("member_id", "last_visit"))
+        visits = visits.groupBy("member_id").agg(F.max("last_visit").alias("last_visit"))
+    else:
+        last_run = to_date(first_run) if first_run else as_of - dt.timedelta(days=1)
+        visits = usage.latest_visits(feed)
+    if last_run >= as_of:
+        raise ValueError(f"the last run was as of {last_run}")
+    # The row without a member keeps the date even if nobody has visited yet.
+    run = spark.createDataFrame([(None, None)], "member_id long, last_visit date")
+    path = publish(visits.unionByName(run).withColumn("as_of", F.lit(as_of)), root, "latest_visits")
+    written = spark.read.parquet(path).where(F.col("member_id").isNotNull()).drop("as_of")
+    dormant = usage.newly_dormant(t, written, last_run, as_of, days)
+    return spark.read.parquet(publish(dormant, root, "newly_dormant", f"{as_of:%Y%m%d}"))
+
+
+def account_history_load(accounts: DataFrame, changes: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """Publish the accounts' history; return its path and the accounts whose last version disagrees with ``accounts``."""
+    path = publish(membership.account_versions(accounts, changes), root, "account_history")
+    return path, membership.versions_off_present(accounts.sparkSession.read.parquet(path), accounts)
 
 
 # --------------------------------------------------------------------------- drafts and partners
@@ -350,7 +388,7 @@ def program_participation_load_query(spark: SparkSession, path: str, month=partn
 def program_participation_load(spark: SparkSession, path: str, root: str, month=partners.MONTH, *, tables=None) -> str:
     """The month's participation snapshot, one folder per month and run with ``month`` as its partition."""
     rows = program_participation_load_query(spark, path, month, tables=tables)
-    return write_snapshot(rows, root, f"program_participation-{to_date(month):%Y%m}", ["month"])
+    return publish(rows, root, "program_participation", f"{to_date(month):%Y%m}", partition_by=["month"])
 
 
 def reimbursement_qualification_export_query(spark: SparkSession, path: str, month=partners.MONTH, *, tables=None) -> DataFrame:
@@ -396,7 +434,7 @@ def reimbursement_qualification_export(
     top = (previous.agg(F.max("export_id")).first()[0] if previous is not None else None) or 0
     numbered = number_after(winners, top, ["membership_id"])
     table = numbered if previous is None else previous.unionByName(numbered)
-    table_path = write_snapshot(table, root, "reimbursement_export")
+    table_path = publish(table, root, "reimbursement_export")
     file_path = write_delimited(
         spark.read.parquet(table_path).where(F.col("month") == F.lit(to_date(month))),
         root, f"reimbursement_file-{to_date(month):%Y%m}", ["export_id"], sep="|",
@@ -413,7 +451,7 @@ def classify_checkins(raw: DataFrame, member: DataFrame, club: DataFrame) -> Dat
     """Check-in rows with ``reason`` set to the first rule they break, NULL when good.
 
     Rules, in order: unknown member, unknown club, check-out before check-in,
-    check-in time outside [2015-01-01, arrival + 1 day].
+    check-in time outside [2015-01-01, arrival + 1 day).
     """
     members = member.select("member_id").distinct().withColumn("_known_member", F.lit(True))
     clubs = club.select("club_id").distinct().withColumn("_known_club", F.lit(True))
@@ -424,7 +462,7 @@ def classify_checkins(raw: DataFrame, member: DataFrame, club: DataFrame) -> Dat
         .when(F.col("checkout_ts") < F.col("checkin_ts"), "checkout_before_checkin")
         .when(
             (F.col("checkin_ts") < ts_lit(FEED_EPOCH))
-            | (F.col("checkin_ts") > F.col("loaded_utc_ts") + F.expr("INTERVAL 1 DAY")),
+            | (F.col("checkin_ts") >= F.col("loaded_utc_ts") + F.expr("INTERVAL 1 DAY")),
             "time_out_of_range",
         )
     )
@@ -508,27 +546,25 @@ def checkin_ingest(
 def collections_call_list_load(spark: SparkSession, path: str, root: str, as_of=receivables.AS_OF, *, tables=None) -> tuple[str, str]:
     """Publish the call list and its per-club totals (accounts and balance); return both paths."""
     detail = receivables.collections_call_list(spark, path, as_of, tables=tables)
-    detail_path = write_snapshot(detail, root, f"call_list-{to_date(as_of):%Y%m%d}")
+    detail_path = publish(detail, root, "call_list")
     totals = receivables.call_list_club_totals(spark.read.parquet(detail_path))
-    return detail_path, write_snapshot(totals, root, f"call_list_club_totals-{to_date(as_of):%Y%m%d}")
+    return detail_path, publish(totals, root, "call_list_club_totals")
 
 
 def subscription_mailing_list_load(spark: SparkSession, path: str, root: str, as_of=membership.AS_OF, *, tables=None) -> tuple[str, str]:
     """Publish the mailing list and its per-club counts; return both paths."""
     mailing = membership.subscription_mailing_list(spark, path, as_of, tables=tables)
-    list_path = write_snapshot(mailing, root, f"mailing_list-{to_date(as_of):%Y%m%d}")
+    list_path = publish(mailing, root, "mailing_list")
     counts = membership.mailing_list_club_counts(spark.read.parquet(list_path))
-    return list_path, write_snapshot(counts, root, f"mailing_list_club_counts-{to_date(as_of):%Y%m%d}")
+    return list_path, publish(counts, root, "mailing_list_club_counts")
 
 
 def occupancy_load(spark: SparkSession, path: str, root: str, day, now, step: int = 15, *, tables=None) -> tuple[str, str]:
     """Publish a day's occupancy ticks and the daily average per club; return both paths."""
-    from turnstile.plans import usage
-
     ticks = usage.occupancy(spark, path, day, now, step, tables=tables)
-    ticks_path = write_snapshot(ticks, root, f"occupancy-{to_date(day):%Y%m%d}")
+    ticks_path = publish(ticks, root, "occupancy", f"{to_date(day):%Y%m%d}")
     average = usage.occupancy_daily_average(spark.read.parquet(ticks_path))
-    return ticks_path, write_snapshot(average, root, f"occupancy_average-{to_date(day):%Y%m%d}")
+    return ticks_path, publish(average, root, "occupancy_average", f"{to_date(day):%Y%m%d}")
 
 
 class FeedRejected(RuntimeError):
@@ -547,7 +583,7 @@ def transaction_feed_check_load(
     from turnstile.plans import quality
 
     t = Tables.of(spark, path, tables)
-    out = write_snapshot(quality.feed_violations(t), root, "transaction_feed_quarantine")
+    out = publish(quality.feed_violations(t), root, "transaction_feed_quarantine")
     bad = spark.read.parquet(out).select("tran_id").distinct().count()
     total = t.tran.count()
     share = bad / total if total else 0.0

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import age_years, date_lit, in_period, month_bounds, to_datetime, ts_lit
+from turnstile.functions.dates import add_months, age_years, date_lit, in_period, month_bounds, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum, nz
 from turnstile.operators.relational import active_at
 from turnstile.sources.tables import Tables
@@ -106,17 +106,18 @@ def junior_dues_charges(spark: SparkSession, path: str, as_of=AS_OF, *, tables=N
     return per_account.select("membership_id", "club_id", F.col("juniors").cast("bigint"), money(price).alias("junior_dues"))
 
 
-def _next_assessment(as_of: dt.date, day_col: str):
-    same_month = F.make_date(F.lit(as_of.year), F.lit(as_of.month), F.col(day_col))
-    return F.when(same_month >= F.lit(as_of), same_month).otherwise(F.add_months(same_month, 1))
+def _assessment_dates(as_of: dt.date) -> Column:
+    """The next two dates on or after ``as_of`` that fall on the assessment day; shorter months are passed over."""
+    months = F.array(*[F.lit(add_months(dt.date(as_of.year, as_of.month, 1), i).date()) for i in range(4)])
+    day = F.col("assessment_day")
+    held = F.filter(months, lambda month: (F.dayofmonth(F.last_day(month)) >= day) & (F.date_add(month, day - 1) >= F.lit(as_of)))
+    return F.slice(F.transform(held, lambda month: F.date_add(month, day - 1)), 1, 2)
 
 
 def recurring_forecast(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
     """Recurring-product prices due on the next two assessment dates."""
     t = Tables.of(spark, path, tables)
-    day = to_datetime(as_of).date()
-    subs = t.subscription.withColumn("_next", _next_assessment(day, "assessment_day"))
-    dated = subs.select("*", F.explode(F.array(F.col("_next"), F.add_months("_next", 1))).alias("assessment_date"))
+    dated = t.subscription.select("*", F.explode(_assessment_dates(to_datetime(as_of).date())).alias("assessment_date"))
     d = F.col("assessment_date").cast("timestamp_ntz")
     on_hold = (F.col("hold_begin_ts") <= d) & (F.col("hold_end_ts").isNull() | (F.col("hold_end_ts") > d))
     live = t.membership.select("membership_id", "expiration_ts")
