@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnstile import codes, loads
-from turnstile.plans import membership, partners, picklists, quality, receivables, revenue, usage
-from turnstile.sources.publish import read_current, write_snapshot
+from turnstile.functions import dates
+from turnstile.operators.sequences import debounce
+from turnstile.plans import billing, membership, packages, partners, picklists, quality, receivables, revenue, usage
+from turnstile.sources.publish import publish, read_current, write_snapshot
 from turnstile.sources.tables import SCHEMAS, Tables
 from turnstile.streaming import checkin_stream
 
@@ -91,8 +93,8 @@ def test_stay_that_ends_on_a_tick_counts_there(spark, tables):
     assert sorted((r["tick"], r["present"]) for r in rows) == [(at("2026-06-15T00:15"), 1), (at("2026-06-15T09:15"), 1)]
 
 
-def test_checkin_exactly_a_day_ahead_is_good(spark, tables):
-    ahead = [("2026-06-02T08:00:00", 1), ("2026-06-02T08:00:01", 2)]
+def test_checkin_exactly_a_day_ahead_is_bad(spark, tables):
+    ahead = [("2026-06-02T07:59:59", 1), ("2026-06-02T08:00:00", 2)]
     t = tables(
         checkin=[{"checkin_id": i, "club_id": 1, "member_id": 1, "checkin_ts": at(ts), "loaded_utc_ts": at("2026-06-01T08:00")} for ts, i in ahead],
         member=[{"member_id": 1}], club=[{"club_id": 1}],
@@ -107,24 +109,26 @@ def test_stream_reads_a_file_and_a_folder_alike(spark, medium_dir, scratch):
     assert sorted(map(tuple, folder)) == sorted(map(tuple, file)) and file
 
 
-def dues(account: int, first_id: int, months: dict[str, int]) -> tuple[list[dict], list[dict]]:
-    trans = [
-        {"tran_id": first_id + i, "membership_id": account, "tran_type_id": codes.CHARGE, "reason_id": 28, "employee_id": codes.EMPLOYEE_AUTOMATED, "post_ts": at(f"{m}-01")}
-        for i, m in enumerate(months)
+def test_new_dues_for_everyone_are_no_upgrade(spark, tables):
+    accounts = tables(membership=[
+        {"membership_id": i, "type_id": plan, "club_id": 1, "status_id": 2, "dues_price": price} for i, plan, price in ((1, 1, 60), (2, 2, 90), (3, 1, 60))
+    ]).membership
+    log = [
+        (1, "dues_price", "50", "60", at("2026-01-01")), (2, "type_id", "1", "2", at("2026-02-01")), (2, "dues_price", "50", "90", at("2026-02-01")),
+        (3, "status_id", "2", "1", at("2026-02-01")), (3, "status_id", "1", "2", at("2026-03-01")), (3, "comment", "a", "b", at("2026-04-01")),
+        (1, "dues_price", "60", "60", at("2026-05-01")),
     ]
-    items = [{"item_id": first_id + i, "tran_id": first_id + i, "amount": amount} for i, amount in enumerate(months.values())]
-    return trans, items
-
-
-def test_only_accounts_that_asked_to_cancel_are_reactivated(spark, tables):
-    months = {"2026-01": 50, "2026-04": 50}
-    stayed, left = dues(1, 10, months), dues(2, 20, months)
-    t = tables(
-        tran=stayed[0] + left[0], tran_item=stayed[1] + left[1],
-        membership=[{"membership_id": 1}, {"membership_id": 2, "cancel_requested_ts": at("2026-02-03")}],
-    )
-    row = one(membership.plan_transitions(spark, None, tables=t))
-    assert (row["membership_id"], row["transition"]) == (2, "reactivation")
+    changes = spark.createDataFrame(log, "membership_id long, column string, old string, new string, changed_ts timestamp_ntz")
+    versions = membership.account_versions(accounts, changes)
+    held = {(r["membership_id"], r["valid_from"], r["valid_to"], r["type_id"], r["status_id"], int(r["dues_price"])) for r in versions.collect()}
+    assert held == {
+        (1, None, at("2026-01-01"), 1, 2, 50), (1, at("2026-01-01"), None, 1, 2, 60), (2, None, at("2026-02-01"), 1, 2, 50),
+        (2, at("2026-02-01"), None, 2, 2, 90), (3, None, at("2026-02-01"), 1, 2, 60), (3, at("2026-02-01"), at("2026-03-01"), 1, 1, 60),
+        (3, at("2026-03-01"), None, 1, 2, 60),
+    }
+    assert {(r["membership_id"], r["transition"]) for r in membership.plan_transitions(versions).collect()} == {(2, "upgrade"), (3, "reactivation")}
+    assert membership.versions_off_present(versions, accounts.withColumn("status_id", F.lit(2))).count() == 0
+    assert membership.versions_off_present(versions, accounts.withColumn("club_id", F.lit(7).cast("long"))).count() == 3
 
 
 def test_edited_account_without_activity_is_no_change(spark, tables):
@@ -189,9 +193,36 @@ def test_picklists_are_sorted_and_distinct(spark, tables):
 
 def test_rerun_of_a_month_replaces_it_for_readers(spark, scratch):
     for month, amount in (("202604", 1), ("202605", 10), ("202605", 12)):
-        write_snapshot(spark.createDataFrame([(amount,)], "amount long"), scratch, f"revenue-{month}")
-    write_snapshot(spark.createDataFrame([(99,)], "amount long"), scratch, "revenue_other-202605")
+        publish(spark.createDataFrame([(amount,)], "amount long"), scratch, "revenue", month)
+    publish(spark.createDataFrame([(99,)], "amount long"), scratch, "revenue_other", "202605")
+    write_snapshot(spark.createDataFrame([(500,)], "amount long"), scratch, "revenue-202606")  # a run that stopped before publishing
     assert read_current(spark, scratch, "revenue").agg(F.sum("amount")).first()[0] == 13
+    with pytest.raises(ValueError, match="by period"):
+        publish(spark.createDataFrame([(1,)], "amount long"), scratch, "revenue")
+
+
+def test_two_daily_loads_read_back_as_one_table(spark, small_dir, scratch):
+    loads.revenue_summary_load(spark, small_dir, scratch, "2026-05-30")
+    newest = loads.revenue_summary_load(spark, small_dir, scratch, "2026-05-31")
+    assert read_current(spark, scratch, "revenue_summary").count() == spark.read.parquet(newest).count() > 0
+
+
+def test_assessment_day_that_some_months_lack(spark, tables):
+    open_since = {"membership_id": 1, "activation_ts": at("2025-01-01"), "price": 5}
+    t = tables(subscription=[{**open_since, "subscription_id": d, "assessment_day": d} for d in (15, 29, 31)], membership=[{"membership_id": 1}])
+    rows = billing.recurring_forecast(spark, None, "2026-01-31", tables=t).collect()
+    dates = {(r["subscription_id"], r["assessment_date"].isoformat()) for r in rows}
+    assert dates == {
+        (15, "2026-02-15"), (15, "2026-03-15"), (29, "2026-03-29"), (29, "2026-04-29"), (31, "2026-01-31"), (31, "2026-03-31"),
+    }
+
+
+def test_visit_after_the_end_of_the_period_on_a_session_day(spark, tables):
+    t = tables(
+        package_session=[{"session_id": 1, "member_id": 1, "delivered_ts": at("2026-05-02T09:00")}],
+        checkin=[{"checkin_id": 1, "member_id": 1, "checkin_ts": at("2026-05-02T15:00")}],
+    )
+    assert packages.invalid_sessions(spark, None, "2026-05-01", "2026-05-02T12:00", tables=t).count() == 0
 
 
 def test_wrong_balance_is_reported(spark, tables):
@@ -257,3 +288,64 @@ def test_hierarchy_of_the_last_day_covers_the_whole_period(spark, tables):
     assert (sold["department"], sold["report_region_type"], sold["sales"], sold["refunds"]) == ("New", "Region", 5, 0)
     assert revenue.reporting_hierarchy_sales(spark, None, "2026-04-01", "2026-04-01", tables=t).first()["department"] == "Old"
     assert revenue.reporting_hierarchy_sales(spark, None, "2026-04-01", "2026-05-01", divisions=["Other"], tables=t).count() == 0
+
+
+def test_a_swipe_every_four_minutes_is_debounced_day_by_day(spark):
+    """Three months without a pause: every second swipe stays, over all midnights."""
+    start = at("2026-01-01")
+    swipes = [(i, 1, start + dt.timedelta(minutes=4 * i)) for i in range(90 * 360)] + [(10**6, 2, start)]
+    rows = spark.createDataFrame(swipes, "id long, member long, ts timestamp_ntz")
+    kept = debounce(rows, "member", "ts", "id", 5)
+    assert sorted(r["id"] for r in kept.collect()) == [*range(0, 90 * 360, 2), 10**6]
+
+
+def test_weekly_runs_list_every_dormant_member_once(spark, medium_dir, scratch):
+    one_run = {(r["member_id"], r["last_visit"]) for r in usage.newly_dormant_members(spark, medium_dir, "2026-04-30", "2026-05-28").collect()}
+    listed = []
+    for i in range(5):
+        run = loads.newly_dormant_load(spark, medium_dir, scratch, dt.date(2026, 4, 30) + dt.timedelta(days=7 * i), "2026-04-23")
+        listed += [(r["member_id"], r["last_visit"]) for r in run.collect()] if i else []
+    assert len(listed) == len(set(listed)) and one_run and one_run <= set(listed)
+
+
+def test_event_dates_and_sales_channel(spark, tables):
+    account = {"membership_id": 1, "created_ts": at("2026-05-01T23:00"), "activation_ts": at("2026-05-02"), "expiration_ts": at("2026-05-03"),
+               "cancel_requested_ts": at("2026-05-05"), "club_id": 1, "status_id": 1}
+    fee = {"membership_id": 1, "tran_type_id": codes.SALE}
+    t = tables(
+        membership=[account], member=[{"member_id": 9, "membership_id": 1, "member_type_id": 1, "join_date": dt.date(2026, 5, 4), "active": True}],
+        product=[{"product_id": 7, "category": "enrollment_fee"}],
+        tran=[
+            {**fee, "tran_id": 1, "post_ts": at("2026-04-29"), "employee_id": -2}, {**fee, "tran_id": 2, "post_ts": at("2026-04-30"), "employee_id": 5},
+            {**fee, "tran_id": 3, "post_ts": at("2026-04-30"), "employee_id": -6}, {**fee, "tran_id": 4, "post_ts": at("2026-05-01"), "employee_id": -5},
+        ],
+        tran_item=[{"item_id": 10 - i, "tran_id": i, "product_id": 7, "amount": 0} for i in (1, 2, 3, 4)],
+    )
+    for day, event in enumerate(("created", "activated", "terminated", "joined", "cancelled"), start=1):
+        date = dt.date(2026, 5, day)
+        row = one(membership.account_event_list(spark, None, event, date, date, tables=t))
+        assert (row["member_id"], row["event_date"], row["sales_channel"]) == (9, date, "online")
+        profile = membership.membership_profile(spark, None, event=event, start=date, end=date, tables=t)
+        assert one(profile)["sales_channel"] == "online"
+    assert membership.account_event_list(spark, None, "created", "2026-05-02", "2026-05-09", tables=t).count() == 0
+
+
+def test_age_rules_around_a_birthday(spark):
+    dob = F.lit(dt.date(2000, 2, 29))
+    rules = (dates.age_years, dates.age_by_month, dates.age_by_day_of_year, dates.age_at_year_end)
+    ages = {day: tuple(one(spark.range(1).select(*[rule(dob, F.lit(dt.date.fromisoformat(day))).alias(rule.__name__) for rule in rules]))) for day in
+            ("2025-01-31", "2025-02-01", "2025-02-28", "2025-03-01", "2025-12-31")}
+    assert ages == {
+        "2025-01-31": (24, 24, 24, 25), "2025-02-01": (24, 25, 24, 25), "2025-02-28": (24, 25, 24, 25), "2025-03-01": (25, 25, 25, 25),
+        "2025-12-31": (25, 25, 25, 25),
+    }
+
+
+def test_discount_of_the_nearest_day(spark, tables):
+    accounts = [(1, "2026-01-01", 70), (2, "2026-01-01", 80), (3, "2026-01-05", 95), (4, "2026-01-09", 60), (5, "2026-02-01", 100)]
+    t = tables(membership=[
+        {"membership_id": i, "company_id": 1, "type_id": 1, "status_id": 2, "created_ts": at(day), "dues_price": price} for i, day, price in accounts
+    ] + [{"membership_id": 6, "company_id": 2, "type_id": 1, "status_id": 2, "created_ts": at("2026-01-01"), "dues_price": 50}])
+    found = {r["membership_id"]: int(r["discount"]) for r in partners.corporate_compensation(spark, None, tables=t).collect()}
+    # 3 lies as near to the first day as to the fourth account and takes the larger discount.
+    assert found == {1: 20, 2: 30, 3: 40, 4: 5, 5: 40, 6: 0}

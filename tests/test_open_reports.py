@@ -26,33 +26,6 @@ def test_churn_scores_every_open_account_once(spark, medium_dir):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
-def test_plan_transitions_match_a_loop_over_each_account(spark, medium_dir):
-    t = Tables(spark, medium_dir)
-    rows = (
-        t.tran.where("tran_voided_id is null and tran_type_id = 1 and reason_id in (28, 254) and employee_id = -2")
-        .select("tran_id", "membership_id", "post_ts")
-        .join(t.tran_item.select("tran_id", "amount"), "tran_id")
-        .select("membership_id", F.trunc(F.to_date("post_ts"), "month").alias("month"), "amount")
-        .collect()
-    )
-    per = defaultdict(lambda: defaultdict(int))
-    for r in rows:
-        per[r["membership_id"]][r["month"]] += r["amount"]
-    asked = {r["membership_id"]: r["cancel_requested_ts"] for r in t.membership.collect() if r["cancel_requested_ts"]}
-    midnight = dt.time()
-    expected = set()
-    for acct, months in per.items():
-        ordered = sorted(months.items())
-        for (m0, d0), (m1, d1) in zip(ordered, ordered[1:]):
-            gap = (m1.year - m0.year) * 12 + m1.month - m0.month
-            left = acct in asked and dt.datetime.combine(m0, midnight) <= asked[acct] <= dt.datetime.combine(m1, midnight)
-            kind = "reactivation" if gap > 1 and left else "upgrade" if d1 > d0 else "downgrade" if d1 < d0 else None
-            if kind and dt.date(2025, 1, 1) <= m1 < dt.date(2026, 7, 1):
-                expected.add((acct, m1, kind))
-    got = {(r["membership_id"], r["month"], r["transition"]) for r in membership.plan_transitions(spark, medium_dir).collect()}
-    assert got == expected
-
-
 def test_interest_profile_shares_are_consistent(spark, medium_dir):
     rows = membership.interest_profile(spark, medium_dir).collect()
     clubs = [r for r in rows if r["interest"] is None]

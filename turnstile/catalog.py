@@ -31,6 +31,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "deferred_revenue_report": revenue.deferred_revenue_report,
         "sales_by_department": revenue.sales_by_department,
         "reporting_hierarchy_sales": revenue.reporting_hierarchy_sales,
+        "hierarchy_selection": revenue.hierarchy_selection,
         "product_affinity": revenue.product_affinity,
         "revenue_restatement": loads.revenue_restatement,
         "transaction_detail": revenue.transaction_detail,
@@ -79,13 +80,13 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "daily_deposits": pos.daily_deposits,
         # Membership lifecycle
         "membership_profile": membership.membership_profile,
+        "account_event_list": membership.account_event_list,
         "membership_rollforward": membership.membership_rollforward,
         "daily_sales_summary_load": loads.daily_sales_summary_load_query,
         "cash_reductions": membership.cash_reductions,
         "cancellations": membership.cancellations,
         "membership_tenure": membership.membership_tenure,
         "eligibility_audit": membership.eligibility_audit,
-        "plan_transitions": membership.plan_transitions,
         "enrollment_fees": membership.enrollment_fees,
         "todays_business": membership.todays_business,
         "email_domain_coverage": membership.email_domain_coverage,
@@ -105,14 +106,17 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "usage_demographics": usage.usage_demographics,
         "low_usage_new_members": usage.low_usage_new_members,
         "dormant_members": usage.dormant_members,
+        "newly_dormant_members": usage.newly_dormant_members,
         "declining_usage": usage.declining_usage,
         "away_usage": usage.away_usage,
         "occupancy": usage.occupancy,
+        "child_center_age_occupancy": usage.child_center_age_occupancy,
         "overstays": usage.overstays,
         "guest_usage": usage.guest_usage,
         "feed_freshness": usage.feed_freshness,
         "purchases_with_visits": usage.purchases_with_visits,
         "approx_club_reach": usage.approx_club_reach,
+        "trailing_active_visitors": usage.trailing_active_visitors,
         "visit_percentiles": usage.visit_percentiles,
         "child_checkins": usage.child_checkins,
         "new_member_milestones": usage.new_member_milestones,
@@ -124,6 +128,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "invalid_sessions": packages.invalid_sessions,
         "old_new_business": packages.old_new_business,
         "penetration": packages.penetration,
+        "new_joiner_purchases": packages.new_joiner_purchases,
         "session_statistics": packages.session_statistics,
         "product_handoffs": packages.product_handoffs,
         "packages_without_renewal": packages.packages_without_renewal,

@@ -84,6 +84,27 @@ def age_years(dob: Column, at: Column) -> Column:
     return (years - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
+def age_months(dob: Column, at: Column) -> Column:
+    """Whole months completed at ``at``: a month is complete once the birth day's number is reached."""
+    at_date = F.to_date(at)
+    return months_crossed(dob, at_date) - F.when(F.dayofmonth(at_date) < F.dayofmonth(dob), 1).otherwise(0)
+
+
+def age_by_month(dob: Column, at: Column) -> Column:
+    """Age in years that rises on the first day of the birth month."""
+    return (F.year(at) - F.year(dob) - F.when(F.month(at) < F.month(dob), 1).otherwise(0)).cast("int")
+
+
+def age_by_day_of_year(dob: Column, at: Column) -> Column:
+    """Age in years that rises on the birthday's number within the year, a day off where leap years differ."""
+    return (F.year(at) - F.year(dob) - F.when(F.dayofyear(at) < F.dayofyear(dob), 1).otherwise(0)).cast("int")
+
+
+def age_at_year_end(dob: Column, at: Column) -> Column:
+    """The age reached in the calendar year of ``at``, whether or not the birthday has passed."""
+    return (F.year(at) - F.year(dob)).cast("int")
+
+
 def pay_period(date: Column) -> Column:
     """Half-month pay period: ``yyyyMM1`` for days 1-15, ``yyyyMM2`` otherwise."""
     half = F.when(F.dayofmonth(date) <= 15, F.lit("1")).otherwise(F.lit("2"))

@@ -114,54 +114,75 @@ def capped_running_collection(
 def debounce(rows: DataFrame, key: str, ts_col: str, id_col: str, minutes: int) -> DataFrame:
     """Keep a row only when it is more than ``minutes`` after the last kept row of its key.
 
-    The rule depends on the last *kept* row, so ``lag`` alone is wrong. Rows
-    are cut into bursts wherever the gap to the previous row exceeds
-    ``minutes``; the first row of a burst is always kept, and each burst (a
-    handful of swipes) is folded in order with ``aggregate``.
-
-    No step puts all rows of one key into one task. The previous row is found
-    within the key's day, or for a day's first row from the previous day's
-    last row (an aggregate). A row's burst is named by the burst's first row:
-    the latest start up to it that day, or, for a burst running over midnight,
-    the latest start of earlier days, carried over the key's days (one row per
-    day, so bounded by the calendar rather than by the rows).
+    The rule depends on the last *kept* row, and a steady stream of rows never
+    pauses long enough to start afresh. Still no task holds more than one key's
+    rows of one day. What a day keeps depends on the days before it only through
+    the last row kept in their final minutes, and there are few of those. So
+    each day first states which row it would keep last for every row that may
+    come before it. A pass over the key's days, one short list each, then finds
+    which of these hold, and every day is gone through once more from there.
     """
     limit = F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    dated = rows.withColumn("_day", F.to_date(ts_col))
-    day_last = dated.groupBy(key, "_day").agg(F.max(ts_col).alias("_prev_day_last"))
-    prev_day = day_last.select(key, F.date_add("_day", 1).alias("_day"), "_prev_day_last")
-    in_day = Window.partitionBy(key, "_day").orderBy(ts_col, id_col)
-    prev = F.coalesce(F.lag(ts_col).over(in_day), F.col("_prev_day_last"))
-    flagged = dated.join(prev_day, [key, "_day"], "left").withColumn(
-        "_start", prev.isNull() | (F.col(ts_col) > prev + limit)
+    none = F.lit(None).cast("timestamp_ntz")
+    values = [c for c in rows.columns if c not in (ts_col, id_col, key)]
+    row = F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"), *values)
+    days = rows.groupBy(key, F.to_date(ts_col).alias("_day")).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    # Rows so late in the day that the next day may depend on them.
+    late = F.filter(F.transform("_rows", lambda x: x["t"]), lambda ts: ts + limit >= F.date_add("_day", 1).cast("timestamp_ntz"))
+
+    def last_kept(before: Column) -> Column:
+        return F.aggregate("_rows", before, lambda last, x: F.when(last.isNull() | (x["t"] > last + limit), x["t"]).otherwise(last))
+
+    by_day = Window.partitionBy(key).orderBy("_day")
+    yesterday = F.lag("_day").over(by_day) == F.date_sub("_day", 1)
+    days = days.withColumn("_late", late).withColumn(
+        "_before", F.when(yesterday, F.lag("_late").over(by_day)).otherwise(F.slice("_late", 1, 0))
     )
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_today", F.max(F.when(F.col("_start"), F.col(ts_col))).over(upto))
-    day_starts = flagged.groupBy(key, "_day").agg(F.max(F.when(F.col("_start"), F.col(ts_col))).alias("_s"))
-    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = day_starts.select(key, "_day", F.max("_s").over(earlier).alias("_carried"))
-    runs = flagged.join(carried, [key, "_day"], "left").withColumn("_run", F.coalesce("_today", "_carried"))
-    value_cols = [c for c in rows.columns if c not in (ts_col, id_col, key)]
-    packed = runs.groupBy(key, "_run").agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"), *[F.col(c) for c in value_cols]))
-        ).alias("_rows")
-    )
-    fold = F.expr(
-        f"""aggregate(_rows,
-            named_struct('last', CAST(NULL AS TIMESTAMP_NTZ), 'kept', slice(_rows, 1, 0)),
-            (acc, x) -> IF(acc.last IS NULL OR x.t > acc.last + INTERVAL {int(minutes)} MINUTES,
-                           named_struct('last', x.t, 'kept', concat(acc.kept, array(x))),
-                           acc),
-            acc -> acc.kept)"""
+    starts = F.concat(F.array(none), F.col("_before"))
+    linked = days.where((F.size("_late") > 0) | (F.size("_before") > 0)).select(
+        key, F.struct("_day", "_before", F.transform(starts, lambda b: F.struct(b.alias("start"), last_kept(b).alias("end"))).alias("ends")).alias("_d")
     )
-    kept = packed.select(key, F.explode(fold).alias("_k"))
-    return kept.select(
-        F.col(key),
-        F.col("_k.t").alias(ts_col),
-        F.col("_k.i").alias(id_col),
-        *[F.col(f"_k.{c}").alias(c) for c in value_cols],
+
+    def follow(state: Column, day: Column) -> Column:
+        # Only a row among yesterday's late ones can still matter.
+        start = F.when(F.array_contains(day["_before"], state["last"]), state["last"])
+        end = F.filter(day["ends"], lambda x: x["start"].eqNullSafe(start))[0]["end"]
+        return F.struct(end.alias("last"), F.array_append(state["found"], F.struct(day["_day"].alias("_day"), start.alias("_start"))).alias("found"))
+
+    first = F.struct(none.alias("last"), F.expr("CAST(array() AS array<struct<_day: date, _start: timestamp_ntz>>)").alias("found"))
+    found = linked.groupBy(key).agg(F.array_sort(F.collect_list("_d")).alias("_days")).select(
+        key, F.inline(F.aggregate("_days", first, follow, lambda state: state["found"]))
+    ).where(F.col("_start").isNotNull())
+
+    def keep(state: Column, x: Column) -> Column:
+        kept = F.struct(x["t"].alias("last"), F.array_append(state["kept"], x).alias("kept"))
+        return F.when(state["last"].isNull() | (x["t"] > state["last"] + limit), kept).otherwise(state)
+
+    start = F.struct(F.col("_start").alias("last"), F.slice("_rows", 1, 0).alias("kept"))
+    kept = days.join(found, [key, "_day"], "left").select(key, F.inline(F.aggregate("_rows", start, keep, lambda state: state["kept"])))
+    return kept.select(key, F.col("t").alias(ts_col), F.col("i").alias(id_col), *values)
+
+
+def count_open(spans: DataFrame, keys: Sequence[str], first: Column, last: Column, slots: int) -> DataFrame:
+    """How many ``spans`` cover each slot from 0 to ``slots - 1``, for every group of ``keys``.
+
+    A span covers the slots from ``first`` to ``last``; one with ``last`` before
+    ``first`` covers none, but its group is still listed. Each span adds one at
+    its first slot and takes one behind its last, and a running sum over a
+    group's slots does the rest. Returns ``keys``, ``slot`` and ``present``.
+    """
+    keys = list(keys)
+    ends = F.when(last >= first, F.array(
+        F.struct(F.greatest(first, F.lit(0)).cast("int").alias("slot"), F.lit(1).alias("change")),
+        F.struct(F.least(last + 1, F.lit(slots)).cast("int").alias("slot"), F.lit(-1).alias("change")),
+    ))
+    start = F.array(F.struct(F.lit(0).alias("slot"), F.lit(0).alias("change")))
+    changes = spans.select(*keys, F.inline(F.concat(start, F.coalesce(ends, F.slice(start, 1, 0)))))
+    by_slot = Window.partitionBy(*keys).orderBy("slot")
+    steps = changes.where(F.col("slot") < slots).groupBy(*keys, "slot").agg(F.sum("change").alias("change")).select(
+        *keys, "slot", F.sum("change").over(by_slot).alias("present"), F.coalesce(F.lead("slot").over(by_slot), F.lit(slots)).alias("next")
     )
+    return steps.select(*keys, F.explode(F.sequence("slot", F.col("next") - 1)).alias("slot"), "present")
 
 
 def latest_before(events: DataFrame, probes: DataFrame, key: str, ts_col: str, probe_ts: str, out_col: str) -> DataFrame:

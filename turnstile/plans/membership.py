@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
@@ -12,7 +12,7 @@ from turnstile.functions.dates import (
     add_months, age_years, date_lit, in_period, month_bounds, months_crossed, to_datetime, ts_lit,
 )
 from turnstile.functions.money import zero, money, money_sum
-from turnstile.operators.relational import active_at, top_n_per_group
+from turnstile.operators.relational import active_at
 from turnstile.sources.tables import Tables
 
 START = "2025-01-01"
@@ -355,29 +355,76 @@ def mailing_list_club_counts(mailing: DataFrame) -> DataFrame:
     return mailing.groupBy("club_id", "reason").agg(F.count("*").alias("members"))
 
 
-def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
-    """One wide row per account: its active members, the latest draft, open subscriptions and partner programmes.
+def sales_channels(t: Tables) -> DataFrame:
+    """``membership_id`` and ``sales_channel`` of accounts with an enrolment fee near their creation.
+
+    The fee counts if it was posted, voided or not, from the day before the
+    account's creation to the day after it. The earliest decides; of fees posted
+    together it is the one with the lowest item id.
+    """
+    fees = t.dim("product").where(F.col("category") == codes.CAT_ENROLLMENT_FEE).select("product_id")
+    items = t.tran_item.select("tran_id", "item_id", "product_id").join(fees, "product_id", "left_semi")
+    created = t.membership.select("membership_id", F.to_date("created_ts").alias("_created"))
+    near = t.tran.select("tran_id", "membership_id", "post_ts", "employee_id").join(items, "tran_id").join(created, "membership_id").where(
+        F.abs(F.datediff(F.to_date("post_ts"), F.col("_created"))) <= 1
+    )
+    first = near.withColumn("_rank", F.dense_rank().over(Window.partitionBy("membership_id").orderBy("post_ts"))).where(F.col("_rank") == 1)
+    staff = F.min_by("employee_id", "item_id")
+    channel = (
+        F.when(staff == codes.EMPLOYEE_ONLINE, "online").when(staff == codes.EMPLOYEE_AUTOMATED, "automated")
+        .when(staff == codes.EMPLOYEE_LOYALTY, "loyalty").otherwise("club")
+    )
+    return first.groupBy("membership_id").agg(channel.alias("sales_channel"))
+
+
+def _event_date(event: str) -> Column:
+    """Date of an account's ``event``; needs the primary member's ``join_date`` for ``joined``."""
+    dates = {
+        "created": "created_ts", "activated": "activation_ts", "terminated": "expiration_ts",
+        "joined": "join_date", "cancelled": "cancel_requested_ts",
+    }
+    if event not in dates:
+        raise ValueError(f"event must be one of {', '.join(dates)}")
+    return F.to_date(dates[event])
+
+
+def account_event_list(spark: SparkSession, path: str, event="created", start="2026-05-01", end="2026-05-31", *, tables=None) -> DataFrame:
+    """Accounts created, activated, terminated, joined or cancelled from ``start`` to ``end``, both included.
+
+    Each comes with its primary member and the sales channel of its first
+    enrolment fee. Accounts without a primary member are left out.
+    """
+    t = Tables.of(spark, path, tables)
+    primary = t.member.where(F.col("member_type_id") == codes.PRIMARY).groupBy("membership_id").agg(
+        F.min(F.struct("member_id", "join_date")).alias("_p")
+    ).select("membership_id", "_p.*")
+    dated = t.membership.join(primary, "membership_id").withColumn("event_date", _event_date(event))
+    found = dated.where(F.col("event_date").between(date_lit(start), date_lit(end)))
+    return found.join(sales_channels(t), "membership_id", "left").select(
+        "membership_id", "club_id", "status_id", "member_id", "event_date", "sales_channel"
+    )
+
+
+def membership_profile(
+    spark: SparkSession, path: str, as_of=AS_OF, event: str | None = None, start=START, end=END, *, tables=None
+) -> DataFrame:
+    """One wide row per account: its active members, the latest draft, open subscriptions, partner programmes and sales channel.
 
     ``family`` lists every active member by type, then id; the primary, the
-    partner and the first two others also have columns of their own.
+    partner and the first two others also have columns of their own. With an
+    ``event`` only the accounts listed by ``account_event_list`` are returned.
     """
     t = Tables.of(spark, path, tables)
     at = ts_lit(as_of)
     m = t.member.where(F.col("active")).select("membership_id", "member_id", "member_type_id", F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("name"))
-    # The first two other members (by type, then id) come from the salted top-n,
-    # so even an account with a very large family never gathers it in one task.
-    others = top_n_per_group(
-        m.where(F.col("member_type_id") > codes.PARTNER), "membership_id", [F.col("member_type_id"), F.col("member_id")], 2
-    ).groupBy("membership_id").agg(
-        F.min(F.when(F.col("rank") == 1, F.struct("member_id", "name"))).alias("_o1"),
-        F.min(F.when(F.col("rank") == 2, F.struct("member_id", "name"))).alias("_o2"),
-    )
     fam = m.groupBy("membership_id").agg(
         F.min(F.when(F.col("member_type_id") == codes.PRIMARY, F.struct("member_id", "name"))).alias("_p"),
         F.min(F.when(F.col("member_type_id") == codes.PARTNER, F.struct("member_id", "name"))).alias("_q"),
         F.count("*").alias("members"),
         F.array_sort(F.collect_list(F.struct("member_type_id", "member_id", "name"))).alias("family"),
-    ).join(others, "membership_id", "left")
+    )
+    others = F.filter("family", lambda x: x["member_type_id"] > codes.PARTNER)
+    fam = fam.withColumns({"_o1": F.get(others, F.lit(0)), "_o2": F.get(others, F.lit(1))})
     draft = t.draft.groupBy("membership_id").agg(F.max(F.struct("draft_ts", "draft_id", "status_id", "dues_amount")).alias("_d"))
     subs = (
         t.subscription.where(active_at(F.col("activation_ts"), F.col("termination_ts"), at))
@@ -391,11 +438,14 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
         .agg(F.array_join(F.array_sort(F.collect_set("program_name")), ", ").alias("programmes"))
     )
     acc = t.membership.select("membership_id", "club_id", "type_id", "status_id", "created_ts", "activation_ts", "expiration_ts", "dues_price")
+    if event:
+        acc = acc.join(account_event_list(spark, path, event, start, end, tables=t), "membership_id", "left_semi")
     return (
         acc.join(fam, "membership_id", "left")
         .join(draft, "membership_id", "left")
         .join(subs, "membership_id", "left")
         .join(programmes, "membership_id", "left")
+        .join(sales_channels(t), "membership_id", "left")
         .select(
             "membership_id", "club_id", "type_id", "status_id", "created_ts", "activation_ts", "expiration_ts", "dues_price",
             F.coalesce(F.col("members"), F.lit(0)).alias("members"),
@@ -407,7 +457,7 @@ def membership_profile(spark: SparkSession, path: str, as_of=AS_OF, *, tables=No
             F.col("_d.dues_amount").alias("last_draft_dues"),
             F.coalesce(F.col("open_subscriptions"), F.lit(0)).alias("open_subscriptions"),
             F.coalesce(F.col("subscription_price"), zero()).alias("subscription_price"),
-            "programmes", "family",
+            "programmes", "sales_channel", "family",
         )
     )
 
@@ -473,50 +523,78 @@ def account_messages(spark: SparkSession, path: str, start=START, end=END, *, ta
 
 
 
-def plan_transitions(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
-    """Plan upgrades, downgrades and reactivations read from each account's monthly dues history.
+HISTORY_COLUMNS = ("type_id", "club_id", "status_id", "dues_price")
 
-    The tables hold no change log, so the history of an account's plan is read
-    from its automated monthly dues charges: a month whose dues exceed the
-    previous charged month's is an upgrade and a lower one a downgrade. Dues that
-    resume after at least one uncharged month are a reactivation only if the
-    account had asked to cancel in between. One window per
-    account orders its months, so the work is spread by account.
+
+def account_versions(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each account's plan, home club, status and dues over time, one row for every stretch in which all stay the same.
+
+    ``changes`` has ``membership_id``, ``column``, ``old``, ``new`` (as text)
+    and ``changed_ts``. A column holds the new value from its change on, the old
+    value before its first change, and the account's present value if it never
+    changed. ``valid_from`` is NULL on an account's first row and ``valid_to``,
+    which is excluded, on its last. Changes of other columns don't matter; of
+    changes of one column at one moment the last by new value counts.
     """
-    t = Tables.of(spark, path, tables)
-    dues = (
-        t.live_tran.where(
-            (F.col("tran_type_id") == codes.CHARGE)
-            & F.col("reason_id").isin(list(codes.DUES_REASONS))
-            & (F.col("employee_id") == codes.EMPLOYEE_AUTOMATED)
-        )
-        .select("tran_id", "membership_id", F.trunc(F.to_date("post_ts"), "month").alias("month"))
-        .join(t.tran_item.select("tran_id", "amount"), "tran_id")
-        .groupBy("membership_id", "month")
-        .agg(F.sum("amount").alias("dues"))
-    )
-    w = Window.partitionBy("membership_id").orderBy("month")
-    history = dues.select(
-        "membership_id", "month", "dues", F.lag("month").over(w).alias("previous_month"), F.lag("dues").over(w).alias("previous_dues")
-    )
-    left = F.col("cancel_requested_ts").between(F.col("previous_month"), F.col("month"))
-    gap = F.months_between(F.col("month"), F.col("previous_month"))
+    types = {name: accounts.schema[name].dataType for name in HISTORY_COLUMNS}
+    logged = changes.where(F.col("column").isin(*HISTORY_COLUMNS)).select("membership_id", "changed_ts", "column", "old", "new")
+    # A change to NULL is a change too, so values travel in a struct.
+    values = [
+        F.max(F.when(F.col("column") == name, F.struct(F.col("new").cast(kind).alias("value")))).alias(f"new_{name}") for name, kind in types.items()
+    ] + [
+        F.min(F.when(F.col("column") == name, F.struct(F.col("old").cast(kind).alias("value")))).alias(f"old_{name}") for name, kind in types.items()
+    ]
+    moments = logged.groupBy("membership_id", "changed_ts").agg(*values)
+    starts = accounts.select("membership_id", F.lit(None).cast("timestamp_ntz").alias("changed_ts"))
+    in_time = Window.partitionBy("membership_id").orderBy(F.col("changed_ts").asc_nulls_first())
+    upto, after = in_time.rowsBetween(Window.unboundedPreceding, 0), in_time.rowsBetween(0, Window.unboundedFollowing)
+    present = accounts.select("membership_id", *[F.struct(F.col(name).alias("value")).alias(f"now_{name}") for name in HISTORY_COLUMNS])
+    rows = starts.unionByName(moments, allowMissingColumns=True).join(present, "membership_id")
+    held = rows.select("membership_id", "changed_ts", *[
+        F.coalesce(
+            F.last(f"new_{name}", ignorenulls=True).over(upto), F.first(f"old_{name}", ignorenulls=True).over(after), F.col(f"now_{name}")
+        )["value"].alias(name)
+        for name in HISTORY_COLUMNS
+    ])
+    whole = F.struct(*HISTORY_COLUMNS)
+    new = F.col("changed_ts").isNull() | ~whole.eqNullSafe(F.lag(whole).over(in_time))
+    versions = held.withColumn("_new", new).where("_new")
+    return versions.select(
+        "membership_id", F.col("changed_ts").alias("valid_from"), F.lead("changed_ts").over(in_time).alias("valid_to"), *HISTORY_COLUMNS
+    )
+
+
+def versions_off_present(versions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts whose last version disagrees with ``accounts``: their log is incomplete."""
+    last = versions.where(F.col("valid_to").isNull()).select("membership_id", F.struct(*HISTORY_COLUMNS).alias("_last"))
+    return accounts.join(last, "membership_id", "left").where(~F.struct(*HISTORY_COLUMNS).eqNullSafe(F.col("_last"))).select("membership_id")
+
+
+def plan_transitions(versions: DataFrame, start=START, end=END) -> DataFrame:
+    """Plan changes and reactivations in ``[start, end)``, read from the accounts' versions.
+
+    A plan's price is the highest dues among the accounts now on it. A move to a
+    dearer plan is an upgrade and one to a cheaper plan a downgrade; new dues on
+    the same plan are neither, whoever gets them. An account that leaves the
+    status terminated is reactivated.
+    """
+    in_time = Window.partitionBy("membership_id").orderBy(F.col("valid_from").asc_nulls_first())
+    before = versions.withColumn("_b", F.lag(F.struct("type_id", "status_id")).over(in_time))
+    prices = versions.where(F.col("valid_to").isNull()).groupBy("type_id").agg(F.max("dues_price").alias("plan_price"))
+    old = prices.select(F.col("type_id").alias("previous_type_id"), F.col("plan_price").alias("previous_price"))
+    back = (F.col("previous_status_id") == codes.STATUS_TERMINATED) & (F.col("status_id") != codes.STATUS_TERMINATED)
+    moved = F.col("type_id") != F.col("previous_type_id")
     kind = (
-        F.when(F.col("previous_month").isNull(), F.lit(None))
-        .when((gap > 1) & left, "reactivation")
-        .when(F.col("dues") > F.col("previous_dues"), "upgrade")
-        .when(F.col("dues") < F.col("previous_dues"), "downgrade")
+        F.when(back, "reactivation").when(moved & (F.col("plan_price") > F.col("previous_price")), "upgrade")
+        .when(moved & (F.col("plan_price") < F.col("previous_price")), "downgrade").when(moved, "other_plan")
     )
-    home = t.membership.select("membership_id", "club_id", "type_id", "cancel_requested_ts")
-    return (
-        history.join(home, "membership_id", "left").withColumn("transition", kind)
-        .where(F.col("transition").isNotNull())
-        .where((F.col("month") >= F.trunc(date_lit(start), "month")) & (F.col("month") < date_lit(end)))
-        .select(
-            "membership_id", "club_id", "type_id", "month", "transition", "previous_month",
-            money(F.col("previous_dues")).alias("previous_dues"), money(F.col("dues")).alias("dues"),
-        )
+    changed = in_period(before, "valid_from", start, end).select(
+        "membership_id", "club_id", F.col("valid_from").alias("changed_ts"), "type_id", "status_id",
+        F.col("_b.type_id").alias("previous_type_id"), F.col("_b.status_id").alias("previous_status_id"),
     )
+    return changed.join(prices, "type_id", "left").join(old, "previous_type_id", "left").withColumn("transition", kind).where(
+        F.col("transition").isNotNull()
+    ).select("membership_id", "club_id", "changed_ts", "transition", "previous_type_id", "type_id", "previous_price", "plan_price")
 
 
 def interest_profile(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:

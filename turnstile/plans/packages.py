@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import add_months, days_between, in_period, month_bounds, to_datetime, ts_lit
+from turnstile.functions.dates import add_months, date_lit, days_between, in_period, month_bounds, to_datetime, ts_lit
 from turnstile.functions.money import zero, money, money_sum, ratio
 from turnstile.operators.relational import active_at
 from turnstile.operators.sequences import latest_before
@@ -126,7 +126,8 @@ def invalid_sessions(spark: SparkSession, path: str, start=START, end=END, *, ta
     )
     members = sessions.select("member_id").distinct()
     days = (
-        t.checkin.where(F.col("checkin_ts") < ts_lit(end))
+        # All of the last session day counts, even if the period ends at noon.
+        t.checkin.where(F.to_date("checkin_ts") <= F.to_date(ts_lit(end)))
         .select("member_id", "checkin_ts")
         .join(members, "member_id", "left_semi")
         .groupBy("member_id", F.to_date("checkin_ts").alias("_day"))
@@ -175,6 +176,26 @@ def penetration(spark: SparkSession, path: str, month=MONTH, *, tables=None) ->
     )
 
 
+def new_joiner_purchases(spark: SparkSession, path: str, month=MONTH, *, tables=None) -> DataFrame:
+    """Share of a month's new adult members who bought a training package within 30 days of joining, per home club."""
+    t = Tables.of(spark, path, tables)
+    start, end = month_bounds(month)
+    accounts = t.membership.where(
+        (F.col("status_id") != codes.STATUS_SUSPENDED) & (F.col("expiration_ts").isNull() | (F.col("expiration_ts") > ts_lit(end)))
+    ).select("membership_id", "club_id")
+    joined = t.member.where(
+        F.col("active") & (F.col("member_type_id") != codes.JUNIOR) & (F.col("join_date") >= date_lit(start)) & (F.col("join_date") < date_lit(end))
+    ).select("member_id", "membership_id", "join_date").join(accounts, "membership_id")
+    packages = t.dim("product").where("is_package").select("product_id")
+    paid = t.tran_item.where(F.col("amount") != 0).select("tran_id", "product_id").join(packages, "product_id", "left_semi")
+    sales = in_period(t.live_tran.where(F.col("tran_type_id") == codes.SALE), "post_ts", start, end + dt.timedelta(days=31))
+    bought = sales.select("tran_id", "member_id", "post_ts").join(paid, "tran_id", "left_semi").join(joined.select("member_id", "join_date"), "member_id")
+    buyers = bought.where(F.datediff(F.to_date("post_ts"), "join_date").between(0, 30)).select("member_id").distinct()
+    return joined.join(buyers.withColumn("_bought", F.lit(True)), "member_id", "left").groupBy("club_id").agg(
+        F.count("*").alias("joiners"), F.count("_bought").alias("buyers")
+    ).withColumn("rate", F.col("buyers") / F.col("joiners"))
+
+
 def session_statistics(spark: SparkSession, path: str, month=MONTH, *, tables=None) -> DataFrame:
     """Per club: package sales against weighted sessions delivered in a month and their value."""
     t = Tables.of(spark, path, tables)

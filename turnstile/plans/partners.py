@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
@@ -242,19 +242,28 @@ def corporate_compensation(spark: SparkSession, path: str, as_of="2026-06-01", *
         "membership_id", "company_id", "dues_price", "plan_price", F.to_date("created_ts").alias("_c"),
         (F.col("plan_price") - F.col("dues_price")).alias("_own"),
     )
-    # Per company and day the two largest discounts of different accounts: an account takes the first that isn't its own.
-    largest = F.slice(F.sort_array(F.collect_list(F.struct(F.col("_own").alias("discount"), "membership_id")), False), 1, 2)
-    days = base.groupBy("company_id", F.col("_c").alias("_d")).agg(largest.alias("_offers"))
-    calendar = days.groupBy("company_id").agg(F.collect_list(F.struct("_d", "_offers")).alias("_days"))
-    offers = F.flatten(F.transform("_days", lambda day: F.transform(
-        F.filter(day["_offers"], lambda offer: offer["membership_id"] != F.col("membership_id")),
-        lambda offer: F.struct(F.abs(F.datediff(day["_d"], F.col("_c"))).alias("gap"), (-offer["discount"]).alias("minus")),
-    )))
-    nearest = F.coalesce(-F.array_min(offers)["minus"], zero())
+    # A company's offers of a day are those of its best account and, for that account itself, of the second best.
+    # Both are aggregates, so a company with very many accounts never meets in one task.
+    of_day = ["company_id", "_c"]
+    best = base.groupBy(*of_day).agg(F.max(F.struct(F.col("_own").alias("discount"), "membership_id")).alias("_best"))
+    own = base.join(best, of_day)
+    others = own.where(F.col("membership_id") != F.col("_best.membership_id")).groupBy(*of_day).agg(F.max("_own").alias("_second"))
+    # The nearest earlier and later day with an offer: one row for each company and day.
+    in_time = Window.partitionBy("company_id").orderBy("_c")
+    day = F.struct(F.col("_c").alias("day"), F.col("_best.discount").alias("discount"))
+    calendar = best.join(others, of_day, "left").select("*", F.lag(day).over(in_time).alias("_earlier"), F.lead(day).over(in_time).alias("_later"))
+    same_day = F.when(F.col("membership_id") == F.col("_best.membership_id"), F.col("_second")).otherwise(F.col("_best.discount"))
+    before, after = F.datediff("_c", F.col("_earlier.day")), F.datediff(F.col("_later.day"), "_c")
+    nearest = F.coalesce(
+        same_day,
+        F.when(before == after, F.greatest("_earlier.discount", "_later.discount"))
+        .when(after.isNull() | (before < after), F.col("_earlier.discount")).otherwise(F.col("_later.discount")),
+        zero(),
+    )
     top = t.member.groupBy("membership_id").agg(F.min(F.struct("member_type_id", "member_id")).alias("_t")).select(
         "membership_id", F.col("_t.member_id").alias("member_id")
     )
-    return base.join(calendar, "company_id").withColumn("discount", money(nearest)).join(top, "membership_id", "left").select(
+    return base.join(calendar, of_day).withColumn("discount", money(nearest)).join(top, "membership_id", "left").select(
         "membership_id", "company_id", "member_id", "dues_price", "plan_price", "discount",
         money(F.col("plan_price") - F.col("discount")).alias("compensation"),
     )

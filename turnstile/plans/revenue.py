@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
@@ -371,6 +371,33 @@ def reporting_hierarchy_sales(
     )
 
 
+def hierarchy_selection(
+    spark: SparkSession, path: str, month=MONTH, divisions=None, subdivisions=None, departments=None, hierarchy_ids=None, *, tables=None
+) -> DataFrame:
+    """The reporting-hierarchy rows that a report's choices name, with header texts of what was chosen.
+
+    ``month`` is the report's last month, and the hierarchy of its last day
+    applies. None selects everything. ``department_key`` is the lowest id among
+    the chosen rows of a department, and each ``_list`` column holds the chosen
+    names, sorted and joined with commas.
+    """
+    t = Tables.of(spark, path, tables)
+    last_day = month_bounds(month)[1].date() - dt.timedelta(days=1)
+    rows = t.dim("reporting_hierarchy").where(
+        (F.col("product_group") != "") & (F.col("effective_date") <= F.lit(last_day)) & (F.col("expiration_date") > F.lit(last_day))
+    )
+    choices = {"division": divisions, "subdivision": subdivisions, "department": departments, "hierarchy_id": hierarchy_ids}
+    for column, chosen in choices.items():
+        rows = filter_selection(rows, column, chosen)
+    names = ["division", "subdivision", "department", "product_group"]
+    # The hierarchy doesn't grow with the business, so one task may hold it all.
+    everything = Window.partitionBy(F.lit(0))
+    headers = [F.array_join(F.array_sort(F.collect_set(name).over(everything)), ",").alias(f"{name}_list") for name in names]
+    key = F.min("hierarchy_id").over(Window.partitionBy(*names[:3])).alias("department_key")
+    return rows.select("hierarchy_id", "gl_group_id", *names, key, *headers)
+
+
+
 def product_affinity(spark: SparkSession, path: str, start=START, end=END, *, tables=None) -> DataFrame:
     """Pairs of products bought by the same accounts, and how much more often than by chance (``lift``).
 

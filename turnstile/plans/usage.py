@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile import codes
-from turnstile.functions.dates import age_years, date_lit, in_period, quarter_hour_bin, to_datetime, ts_lit
+from turnstile.functions.dates import age_months, age_years, date_lit, in_period, quarter_hour_bin, to_date, to_datetime, ts_lit
 from turnstile.functions.money import money_sum
+from turnstile.operators.sequences import count_open
 from turnstile.sources.tables import Tables
 
 START = "2025-01-01"
@@ -156,6 +157,68 @@ def dormant_members(spark: SparkSession, path: str, as_of=AS_OF, days: int = 57,
     )
 
 
+def latest_visits(checkins: DataFrame) -> DataFrame:
+    """``member_id`` and the date of the member's latest visit, ``last_visit``."""
+    return checkins.groupBy("member_id").agg(F.to_date(F.max("checkin_ts")).alias("last_visit"))
+
+
+def newly_dormant(t: Tables, visits: DataFrame, last_run, as_of, days: int = 57) -> DataFrame:
+    """Primary members whose last visit became ``days`` days old after ``last_run`` and by ``as_of``.
+
+    ``visits`` has each member's latest visit before ``as_of``; members without
+    one are counted from their account's activation.
+    """
+    accounts = t.membership.where(F.col("status_id") == codes.STATUS_ACTIVE).select("membership_id", "club_id", "activation_ts")
+    members = t.member.where(F.col("active") & (F.col("member_type_id") == codes.PRIMARY)).select("member_id", "membership_id")
+    seen = members.join(accounts, "membership_id").join(visits, "member_id", "left").select(
+        "member_id", "membership_id", "club_id", F.coalesce("last_visit", F.to_date("activation_ts")).alias("last_visit")
+    )
+    reached = F.date_add("last_visit", days)
+    return seen.withColumn("dormant_on", reached).where((F.col("dormant_on") > date_lit(last_run)) & (F.col("dormant_on") <= date_lit(as_of)))
+
+
+def newly_dormant_members(spark: SparkSession, path: str, last_run="2026-05-25", as_of=AS_OF, days: int = 57, *, tables=None) -> DataFrame:
+    """Members who reached ``days`` days without a visit since the last run, for reactivation calls."""
+    t = Tables.of(spark, path, tables)
+    return newly_dormant(t, latest_visits(t.checkin.where(F.col("checkin_ts") < ts_lit(to_date(as_of)))), last_run, as_of, days)
+
+
+def trailing_active_visitors(spark: SparkSession, path: str, start="2026-05-01", end="2026-05-31", days: int = 30, *, tables=None) -> DataFrame:
+    """Active members per club and day, counted over the trailing ``days`` days, with those gained and lost.
+
+    A visit keeps its member active for ``days`` days. A member is gained on a
+    visit with no other in the days before, and lost when the last one runs out.
+    So every member and club gives two rows for each unbroken stretch of
+    activity, whatever the number of days, and the active are a running sum.
+    """
+    t = Tables.of(spark, path, tables)
+    first, last = to_date(start), to_date(end)
+    # A member seen on the earliest day read is still active on the day before start.
+    seen = in_period(t.checkin, "checkin_ts", first - dt.timedelta(days=days), last + dt.timedelta(days=1))
+    by_day = Window.partitionBy("club_id", "member_id").orderBy("day")
+    visits = seen.select("club_id", "member_id", F.to_date("checkin_ts").alias("day")).distinct().select(
+        "club_id", "day", F.lag("day").over(by_day).alias("before"), F.lead("day").over(by_day).alias("after")
+    )
+    gained = F.when(F.col("before").isNull() | (F.datediff("day", "before") > days), F.struct("day", F.lit(1).alias("gained"), F.lit(0).alias("lost")))
+    runs_out = F.date_add("day", days)
+    lost = F.when(F.col("after").isNull() | (F.datediff("after", "day") > days), F.struct(runs_out.alias("day"), F.lit(0).alias("gained"), F.lit(1).alias("lost")))
+    changes = visits.select("club_id", F.inline(F.array_compact(F.array(gained, lost)))).groupBy("club_id", "day").agg(
+        F.sum("gained").alias("gained"), F.sum("lost").alias("lost")
+    )
+    by_club = Window.partitionBy("club_id").orderBy("day")
+    steps = changes.where(F.col("day") <= F.lit(last)).select(
+        "*", F.sum(F.col("gained") - F.col("lost")).over(by_club).alias("active"),
+        F.coalesce(F.lead("day").over(by_club), F.lit(last + dt.timedelta(days=1))).alias("next"),
+    )
+    # Until the next change the number stays the same.
+    on = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("on")
+    changed = F.col("on") == F.col("day")
+    return steps.select("*", on).where((F.col("on") >= F.lit(first)) & ((F.col("active") > 0) | (changed & (F.col("lost") > 0)))).select(
+        "club_id", F.col("on").alias("day"), "active",
+        F.when(changed, F.col("gained")).otherwise(0).alias("gained"), F.when(changed, F.col("lost")).otherwise(0).alias("lost"),
+    )
+
+
 def declining_usage(spark: SparkSession, path: str, as_of=AS_OF, *, tables=None) -> DataFrame:
     """Accounts 90 to 180 days old whose visits fall strictly across three 30-day windows."""
     t = Tables.of(spark, path, tables)
@@ -215,38 +278,66 @@ def child_stays(t: Tables, condition) -> DataFrame:
     return t.checkin.where((F.col("area") == "child_center") & condition).dropDuplicates(["checkin_id"])
 
 
-def occupancy_ticks(t: Tables, day, now, step: int = 15) -> DataFrame:
-    """Children present at each club and tick of ``day``; a stay counts at tick t when in < t <= out.
+def stay_end(now) -> Column:
+    """When a child-centre stay ends: open ones at ``now`` if they began on its date, else at 23:59 of their day."""
+    now_ts = to_datetime(now)
+    late = F.to_date("checkin_ts").cast("timestamp_ntz") + F.expr("INTERVAL '23:59' HOUR TO MINUTE")
+    return F.coalesce("checkout_ts", F.when(F.to_date("checkin_ts") == F.lit(now_ts.date()), ts_lit(now_ts)).otherwise(late))
+
 
-    Open stays end at ``now`` if they began on ``now``'s date, else at 23:59 of
-    their day. Every stay is bounded before it is expanded to ticks, so it
-    fans out to at most one day of ticks.
+def ticks_until(ts: Column, start: dt.datetime, step: int) -> Column:
+    """Number of ticks from ``start``, the first one not counted, up to and including ``ts``."""
+    return F.floor(F.timestamp_diff("SECOND", ts_lit(start), ts) / (60 * step))
+
+
+def stays_reaching(t: Tables, start: dt.datetime, end: dt.datetime, now) -> DataFrame:
+    """Child-centre stays that lie at least partly in ``[start, end)``, with ``stay_end``."""
+    today = dt.datetime.combine(to_datetime(now).date(), dt.time())
+    # A stay reaches the period if it ends after its start, or is open and began in it or on now's date.
+    reaches = (F.col("checkout_ts") > ts_lit(start)) | (F.col("checkout_ts").isNull() & (F.col("checkin_ts") >= ts_lit(min(start, today))))
+    stays = child_stays(t, (F.col("checkin_ts") < ts_lit(end)) & reaches)
+    return stays.withColumn("stay_end", stay_end(now)).where(F.col("stay_end") > ts_lit(start))
+
+
+def occupancy_ticks(t: Tables, day, now, step: int = 15) -> DataFrame:
+    """Children present at each club and tick of ``day``; a stay counts at tick t when in < t <= out."""
+    start = dt.datetime.combine(to_datetime(day).date(), dt.time())
+    stays = stays_reaching(t, start, start + dt.timedelta(days=1), now)
+    # Slot 0 is the first tick after midnight.
+    first, last = (ticks_until(F.col(c), start, step) for c in ("checkin_ts", "stay_end"))
+    counts = count_open(stays, ["club_id"], first, last - 1, 24 * 60 // step)
+    tick = ts_lit(start) + F.make_dt_interval(mins=(F.col("slot") + 1) * step)
+    return counts.select("club_id", tick.alias("tick"), "present")
+
+
+def child_center_age_occupancy(
+    spark: SparkSession, path: str, start="2026-06-01", end="2026-06-30", now=FEED_NOW, *, tables=None
+) -> DataFrame:
+    """Average number of children present per club, time of day and age from ``start`` to ``end``, both included.
+
+    A child's age is that on the day of the stay, in full months below one year
+    and else in full years; ``all`` also covers children without a birth date.
+    A stay over several days counts on each of them.
     """
-    d0 = dt.datetime.combine(to_datetime(day).date(), dt.time())
-    d1 = d0 + dt.timedelta(days=1)
-    now_ts = to_datetime(now)
-    # A stay reaches the day if it ends after its start, or is open and began on the day or on now's date.
-    reaches = (F.col("checkout_ts") > ts_lit(d0)) | (
-        F.col("checkout_ts").isNull() & (F.col("checkin_ts") >= ts_lit(min(d0, dt.datetime.combine(now_ts.date(), dt.time()))))
-    )
-    stays = child_stays(t, (F.col("checkin_ts") < ts_lit(d1)) & reaches)
-    open_end = F.when(F.to_date("checkin_ts") == F.lit(now_ts.date()), ts_lit(now_ts)).otherwise(
-        F.to_timestamp_ntz(F.concat(F.to_date("checkin_ts").cast("string"), F.lit(" 23:59:00")))
-    )
-    bounded = stays.select(
-        "club_id", "checkin_id", "checkin_ts", F.coalesce(F.col("checkout_ts"), open_end).alias("_end")
-    ).where(F.col("_end") > ts_lit(d0))
-    first_tick = ts_lit(d0 + dt.timedelta(minutes=step))
-    last_tick = ts_lit(d1)
-    step_expr = F.expr(f"INTERVAL {int(step)} MINUTES")
-    ticks = bounded.select(
-        "club_id", F.explode(F.sequence(first_tick, last_tick, step_expr)).alias("tick"), "checkin_ts", "_end"
-    ).where((F.col("checkin_ts") < F.col("tick")) & (F.col("tick") <= F.col("_end")))
-    counts = ticks.groupBy("club_id", "tick").agg(F.count("*").alias("present"))
-    clubs_today = bounded.select("club_id").distinct()
-    spine = clubs_today.select("club_id", F.explode(F.sequence(first_tick, last_tick, step_expr)).alias("tick"))
-    return spine.join(counts, ["club_id", "tick"], "left").select(
-        "club_id", "tick", F.coalesce(F.col("present"), F.lit(0)).cast("bigint").alias("present")
+    t = Tables.of(spark, path, tables)
+    first_day = dt.datetime.combine(to_datetime(start).date(), dt.time())
+    days = (to_datetime(end).date() - first_day.date()).days + 1
+    stays = stays_reaching(t, first_day, first_day + dt.timedelta(days=days), now).join(t.member.select("member_id", "dob"), "member_id")
+    months = age_months(F.col("dob"), F.col("checkin_ts"))
+    years = F.floor(months / 12)
+    group = F.when(months.isNull(), None).when(months.between(3, 11), "infant").when(months < 24, "1").when(years > 10, "11+").otherwise(years.cast("string"))
+    grouped = stays.withColumn("age_group", F.explode(F.array_compact(F.array(F.lit("all"), group))))
+    # Ticks are numbered through the whole period; midnight of the first day is 0.
+    total = 96 * days
+    tick_after = F.greatest(ticks_until(F.col("checkin_ts"), first_day, 15) + 1, F.lit(0))
+    last_tick = F.least(ticks_until(F.col("stay_end"), first_day, 15), F.lit(total - 1))
+    # A stay is cut at midnight, so it covers one run of slots on each of its days.
+    day = F.explode(F.sequence(F.floor(tick_after / 96), F.floor(last_tick / 96))).alias("day")
+    cut = grouped.where(last_tick >= tick_after).select("club_id", "age_group", tick_after.alias("a"), last_tick.alias("b"), day)
+    first, last = F.greatest(F.col("a") - 96 * F.col("day"), F.lit(0)), F.least(F.col("b") - 96 * F.col("day"), F.lit(95))
+    time = F.format_string("%02d:%02d", F.floor(F.col("slot") / 4), F.col("slot") % 4 * 15)
+    return count_open(cut, ["club_id", "age_group"], first, last, 96).where("present > 0").select(
+        "club_id", time.alias("time_of_day"), "age_group", "present", F.floor(F.col("present") / days).alias("average")
     )
 
 
