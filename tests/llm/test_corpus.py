@@ -61,15 +61,19 @@ def test_scores_equal_a_plain_walk(odd_docs, texts, monkeypatch):
     learned = [t for i, t in tokens if i is not None and i % 3]
     single = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip(["", *t], t))
+    triples = Counter(p for t in learned for p in zip([None, "", *t], ["", *t], t))
     total, distinct = sum(single.values()), len(single)
 
+    k_pair, k_triple = language_model.BACKOFF.values()
+
     def walk(words: list[str]) -> tuple[float, float]:
         base = score = 0.0
-        for before, word in zip(["", *words], words):
+        for first, before, word in zip([None, "", *words], ["", *words], words):
             base += math.log10((single[word] + 1) / (total + distinct + 1))
             p = (single[word] - 0.75 if single[word] else 0.75 * distinct) / total
-            if single[before]:
-                p = 0.3 * pairs[before, word] / single[before] + 0.7 * p
+            p = (pairs[before, word] + k_pair * p) / (single[before] + k_pair)
+            seen = single[""] if first is None else pairs[first, before]
+            p = (triples[first, before, word] + k_triple * p) / (seen + k_triple)
             score += math.log10(p)
         return base, score
 
@@ -79,21 +83,28 @@ def test_scores_equal_a_plain_walk(odd_docs, texts, monkeypatch):
 
 
 def test_next_word_probabilities_add_up(spark):
-    """After any history, the known words, the end mark and the unknown word share a probability of one."""
+    """At the start of a text and after it, the known words, the end mark and the unknown word share a probability of one."""
     words = ["a", "b", "c", "zzz"]
-    learned = [(0, "a b a c"), (1, "b a")]
-    docs = spark.createDataFrame([*learned, *((10 + i, f"a {w}") for i, w in enumerate(words)), (20, "a")], "doc_id long, text string")
-    score = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") < 10).collect()}
-    # A text "a w" adds to the text "a" the word w after a, and ends after w instead of after a.
-    single, pair, total = Counter({"a": 3, "b": 2, "c": 1, "": 2}), Counter({("a", ""): 1, ("b", ""): 0, ("c", ""): 1}), 8
+    docs = spark.createDataFrame([(0, "a b a c"), (1, "b a"), (2, "a b c"), (10, ""), *((11 + i, w) for i, w in enumerate(words))], "doc_id long, text string")
+    chance = {r["doc_id"]: 10 ** r["score"] for r in language_model.score(docs, F.col("doc_id") < 10).collect()}
+    single = Counter({"a": 4, "b": 3, "c": 2, "": 3})
+    pairs = Counter({("a", ""): 1, ("c", ""): 2})
+
+    k_pair, k_triple = language_model.BACKOFF.values()
 
     def end_after(word: str) -> float:
-        p = (single[""] - 0.75) / total
-        return 0.3 * pair[word, ""] / single[word] + 0.7 * p if single[word] else p
+        """After a text's first word; no training text has only one."""
+        p = (pairs[word, ""] + k_pair * (single[""] - 0.75) / 12) / (single[word] + k_pair)
+        return k_triple * p / ({"a": 2, "b": 1}.get(word, 0) + k_triple)
+
+    assert chance[10] + sum(chance[11 + i] / end_after(w) for i, w in enumerate(words)) == pytest.approx(1)
+
 
-    start = 10 ** score[20] / end_after("a")
-    after_a = sum(10 ** score[10 + i] / start / end_after(w) for i, w in enumerate(words)) + end_after("a")
-    assert after_a == pytest.approx(1)
+def test_repeated_phrases_score_higher_with_their_order(spark):
+    phrases = ["red fox runs", "old fox sleeps"]
+    docs = spark.createDataFrame([(i, phrases[i % 2]) for i in range(100)] + [(200, "red fox runs"), (201, "red fox sleeps")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") < 100).collect()}
+    assert score[200] > score[201] + 1
 
 
 def test_only_words_count_as_distinct_words(spark, monkeypatch):
