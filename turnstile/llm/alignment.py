@@ -35,7 +35,7 @@ from turnstile.llm.messages import pack, pack_sorted, spans, unpack, unpack_sort
 from turnstile.llm.work import saved
 
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 6_000_000
 CUTS = re.compile(r"(?<=\S) ")
 BLANK_AND_SPACE = [chr(i) + " " for i in range(0x3001) if chr(i).isspace()]
 # Segments encoded in one go.

@@ -47,6 +47,11 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _cut(name: str, blocks: int) -> np.uint64:
+    """Last bits that the hashes of words, pairs or triples do without: the fewer, the more texts there are."""
+    return np.uint64(0 if name == "word" else 33 - min(32, blocks.bit_length()))
+
+
 class Stream:
     """A block's texts as one stream of words in which every text closes with an end mark.
 
@@ -78,8 +83,8 @@ class Stream:
         triples, triple = np.unique(self.pair_before * len(numbers) + codes, return_inverse=True)
         triple_keys = _mixed(np.append(pair_keys, np.uint64(1))[triples // len(numbers)], hashes[triples % len(numbers)])
         self.at = {"word": codes, "pair": pair, "triple": triple}
-        short = np.uint64(28 - min(27, blocks.bit_length()))
-        self.keys = {"word": hashes, "pair": pair_keys >> short << short, "triple": triple_keys >> short << short}
+        cut = _cut("pair", blocks)
+        self.keys = {"word": hashes, "pair": pair_keys >> cut << cut, "triple": triple_keys >> cut << cut}
 
     def counts(self, name: str, training: np.ndarray) -> np.ndarray:
         """How often each distinct word, pair or triple occurs in the texts marked as training."""
@@ -115,24 +120,27 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             keys, counts = keys[order], stream.counts(name, texts["training"].to_numpy(bool))[order]
             at = shelf_of(keys, blocks)
             spans = list(zip(np.searchsorted(at, shelves), np.searchsorted(at, shelves, "right")))
-            sent[f"{name}_keys"] = [pack_sorted(keys[i:j]) for i, j in spans]
+            sent[f"{name}_keys"] = [pack_sorted(keys[i:j] >> _cut(name, blocks)) for i, j in spans]
             sent[f"{name}_counts"] = [pack(counts[i:j]) for i, j in spans]
         return pd.DataFrame(sent)
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-        answers: dict[str, list] = {"block": asked["block"].tolist() + [-1], "shelf": asked["shelf"].tolist() + [-1]}
+        answers: dict[str, list] = {"block": asked["block"].tolist(), "shelf": asked["shelf"].tolist()}
         for name in GRAMS:
             keys = [unpack_sorted(x) for x in asked[f"{name}_keys"]]
             counts = np.concatenate([unpack(x, "<u4") for x in asked[f"{name}_counts"]])
             found, place = np.unique(np.concatenate(keys), return_inverse=True)
             sums = np.bincount(place, counts, len(found)).astype(np.uint64)
-            if name == "word":
-                distinct = int(np.count_nonzero(sums))
             ends = np.cumsum([len(x) for x in keys])
-            answers[name] = [pack(x) for x in np.split(sums[place], ends[:-1])] + [b""]
-        answers["distinct"] = [0] * len(asked) + [distinct]
+            answers[name] = [pack(x) for x in np.split(sums[place], ends[:-1])]
         return pd.DataFrame(answers)
 
+    def count_words(asked: pd.DataFrame) -> pd.DataFrame:
+        """How many distinct words of the training texts are added up here."""
+        keys = np.concatenate([unpack_sorted(x) for x in asked["word_keys"]])
+        counts = np.concatenate([unpack(x, "<u4") for x in asked["word_counts"]])
+        return pd.DataFrame({"distinct": [len(np.unique(keys[counts > 0]))]})
+
     def walk(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if texts.empty:
             return pd.DataFrame({name: [] for name in names})
@@ -163,11 +171,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     asked = dealt.groupBy("block").applyInPandas(
         ask, "shelf long, block long, " + ", ".join(f"{name}_keys binary, {name}_counts binary" for name in GRAMS)
     )
-    answers = asked.groupBy("shelf").applyInPandas(add_up, "block long, shelf long, word binary, pair binary, triple binary, distinct long")
+    answers = asked.groupBy("shelf").applyInPandas(add_up, "block long, shelf long, word binary, pair binary, triple binary")
     schema = "doc_id long, training boolean, n_tokens long, n_known long, ones double, arcs double"
     names = [field.split(" ")[0] for field in schema.split(", ")]
-    walked = dealt.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInPandas(walk, schema)
-    distinct = answers.where("block < 0").agg(F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"))
+    walked = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(walk, schema)
+    words = asked.groupBy("shelf").applyInPandas(count_words, "distinct long")
+    distinct = words.agg(F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"))
     unknown = F.col("n_tokens") - F.col("n_known")
     return walked.crossJoin(distinct).select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
