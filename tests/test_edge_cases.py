@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnstile import codes, loads
 from turnstile.functions import dates
 from turnstile.operators.sequences import debounce
-from turnstile.plans import billing, membership, packages, partners, picklists, quality, receivables, revenue, usage
+from turnstile.plans import billing, membership, packages, partners, picklists, pos, quality, receivables, revenue, usage
 from turnstile.sources.publish import publish, read_current, write_snapshot
 from turnstile.sources.tables import SCHEMAS, Tables
 from turnstile.streaming import checkin_stream
@@ -349,3 +349,63 @@ def test_discount_of_the_nearest_day(spark, tables):
     found = {r["membership_id"]: int(r["discount"]) for r in partners.corporate_compensation(spark, None, tables=t).collect()}
     # 3 lies as near to the first day as to the fourth account and takes the larger discount.
     assert found == {1: 20, 2: 30, 3: 40, 4: 5, 5: 40, 6: 0}
+
+
+def test_discount_fills_the_first_slot(spark, tables):
+    t = tables(
+        product=[{"product_id": 7, "description": " Towel "}],
+        tran=[{"tran_id": 1, "club_id": 1, "tran_type_id": codes.SALE, "post_ts": at("2026-05-02")}],
+        tran_item=[{"item_id": i, "tran_id": 1, "product_id": 7, "amount": 9, "discount": d} for i, d in ((1, 2), (2, 0), (3, None))],
+    )
+    row = one(revenue.discount_slots(spark, None, tables=t))
+    assert (row["item_id"], row["discount_name_1"], row["discount_amount_1"], row["discount_name_2"]) == (1, "Discount on Towel", 2, None)
+
+
+def test_third_junior_pays_the_last_tier_again(spark, tables):
+    junior = {"membership_id": 1, "member_type_id": codes.JUNIOR, "active": True, "dob": dt.date(2015, 1, 1)}
+    t = tables(
+        product=[{"product_id": i, "category": "junior_dues", "list_price": price} for i, price in ((1, 20), (2, 15))],
+        club=[{"club_id": 1, "display": True}], membership=[{"membership_id": 1, "club_id": 1, "status_id": 2}],
+        member=[{**junior, "member_id": 1}, {**junior, "member_id": 2, "dob": None}, {**junior, "member_id": 3}, {**junior, "member_id": 4, "active": False},
+                {**junior, "member_id": 5, "dob": dt.date(2000, 1, 1)}],
+    )
+    row = one(billing.junior_dues_charges(spark, None, tables=t))
+    assert (row["juniors"], row["junior_dues"]) == (3, 50)
+
+
+def test_open_card_batch_is_not_submitted(spark, tables):
+    def card(i, day, kind, amount, void=None):
+        return {"tran_id": i, "club_id": 1, "payment_type_id": 4, "tran_type_id": kind, "post_ts": at(day), "amount": amount, "tran_voided_id": void}
+
+    t = tables(tran=[
+        card(1, "2026-05-31T10:00", codes.SALE, 30), card(2, "2026-05-31T11:00", codes.REFUND, -10), card(3, "2026-05-31T12:00", codes.PAYMENT, -5),
+        card(4, "2026-05-31T13:00", codes.SALE, 99, void=9), card(5, "2026-06-01T09:00", codes.SALE, 7),
+    ])
+    rows = {r["batch_date"].day: (r["transactions"], r["net"], r["submitted"]) for r in pos.card_batch_status(spark, None, as_of="2026-06-01", tables=t).collect()}
+    assert rows == {31: (3, 25, True), 1: (1, 7, False)}
+
+
+def test_away_visits_against_the_allowance(spark, tables):
+    t = tables(
+        membership=[{"membership_id": i, "type_id": 5, "club_id": 1} for i in (1, 2)], member=[{"member_id": i, "membership_id": i} for i in (1, 2)],
+        checkin=[{"checkin_id": i, "member_id": 1, "club_id": 2 if i < 6 else 1, "checkin_ts": at("2026-05-01")} for i in range(9)]
+        + [{"checkin_id": 20, "member_id": 2, "club_id": 3, "checkin_ts": at("2026-05-01")}] * 2,
+    )
+    assert {tuple(r) for r in usage.guest_usage(spark, None, tables=t).collect()} == {(5, 50, 1, 6), (5, 0, 1, 1)}
+
+
+def test_bookings_of_leaving_members_and_copayments(spark, tables):
+    t = tables(
+        membership=[{"membership_id": 1, "cancel_requested_ts": at("2026-05-20")}, {"membership_id": 2}],
+        member=[{"member_id": i, "membership_id": i} for i in (1, 2)],
+        package_session=[
+            {"session_id": i, "member_id": m, "employee_id": i, "club_id": 1, "delivered_ts": at(day), "session_price": 40}
+            for i, m, day in ((1, 1, "2026-06-05"), (2, 1, "2026-06-03"), (3, 2, "2026-06-02"), (4, 1, "2026-07-15"))
+        ],
+        enrolment=[{"enrolment_id": i, "member_id": 1, "program_name": name, "enrolled_ts": at("2026-01-01")} for i, name in ((1, "Well"), (2, "Fit"))],
+        tran=[{"tran_id": i, "member_id": i, "tran_type_id": codes.PAYMENT, "post_ts": at("2026-05-01"), "amount": -12} for i in (1, 2)],
+    )
+    booked = one(packages.booking_reports(spark, None, "2026-06-01", tables=t))
+    assert (booked["member_id"], booked["sessions"], booked["next_employee_id"], booked["value"], booked["days_to_next"]) == (1, 2, 2, 80, 2)
+    paid = one(partners.copay_report(spark, None, tables=t))
+    assert (paid["member_id"], paid["programmes"], paid["payments"], paid["copay"]) == (1, "Fit, Well", 1, 12)
