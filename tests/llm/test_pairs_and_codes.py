@@ -12,7 +12,6 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tests.llm.conftest import prose
 from turnstile.llm import alignment, shingle_join, vector_codes
 
 

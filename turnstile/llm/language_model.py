@@ -22,7 +22,6 @@ pairs and triples have as many bits as keep mix-ups below one in a thousand.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
