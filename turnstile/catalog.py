@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import loads
 from turnstile.plans import billing, membership, packages, partners, picklists, pos, quality, receivables, revenue, risk, usage
-from turnstile.streaming import checkin_stream
+from turnstile.streaming import access_watch, checkin_stream
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -34,6 +34,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "hierarchy_selection": revenue.hierarchy_selection,
         "product_affinity": revenue.product_affinity,
         "revenue_restatement": loads.revenue_restatement,
+        "month_end_close": loads.month_end_close,
         "transaction_detail": revenue.transaction_detail,
         "commission_split": revenue.commission_split,
         "commission_sales_load": loads.commission_sales_load_query,
@@ -122,6 +123,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "new_member_milestones": usage.new_member_milestones,
         "checkin_ingest": loads.checkin_ingest_query,
         "checkin_stream_club_day": checkin_stream.checkin_stream_club_day,
+        "checkins_without_access": access_watch.checkins_without_access,
         # Packages
         "package_activity": packages.package_activity,
         "outstanding_sessions": packages.outstanding_sessions,

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile import codes
-from turnstile.functions.dates import to_date, to_datetime, ts_lit
+from turnstile.functions.dates import month_bounds, to_date, to_datetime, ts_lit
 from turnstile.functions.money import money
-from turnstile.plans import billing, membership, partners, receivables, revenue, usage
+from turnstile.plans import billing, closing, membership, partners, receivables, revenue, usage
 from turnstile.session import new_output_path, work_dir
 from turnstile.sources.publish import current_snapshots, publish, read_current, write_delimited
 from turnstile.sources.tables import SCHEMAS, Tables
@@ -99,6 +99,59 @@ def gl_journal_export(spark: SparkSession, path: str, root: str, month=revenue.M
     return write_delimited(journal, root, f"gl_journal-{to_date(month):%Y%m}", ["gl_club_id", "gl_account", "currency"])
 
 
+# --------------------------------------------------------------------------- month end
+
+
+def month_end_load(spark: SparkSession, path: str, root: str, month=revenue.MONTH, *, tables=None) -> dict[str, str]:
+    """Close a month: publish its five results and the control lists, and return each one's path by table name.
+
+    The results are the month's revenue items, ledger lines, journal, deferred
+    revenue and open receivables; the journal is also written as a delimited
+    file. ``month_end_control`` has the totals per club,
+    ``month_end_differences`` the clubs whose revenue and ledger disagree, and
+    ``month_end_unknown_items`` the items left out of the totals. Everything is
+    published by month, so a rerun replaces this month alone. The running
+    seven-month fact (``revenue_summary_load``) isn't touched: closing an older
+    month again must not take it back.
+    """
+    t = Tables.of(spark, path, tables)
+    start, end = month_bounds(month)
+    period = f"{start:%Y%m}"
+    out = {}
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        out[table] = publish(rows, root, table, period)
+        return spark.read.parquet(out[table])
+
+    fact = write("closed_revenue", revenue.revenue_fact(t, start, end))
+    out["gl_posting_detail"], _ = gl_posting_detail_load(spark, path, root, month, tables=t)
+    lines = spark.read.parquet(out["gl_posting_detail"])
+    journal = write("gl_journal", revenue.journal_from_lines(lines))
+    out["gl_journal_file"] = write_delimited(journal, root, f"gl_journal_file-{period}", ["gl_club_id", "gl_account", "currency"])
+    deferred = revenue.deferred_revenue_allocation(spark, path, month, tables=t)
+    write("deferred_revenue_allocation", deferred.withColumn("month", F.lit(start.date())))
+    out["delinquency_snapshot"] = delinquency_snapshot_load(spark, path, root, end - dt.timedelta(seconds=1), tables=t)
+    control = write("month_end_control", closing.control_totals(t, fact, lines, month))
+    write("month_end_differences", control.where(F.col("difference") != 0))
+    write("month_end_unknown_items", closing.unknown_items(t, fact))
+    return out
+
+
+def month_end_close(spark: SparkSession, path: str, month=revenue.MONTH, root: str | None = None, *, tables=None) -> DataFrame:
+    """Close a month and return its control totals per club; ``root`` is by default a new folder in the working folder."""
+    root = root or new_output_path(spark, "month_end_close")
+    return spark.read.parquet(month_end_load(spark, path, root, month, tables=tables)["month_end_control"])
+
+
+def scheduled_recognition_load(
+    spark: SparkSession, path: str, schedules: DataFrame, root: str, month=revenue.MONTH, *, tables=None
+) -> str:
+    """Publish how a month's package sales are earned over the coming months; a rerun replaces this sale month alone."""
+    rows = closing.scheduled_revenue_recognition(spark, path, schedules, month, tables=tables)
+    sale_month = month_bounds(month)[0].date()
+    return publish(rows.withColumn("sale_month", F.lit(sale_month)), root, "scheduled_recognition", f"{sale_month:%Y%m}")
+
+
 # --------------------------------------------------------------------------- commissions
 
 

@@ -698,6 +698,13 @@ def revenue_report(
     )
 
 
+def reporting_currency(t: Tables, club_ids=None) -> str:
+    """The currency that all selected clubs share, or USD when they use several."""
+    clubs = filter_selection(t.dim("club"), "club_id", club_ids)
+    currencies = [r[0] for r in clubs.select("currency").distinct().collect()]
+    return currencies[0] if len(currencies) == 1 else "USD"
+
+
 def revenue_in_usd(spark: SparkSession, path: str, club_ids=None, start=START, end=END, *, tables=None) -> DataFrame:
     """Monthly revenue per posting club in local currency, reporting currency and USD.
 
@@ -705,9 +712,7 @@ def revenue_in_usd(spark: SparkSession, path: str, club_ids=None, start=START, e
     they use several; it comes from the fixed-size club table.
     """
     t = Tables.of(spark, path, tables)
-    clubs = filter_selection(t.dim("club"), "club_id", club_ids)
-    currencies = [r[0] for r in clubs.select("currency").distinct().collect()]
-    reporting = currencies[0] if len(currencies) == 1 else "USD"
+    reporting = reporting_currency(t, club_ids)
     rate = t.dim("club").select(F.col("club_id").alias("posting_club_id"), "plan_usd_rate")
     lines = filter_selection(revenue_fact(t, start, end), "posting_club_id", club_ids).join(rate, "posting_club_id", "left")
     out = lines.groupBy("posting_club_id", F.col("post_month").alias("month"), "currency").agg(

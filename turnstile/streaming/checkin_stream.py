@@ -27,6 +27,21 @@ ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 STATE_KEYS = ["club_id", "visit_date", "member_id"]
 
 
+def read_feed(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The check-in files of a folder as a stream."""
+    reader = spark.readStream.schema(SCHEMAS["checkin"]).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(feed_dir)
+
+
+def feed_of_table(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the ``checkin`` table of ``path``, be it a file or a folder of files."""
+    table = f"{path.rstrip('/')}/checkin.parquet"
+    names = [name.rpartition("/")[2] for name in spark.read.schema(SCHEMAS["checkin"]).parquet(table).inputFiles()]
+    return (path, "checkin.parquet") if names == ["checkin.parquet"] else (table, "*.parquet")
+
+
 def member_day_counts(stream: DataFrame) -> DataFrame:
     """Streaming distinct check-ins per club, local day and member."""
     return (
@@ -46,10 +61,7 @@ def start_club_day_stream(
     Its state has a row for every check-in id and grows with the history, so
     it is kept in RocksDB on disk rather than in the executors' memory.
     """
-    reader = spark.readStream.schema(SCHEMAS["checkin"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = member_day_counts(reader.parquet(feed_dir))
+    counts = member_day_counts(read_feed(spark, feed_dir, file_glob, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # One folder per batch: compaction and reads can then name exactly the
@@ -137,9 +149,7 @@ def last_batch_id(query) -> int:
 def checkin_stream_club_day(spark: SparkSession, path: str) -> DataFrame:
     """Run the stream over the ``checkin`` table of ``path``, a file or a folder of files, to the end and return the totals."""
     work = new_output_path(spark, "checkin_stream")
-    table = f"{path.rstrip('/')}/checkin.parquet"
-    one_file = [name.rpartition("/")[2] for name in spark.read.schema(SCHEMAS["checkin"]).parquet(table).inputFiles()] == ["checkin.parquet"]
-    feed, glob = (path, "checkin.parquet") if one_file else (table, "*.parquet")
+    feed, glob = feed_of_table(spark, path)
     query = start_club_day_stream(spark, feed, f"{work}/updates", f"{work}/checkpoint", file_glob=glob)
     query.awaitTermination()
     return club_day_totals(spark, f"{work}/updates")
