@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -162,3 +165,71 @@ def test_fingerprints_feel_order_and_edits():
     near = fingerprints.likeness(mark(a + b), mark(a + b.replace("moss", "rock", 2)))
     swapped = fingerprints.likeness(mark(a + b), mark(b + a))
     assert fingerprints.likeness(mark(a), mark(a)) == 1 and near > swapped + 0.2
+
+
+MASK = (1 << 32) - 1
+PLAIN_TEXTS = ["", " \t", "a", "One two", "x y z", "ß É é A-Z", "so so so good", "\U0001f600 grin " * 5, "ab" * 3000, prose(7, 900)]
+
+
+def test_simhash_equals_a_plain_loop():
+    for text in PLAIN_TEXTS:
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), word) for word in re.findall(r"[^\x20\x09-\x0D]+", text)]
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) & (1 << 64) - 1 == want
+
+
+def plain_mix(x: int) -> int:
+    for factor, shift in ((0x85EBCA6B, 16), (0xC2B2AE35, 13)):
+        x = (x ^ x >> shift) * factor & MASK
+    return x ^ x >> 16
+
+
+def plain_order_minhash(text: str) -> list[int]:
+    """Each part of the fingerprint from its two smallest numbered k-mers, found by sorting them all."""
+    size = min(fingerprints.KMER, len(text))
+    seen, kmers = Counter(), []
+    for i in range(len(text) - size + 1):
+        kmer = text[i : i + size]
+        hashed = size
+        for letter in kmer:
+            hashed = (hashed ^ ord(letter)) * 0x01000193 & MASK
+        hashed = plain_mix(hashed)
+        kmers.append((hashed, plain_mix(hashed + seen[kmer] * 0x9E3779B1 & MASK)))
+        seen[kmer] += 1
+    parts = []
+    for flip, factor in zip(fingerprints.FLIPS[:, 0].tolist(), fingerprints.FACTORS[:, 0].tolist()):
+        smallest = sorted(((numbered ^ flip) * factor & MASK, i) for i, (_, numbered) in enumerate(kmers))[:2]
+        part = 0
+        for i in sorted(i for _, i in smallest):
+            part = plain_mix(part * 31 + kmers[i][0] + 1 & MASK)
+        parts.append(part >> 16)
+    return parts
+
+
+def test_order_minhash_equals_a_plain_loop():
+    assert fingerprints.fingerprint("").tolist() == [0] * fingerprints.PARTS
+    for text in filter(None, PLAIN_TEXTS):
+        assert fingerprints.fingerprint(text).tolist() == plain_order_minhash(text)
+
+
+def test_quality_score_equals_a_plain_loop(spark):
+    weights = np.random.default_rng(4).normal(size=quality_classifier.BUCKETS).astype(np.float32)
+    model = quality_classifier.Model(weights)
+    free = quality_classifier.BUCKETS - 2
+    want = []
+    for text in PLAIN_TEXTS:
+        data = text.encode()
+        words = data.split()
+        buckets = [0] + [1 for a, b in zip(words, words[1:]) if a == b] + [zlib.crc32(word) % free + 2 for word in words]
+        for n in (3, 4):
+            for i in range(len(data) - n + 1):
+                hashed = n
+                for byte in data[i : i + n]:
+                    hashed = hashed * 0x01000193 & MASK ^ byte
+                buckets.append(((hashed * 0x9E3779B1 & MASK) >> 8) % free + 2)
+        want.append(1 / (1 + math.exp(-sum(float(weights[b]) for b in buckets) / len(buckets))))
+    rows = spark.createDataFrame(list(enumerate(PLAIN_TEXTS)), "i int, text string")
+    got = [r["s"] for r in rows.select("i", quality_classifier.score(model, rows["text"]).alias("s")).orderBy("i").collect()]
+    assert np.allclose(got, want, atol=1e-9)
