@@ -65,6 +65,18 @@ def test_fact_loaded_in_mid_month_gives_the_whole_period(spark, medium_dir, scra
     assert gone and not gone & {r["item_id"] for r in stored}
 
 
+def test_stored_fact_follows_accounts_to_their_new_club(spark, medium_dir, scratch):
+    loaded_at = "2026-06-01"
+    fact = loads.revenue_summary_load(spark, medium_dir, scratch, loaded_at)
+    # Every account moves to club 151 after the load; its transactions stay as they are.
+    moved = Tables(spark, medium_dir).membership.withColumn("club_id", F.lit(151).cast("bigint"))
+    period = dict(start="2026-01-01", end="2026-06-01", tables=Tables(spark, medium_dir, {"membership": moved}))
+    stored = sorted(map(tuple, revenue.revenue_report(spark, None, fact_path=fact, fact_as_of=loaded_at, **period).collect()))
+    live = sorted(map(tuple, revenue.revenue_report(spark, None, **period).collect()))
+    before = sorted(map(tuple, revenue.revenue_report(spark, medium_dir, start="2026-01-01", end="2026-06-01").collect()))
+    assert stored == live != before
+
+
 def test_only_refunds_of_the_period_are_looked_up(spark, medium_dir):
     plan = revenue.revenue_report(spark, medium_dir, start="2026-05-01", end="2026-06-01")._jdf.queryExecution().optimizedPlan().toString()
     explode = plan[plan.index("Generate explode(refunded_tran_ids"):]

@@ -653,16 +653,20 @@ def stored_revenue_fact(t: Tables, stored: DataFrame, as_of, start, end) -> Data
 
     The snapshot covers the seven months up to ``as_of``. Transactions outside
     them, and those added, edited or voided since, are computed from the source.
+    So are refunds and corporate-club transactions: they may post to the
+    account's home club, which can have changed.
     """
     first = month_start(add_months(as_of, -6))
     # as_of is club time and modifications are in UTC, so a day more is taken as changed.
     changed = F.col("modified_utc_ts") >= ts_lit(to_datetime(as_of) - dt.timedelta(days=1))
+    by_account = (F.col("club_id") == codes.CORPORATE_CLUB) | (F.col("tran_type_id") == codes.REFUND)
+    stale = changed | by_account
     outside = (F.col("post_ts") < ts_lit(first)) | (F.col("post_ts") >= ts_lit(as_of))
     months = F.col("post_month").between(F.trunc(ts_lit(start).cast("date"), "month"), F.trunc(ts_lit(end).cast("date"), "month"))
     kept = in_period(stored.where(months), "post_ts", start, end).where(~outside).join(
-        in_period(t.tran, "post_ts", start, end).where(changed).select("tran_id"), "tran_id", "left_anti"
+        in_period(t.tran, "post_ts", start, end).where(stale).select("tran_id"), "tran_id", "left_anti"
     )
-    return kept.unionByName(revenue_fact(t, start, end, outside | changed))
+    return kept.unionByName(revenue_fact(t, start, end, outside | stale))
 
 
 def revenue_report(
