@@ -228,7 +228,7 @@ def draft_recovery(spark: SparkSession, path: str, month=MONTH, as_of=AS_OF, *,
         .agg(F.sum("_amt").alias("declined_amount"), F.min("draft_ts").alias("_drafted_at"))
     )
     paid = (
-        t.live_tran.where((F.col("tran_type_id") == codes.PAYMENT) & (F.col("post_ts") < ts_lit(as_of)))
+        in_period(t.live_tran.where(F.col("tran_type_id") == codes.PAYMENT), "post_ts", start, as_of)
         .select("membership_id", "post_ts", "amount")
         .join(declined.select("membership_id", "_drafted_at"), "membership_id")
         .where(F.col("post_ts") > F.col("_drafted_at"))
